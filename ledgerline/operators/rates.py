@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 
 from ledgerline.functions.money import rate_as_decimal, stored_rate
 from ledgerline.sources.payloads import (
-    catalogue_payloads, is_number, number_or_null, rate_payloads,
-    usable_rate_payloads,
+    CATALOGUE_ENDPOINT, HTTP_OK, RATES_ENDPOINT, catalogue_payloads, is_number,
+    number_or_null, rate_payloads, usable_rate_payloads,
 )
 
 DEFAULT_BASE = "EUR"
@@ -51,14 +51,13 @@ def rate_snapshots_with_quarantine(payloads: DataFrame) -> SnapshotResult:
 
     Usable responses sharing a rate timestamp form one snapshot, represented
     by the earliest fetched (then smallest payload id); the others are
-    recorded as ``duplicate_snapshot``.
+    recorded as ``duplicate_snapshot``.  Responses are parsed in one pass;
+    the ranking window holds the few responses of one rate timestamp.
     """
     parsed = rate_payloads(payloads)
     usable = parsed.filter(F.col("problem").isNull())
-    reps = (usable.groupBy("snapshot_ts")
-            .agg(F.min(F.struct("fetched_at", "payload_id")).alias("_rep"))
-            .select(F.col("_rep.payload_id").alias("payload_id"), F.lit(True).alias("_is_rep")))
-    tagged = usable.join(F.broadcast(reps), "payload_id", "left")
+    first = Window.partitionBy("snapshot_ts").orderBy("fetched_at", "payload_id")
+    tagged = usable.withColumn("_is_rep", F.row_number().over(first) == 1)
     chosen = tagged.filter(F.col("_is_rep"))
     rates = (chosen.select("snapshot_ts", "payload_id", "fetched_at", "base",
                            F.explode("rates").alias("currency", "_v"))
@@ -66,7 +65,7 @@ def rate_snapshots_with_quarantine(payloads: DataFrame) -> SnapshotResult:
                      number_or_null(F.col("_v")).alias("rate_per_usd")))
     quarantine = (parsed.filter(F.col("problem").isNotNull())
                   .select("payload_id", "fetched_at", "http_status", "problem")
-                  .unionByName(tagged.filter(F.col("_is_rep").isNull())
+                  .unionByName(tagged.filter(~F.col("_is_rep"))
                                .select("payload_id", "fetched_at", "http_status",
                                        F.lit("duplicate_snapshot").alias("problem"))))
     return SnapshotResult(rates, quarantine)
@@ -108,6 +107,28 @@ def rebase_rates(snapshots: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
 
 # ---------------------------------------------------------- rates of a run
 
+def _latest_usable(candidates: DataFrame, parse, usable: Column, run_ts, what: str,
+                   first_batch: int = 64) -> int:
+    """Payload id of the newest candidate (by fetched_at, then payload_id) that is usable.
+
+    Candidates are ranked on their metadata columns alone, so bodies are not
+    read; only the newest ``first_batch`` bodies are parsed, widening the
+    window eightfold until a usable one is found or all were tried.
+    """
+    ranked = candidates.select("payload_id", "fetched_at")
+    n = first_batch
+    while True:
+        top = ranked.orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc()).limit(n)
+        ids = candidates.join(F.broadcast(top.select("payload_id")), "payload_id", "left_semi")
+        pick = (parse(ids).filter(usable)
+                .agg(F.max(F.struct("fetched_at", "payload_id")).alias("p")).collect()[0]["p"])
+        if pick is not None:
+            return int(pick["payload_id"])
+        if top.count() < n:
+            raise MissingRates(f"no usable {what} fetched by {run_ts}")
+        n *= 8
+
+
 def live_rate_table(payloads: DataFrame, run_ts, base: str = DEFAULT_BASE) -> DataFrame:
     """The rates a run at ``run_ts`` uses: the latest usable response fetched by then.
 
@@ -115,15 +136,11 @@ def live_rate_table(payloads: DataFrame, run_ts, base: str = DEFAULT_BASE) -> Da
     currency, rate (units per ``base``), rate_date (its fetch time),
     payload_id.  Raises :class:`MissingRates` when no response qualifies.
     """
-    usable = usable_rate_payloads(payloads)
+    cands = payloads.filter((F.col("endpoint") == RATES_ENDPOINT) & (F.col("http_status") == HTTP_OK)
+                            & (F.col("fetched_at") <= _ts(run_ts)))
     base_value = number_or_null(F.col("rates")[base])
-    candidates = (usable.filter(F.col("fetched_at") <= _ts(run_ts))
-                  .withColumn("_base", base_value)
-                  .filter(F.col("_base") > 0))
-    pick = candidates.agg(F.max(F.struct("fetched_at", "payload_id")).alias("p")).collect()[0]["p"]
-    if pick is None:
-        raise MissingRates(f"no usable rate snapshot fetched by {run_ts}")
-    chosen = candidates.filter(F.col("payload_id") == F.lit(pick["payload_id"]))
+    pid = _latest_usable(cands, usable_rate_payloads, base_value > 0, run_ts, "rate snapshot")
+    chosen = usable_rate_payloads(cands.filter(F.col("payload_id") == F.lit(pid))).withColumn("_base", base_value)
     return (chosen.select("payload_id", "fetched_at", "_base",
                           F.explode("rates").alias("currency", "_v"))
             .withColumn("_value", number_or_null(F.col("_v")))
@@ -246,7 +263,7 @@ def rate_feed_quality(payloads: DataFrame, base: str = DEFAULT_BASE) -> DataFram
         F.when(ok, F.size(F.filter(vals, lambda v: is_number(v) & (F.try_variant_get(v, "$", "double") == 0))))
         .alias("n_zero"),
         (ok & F.coalesce(number_or_null(F.col("rates")[base]) > 0, F.lit(False))).alias("has_base"),
-        F.min("payload_id").over(earlier).alias("duplicate_of"))
+        F.when(F.col("payload").isNotNull(), F.min("payload_id").over(earlier)).alias("duplicate_of"))
     status = (F.when(F.col("http_status") != 200, F.lit("error"))
               .when(~F.col("parse_ok"), F.lit("broken"))
               .when(F.col("duplicate_of").isNotNull(), F.lit("duplicate"))
@@ -274,11 +291,10 @@ def refresh_fallback_rates(rebased: DataFrame, fallback: DataFrame, run_ts) -> D
 
 def currency_catalogue(payloads: DataFrame, run_ts) -> DataFrame:
     """Codes offered by the latest usable catalogue response fetched by ``run_ts``."""
-    cat = catalogue_payloads(payloads).filter(F.col("fetched_at") <= _ts(run_ts))
-    pick = cat.agg(F.max(F.struct("fetched_at", "payload_id")).alias("p")).collect()[0]["p"]
-    if pick is None:
-        raise MissingRates(f"no usable currency catalogue fetched by {run_ts}")
-    return (cat.filter(F.col("payload_id") == F.lit(pick["payload_id"]))
+    cands = payloads.filter((F.col("endpoint") == CATALOGUE_ENDPOINT) & (F.col("http_status") == HTTP_OK)
+                            & (F.col("fetched_at") <= _ts(run_ts)))
+    pid = _latest_usable(cands, catalogue_payloads, F.lit(True), run_ts, "currency catalogue")
+    return (catalogue_payloads(cands.filter(F.col("payload_id") == F.lit(pid)))
             .select("payload_id", F.explode("codes").alias("code", "_v"))
             .select("code",
                     F.when(F.schema_of_variant("_v") == "STRING",

@@ -88,10 +88,10 @@ class RunFolder:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        if schema is None:
+            return self.spark.read.parquet(path)
+        # Partition columns not in the schema are appended on read; keep the schema's.
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def schema_of(df: DataFrame):

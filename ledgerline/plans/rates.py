@@ -17,7 +17,8 @@ def rate_snapshots(spark: SparkSession, tables_dir: str, out: RunFolder | None =
     out.write(res.quarantine, "quarantine")
     out.write(res.rates.withColumn("snapshot_day", F.to_date("snapshot_ts")), "rates",
               partition_by=["snapshot_day"])
-    return spark.read.schema(schemas.RATE_SNAPSHOTS).parquet(out.sub("rates"))
+    return (spark.read.schema(schemas.RATE_SNAPSHOTS).parquet(out.sub("rates"))
+            .select(*schemas.RATE_SNAPSHOTS.fieldNames()))
 
 
 def rebase_rates(spark: SparkSession, tables_dir: str, base: str = DEFAULT_BASE) -> DataFrame:

@@ -60,18 +60,31 @@ class TransferResult:
     n_rejected: int
 
 
+def rewrite_ledger(ledger_path: str):
+    """Ledger sink that writes the whole upserted ledger to a new folder."""
+    def sink(spark: SparkSession, ledger: DataFrame, done: DataFrame, run_ts) -> DataFrame:
+        ledger_ops.upsert_ledger(ledger, done, run_ts).write.mode("errorifexists").parquet(ledger_path)
+        return spark.read.schema(schemas.LEDGER).parquet(ledger_path)
+    return sink
+
+
 def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, target: DataFrame,
                  payloads: DataFrame, fallback: DataFrame, run_ts, target_path: str,
-                 ledger_path: str, work: RunFolder, base: str = DEFAULT_BASE,
-                 stop_after_target: bool = False) -> TransferResult:
+                 work: RunFolder, ledger_path: str | None = None, ledger_sink=None,
+                 base: str = DEFAULT_BASE, stop_after_target: bool = False) -> TransferResult:
     """Run one transfer; see the module docstring for the steps.
 
     ``target`` is the current target and ``target_path`` the folder new rows
     are appended to (normally the folder ``target`` is read from).  The new
-    ledger is written to ``ledger_path``, never over the ledger being read.
-    ``stop_after_target`` ends the run after the target write, as a crash
-    between the writes would.
+    ledger goes to ``ledger_path`` (never over the ledger being read), or
+    through ``ledger_sink(spark, ledger, done_ids, run_ts)``, which returns
+    the ledger after the run.  ``stop_after_target`` ends the run after the
+    target write, as a crash between the writes would.
     """
+    if ledger_sink is None:
+        if ledger_path is None:
+            raise ValueError("give ledger_path or ledger_sink")
+        ledger_sink = rewrite_ledger(ledger_path)
     dim = rate_ops.run_rate_dimension(payloads, fallback, run_ts, base)   # may raise: nothing written yet
     pend = ledger_ops.pending_orders(store, ledger)
     priced = convert.pending_orders_eur(pend, dim, keep=["created_at"])
@@ -98,9 +111,7 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
         return TransferResult(empty_target.withColumn("inserted", F.lit(True)), new_rows, ledger,
                               rejected, n_pending, n_attempted, n_inserted, n_pending - n_attempted)
 
-    new_ledger_df = ledger_ops.upsert_ledger(ledger, converted.select("order_id"), run_ts)
-    new_ledger_df.write.mode("errorifexists").parquet(ledger_path)
-    new_ledger = spark.read.schema(schemas.LEDGER).parquet(ledger_path)
+    new_ledger = ledger_sink(spark, ledger, converted.select("order_id"), run_ts)
 
     ids = converted.select("order_id")
     kept = (target.select(*schemas.CONVERTED_COLUMNS).join(ids, "order_id", "left_semi")
