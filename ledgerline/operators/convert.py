@@ -92,7 +92,9 @@ def asof_rate_conversion(store: DataFrame, rebased: DataFrame, fallback_dim: Dat
     """
     pos = rebased.filter(F.col("rate") > 0).select("currency", "snapshot_ts", "rate")
     w = Window.partitionBy("currency").orderBy("snapshot_ts")
-    iv = pos.withColumn("_to", F.lead("snapshot_ts").over(w))
+    # The interval table feeds three size-checked broadcasts; checkpointing it
+    # to the shared checkpoint folder parses the rate history once.
+    iv = pos.withColumn("_to", F.lead("snapshot_ts").over(w)).checkpoint(eager=True)
     closed = (iv.filter(F.col("_to").isNotNull())
               .withColumn("_day", F.explode(F.sequence(
                   F.to_date("snapshot_ts"),

@@ -18,3 +18,15 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def keys_present(big: DataFrame, keys: DataFrame, key: str = "order_id",
+                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Distinct ``key`` values of ``keys`` that also occur in ``big``.
+
+    When ``keys`` is small (an hourly batch) its keys are broadcast and
+    ``big`` (the target, ledger or store) is only scanned for one column,
+    never shuffled; beyond ``max_rows`` keys it is an ordinary shuffle join.
+    """
+    wanted = broadcast_checked(keys.select(key).distinct(), max_rows)
+    return big.select(key).join(wanted, key, "left_semi").distinct()

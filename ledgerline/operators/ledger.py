@@ -44,21 +44,30 @@ def upsert_ledger(ledger: DataFrame, done_ids: DataFrame, run_ts) -> DataFrame:
 
     Missing rows are inserted, existing rows (any flag) overwritten, other
     rows kept as they are.  Repeated ids give one row; reapplying is a no-op.
+    A run's done ids are usually few, so they are broadcast (after a size
+    check) and the ledger streams through without a shuffle.
     """
+    from ledgerline.operators.joins import broadcast_checked
     from ledgerline.operators.rates import _ts
     done = done_ids.select("order_id").distinct()
-    kept = ledger.select("order_id", "processed", "processed_at").join(done, "order_id", "left_anti")
+    kept = ledger.select("order_id", "processed", "processed_at").join(
+        broadcast_checked(done), "order_id", "left_anti")
     marked = done.select("order_id", F.lit(True).alias("processed"),
                          _ts(run_ts).alias("processed_at"))
     return kept.unionByName(marked)
 
 
 def rows_to_insert(target: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Incoming target rows whose order id the target does not hold, one per id."""
-    one = incoming.dropDuplicates(["order_id"]) if incoming.isStreaming else \
-        incoming.groupBy("order_id").agg(F.min(F.struct(*CONVERTED_COLUMNS[1:])).alias("_r")) \
-        .select("order_id", *[F.col(f"_r.{c}").alias(c) for c in CONVERTED_COLUMNS[1:]])
-    return one.join(target.select("order_id"), "order_id", "left_anti").select(*CONVERTED_COLUMNS)
+    """Incoming target rows whose order id the target does not hold, one per id.
+
+    The target is probed with the incoming ids (see ``joins.keys_present``),
+    so a small run reads one column of a large target and shuffles none of it.
+    """
+    from ledgerline.operators.joins import keys_present
+    one = (incoming.groupBy("order_id").agg(F.min(F.struct(*CONVERTED_COLUMNS[1:])).alias("_r"))
+           .select("order_id", *[F.col(f"_r.{c}").alias(c) for c in CONVERTED_COLUMNS[1:]]))
+    held = keys_present(target, one)
+    return one.join(held, "order_id", "left_anti").select(*CONVERTED_COLUMNS)
 
 
 def insert_if_absent(target: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -196,17 +196,18 @@ def batch_violations(batch: DataFrame, store: DataFrame) -> DataFrame:
 
     Reasons: each broken rule, ``duplicate_in_batch`` when two batch rows
     share an id (after lower-casing) and ``already_stored`` when the store
-    holds the id.  Store ids are matched with a semi join, so the store is
-    scanned once and not shuffled twice.
+    holds the id.  Store ids are probed with the batch's ids, so a small
+    batch reads one column of a large store without shuffling it.
     """
     keyed = with_violations(batch.select(*ORDER_COLUMNS)).withColumn(
         "_key", order_key(F.col("order_id")))
     dup_keys = (keyed.filter(F.col("_key").isNotNull()).groupBy("_key")
                 .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
                 .select("_key", F.lit(True).alias("_dup")))
-    stored = (store.select(F.col("order_id").alias("_key"))
-              .join(keyed.select("_key").distinct(), "_key", "left_semi")
-              .distinct().withColumn("_stored", F.lit(True)))
+    from ledgerline.operators.joins import keys_present
+    stored = (keys_present(store.select(F.col("order_id").alias("_key")),
+                           keyed.filter(F.col("_key").isNotNull()), "_key")
+              .withColumn("_stored", F.lit(True)))
     flagged = (keyed.join(dup_keys, "_key", "left").join(stored, "_key", "left")
                .withColumn("violations", F.array_compact(F.concat(
                    F.col("violations"),

@@ -15,8 +15,12 @@ def rate_snapshots(spark: SparkSession, tables_dir: str, out: RunFolder | None =
     out = out or RunFolder(spark, "rate_snapshots")
     res = rate_ops.rate_snapshots_with_quarantine(Tables(spark, tables_dir).payloads)
     out.write(res.quarantine, "quarantine")
-    out.write(res.rates.withColumn("snapshot_day", F.to_date("snapshot_ts")), "rates",
-              partition_by=["snapshot_day"])
+    # Range partitioning gives each task a contiguous run of days (and still
+    # splits a busy day), so a day folder gets one or two files, not one per task.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_day = (res.rates.withColumn("snapshot_day", F.to_date("snapshot_ts"))
+              .repartitionByRange(n, "snapshot_day", "snapshot_ts"))
+    out.write(by_day, "rates", partition_by=["snapshot_day"])
     return (spark.read.schema(schemas.RATE_SNAPSHOTS).parquet(out.sub("rates"))
             .select(*schemas.RATE_SNAPSHOTS.fieldNames()))
 

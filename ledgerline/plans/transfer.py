@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schemas
 from ledgerline.operators import convert, ledger as ledger_ops, rates as rate_ops, reports
+from ledgerline.operators.joins import broadcast_checked
 from ledgerline.operators.orders import apply_target_defaults
 from ledgerline.operators.rates import _ts
 from ledgerline.plans.context import DEFAULT_BASE, DEFAULT_RUN_TS, RunFolder, Tables
@@ -113,7 +114,7 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
 
     new_ledger = ledger_sink(spark, ledger, converted.select("order_id"), run_ts)
 
-    ids = converted.select("order_id")
+    ids = broadcast_checked(converted.select("order_id"))
     kept = (target.select(*schemas.CONVERTED_COLUMNS).join(ids, "order_id", "left_semi")
             .join(new_rows.select("order_id"), "order_id", "left_anti")
             .withColumn("inserted", F.lit(False)))
@@ -203,7 +204,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS
     t = Tables(spark, tables_dir)
     work = RunFolder(spark, "insert_if_absent")
     converted = priced_pending(t, run_ts, base).filter(F.col("reject_reason").isNull())
-    incoming = to_target_rows(converted, run_ts)
+    incoming = work.write(to_target_rows(converted, run_ts), "incoming", schemas.CONVERTED)
     added = work.write(ledger_ops.rows_to_insert(t.target, incoming), "target_added", schemas.CONVERTED)
     return (t.target.select(*schemas.CONVERTED_COLUMNS).withColumn("inserted_now", F.lit(False))
             .unionByName(added.withColumn("inserted_now", F.lit(True))))
@@ -214,7 +215,8 @@ def upsert_ledger(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
     """The ledger after marking the run's converted orders done, written as a new table."""
     t = Tables(spark, tables_dir)
     work = RunFolder(spark, "upsert_ledger")
-    done = priced_pending(t, run_ts, base).filter(F.col("reject_reason").isNull()).select("order_id")
+    done = work.write(priced_pending(t, run_ts, base).filter(F.col("reject_reason").isNull())
+                      .select("order_id"), "done_ids")
     return work.write(ledger_ops.upsert_ledger(t.ledger, done, run_ts), "ledger", schemas.LEDGER)
 
 

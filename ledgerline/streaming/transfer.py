@@ -20,7 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ledgerline import schemas
-from ledgerline.operators import ledger as ledger_ops
+from ledgerline.operators.joins import broadcast_checked
 from ledgerline.operators.rates import _ts
 from ledgerline.plans.context import DEFAULT_BASE, RunFolder
 from ledgerline.plans.transfer import run_transfer
@@ -92,7 +92,10 @@ def transfer_stream(spark: SparkSession, feed_path: str, *, state: TransferStrea
 
         work = RunFolder(spark, "stream_transfer", join_path(state.staging, f"batch_id={batch_id}",
                                                              datetime.now().strftime("%Y%m%d%H%M%S%f")))
-        res = run_transfer(spark, store=orders, ledger=state.ledger(spark, base_ledger), target=read_target(),
+        # Only the ledger rows of this batch's orders matter for what is pending.
+        ledger = state.ledger(spark, base_ledger).join(
+            broadcast_checked(orders.select("order_id")), "order_id", "left_semi")
+        res = run_transfer(spark, store=orders, ledger=ledger, target=read_target(),
                            payloads=payloads, fallback=fallback, run_ts=ts, target_path=target_path,
                            work=work, ledger_sink=log_sink, base=base)
         if res.n_rejected and not committed(spark, state.rejected, batch_id):
