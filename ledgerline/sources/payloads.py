@@ -1,14 +1,17 @@
-"""Parse landed rate-service responses.
+"""Parse landed rate-service responses with declared schemas.
 
-Bodies are parsed once into Spark's VARIANT type, which tells numbers,
-strings, nulls, objects and arrays apart, and a body cut off mid-JSON
-parses to NULL instead of failing the job.
+A rate body is read as ``RATE_BODY``: the epoch ``timestamp``, the ``base``
+code and ``rates`` as a map whose values stay VARIANT, so a number, a null
+and a text value can be told apart per currency.  ``rates`` is NULL unless
+the member is a JSON object, and a body cut off mid-JSON yields NULL fields
+instead of failing the job.  A catalogue body is a map of code to VARIANT.
 """
 
 from __future__ import annotations
 
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, VariantType
 
 RATES_ENDPOINT = "latest.json"
 CATALOGUE_ENDPOINT = "currencies.json"
@@ -16,6 +19,15 @@ HTTP_OK = 200
 
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
+# Fields of a rate body the jobs use; others (disclaimer, license) are ignored.
+RATE_BODY = StructType([
+    StructField("timestamp", LongType(), True),
+    StructField("base", StringType(), True),
+    StructField("rates", MapType(StringType(), VariantType(), True), True),
+])
+# A catalogue body: currency code to name.
+CATALOGUE_BODY = MapType(StringType(), VariantType(), True)
+
 
 def is_number(v: Column) -> Column:
     """TRUE when a variant value is a JSON number."""
@@ -50,20 +62,20 @@ def rate_payloads(payloads: DataFrame) -> DataFrame:
     """Rate responses with their parse outcome.
 
     Columns: payload_id, fetched_at, http_status, payload, snapshot_ts,
-    base, rates (``map<string,variant>``, NULL unless the body is an
-    object whose ``rates`` member is an object) and ``problem``, NULL for a
-    usable response, else why it cannot be used.
+    base, rates (``map<string,variant>``, NULL unless the body is an object
+    whose ``rates`` member is an object) and ``problem``, NULL for a usable
+    response, else why it cannot be used.
     """
-    parsed = parse_bodies(payloads.filter(F.col("endpoint") == RATES_ENDPOINT))
-    rates = F.try_variant_get("body", "$.rates", "map<string,variant>")
-    ts = F.try_variant_get("body", "$.timestamp", "bigint")
+    parsed = (payloads.filter(F.col("endpoint") == RATES_ENDPOINT)
+              .withColumn("_body", F.from_json("payload", RATE_BODY)))
+    rates, ts = F.col("_body.rates"), F.col("_body.timestamp")
     return parsed.select(
         "payload_id", "fetched_at", "http_status", "payload",
         epoch_to_utc(ts).alias("snapshot_ts"),
-        F.try_variant_get("body", "$.base", "string").alias("base"),
+        F.col("_body.base").alias("base"),
         rates.alias("rates"),
         F.when(F.col("http_status") != HTTP_OK, F.lit("http_error"))
-        .when(F.col("body").isNull(), F.lit("unparseable"))
+        .when(rates.isNull() & F.try_parse_json("payload").isNull(), F.lit("unparseable"))
         .when(rates.isNull(), F.lit("no_rates_object"))
         .when(ts.isNull(), F.lit("no_timestamp"))
         .alias("problem"))
@@ -78,8 +90,6 @@ def catalogue_payloads(payloads: DataFrame) -> DataFrame:
 
     Columns: payload_id, fetched_at, codes (``map<string,variant>``).
     """
-    parsed = parse_bodies(payloads.filter(
-        (F.col("endpoint") == CATALOGUE_ENDPOINT) & (F.col("http_status") == HTTP_OK)))
-    codes = F.try_variant_get("body", "$", "map<string,variant>")
-    return (parsed.select("payload_id", "fetched_at", codes.alias("codes"))
+    ok = payloads.filter((F.col("endpoint") == CATALOGUE_ENDPOINT) & (F.col("http_status") == HTTP_OK))
+    return (ok.select("payload_id", "fetched_at", F.from_json("payload", CATALOGUE_BODY).alias("codes"))
             .filter(F.col("codes").isNotNull()))
