@@ -25,10 +25,17 @@ def rate_snapshots(spark: SparkSession, tables_dir: str, out: RunFolder | None =
             .select(*schemas.RATE_SNAPSHOTS.fieldNames()))
 
 
-def rebase_rates(spark: SparkSession, tables_dir: str, base: str = DEFAULT_BASE) -> DataFrame:
-    """Every snapshot's rates per one unit of ``base``."""
+def rebase_rates(spark: SparkSession, tables_dir: str, base: str = DEFAULT_BASE,
+                 out: RunFolder | None = None) -> DataFrame:
+    """Every snapshot's rates per one unit of ``base``.
+
+    Snapshots dropped for a missing, NULL or zero base rate are written to
+    the run folder as ``dropped_snapshots``.
+    """
     snaps = rate_ops.rate_snapshots(Tables(spark, tables_dir).payloads)
-    return rate_ops.rebase_rates(snaps, base)
+    res = rate_ops.rebase_with_report(snaps, base)
+    (out or RunFolder(spark, "rebase_rates")).write(res.dropped, "dropped_snapshots")
+    return res.rates
 
 
 def rebase_report(spark: SparkSession, tables_dir: str, base: str = DEFAULT_BASE) -> DataFrame:
@@ -75,7 +82,8 @@ def currency_catalogue_changes(spark: SparkSession, tables_dir: str) -> DataFram
 
 def daily_rates(spark: SparkSession, tables_dir: str, base: str = DEFAULT_BASE) -> DataFrame:
     """Daily rate history per currency."""
-    return rate_ops.daily_rates(rebase_rates(spark, tables_dir, base))
+    snaps = rate_ops.rate_snapshots(Tables(spark, tables_dir).payloads)
+    return rate_ops.daily_rates(rate_ops.rebase_rates(snaps, base))
 
 
 def rate_feed_gaps(spark: SparkSession, tables_dir: str, base: str = DEFAULT_BASE) -> DataFrame:

@@ -100,6 +100,7 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
     converted = batch.filter(F.col("reject_reason").isNull())
     empty_target = spark.createDataFrame([], schemas.CONVERTED)
     if n_attempted == 0:
+        _report(spark, work, run_ts, n_pending, 0, 0)
         result = empty_target.withColumn("inserted", F.lit(True))
         return TransferResult(result, empty_target, ledger, rejected, n_pending, 0, 0, n_pending)
 
@@ -108,6 +109,7 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
     n_inserted = new_rows.count()
     if n_inserted:
         new_rows.write.mode("append").parquet(target_path)
+    _report(spark, work, run_ts, n_pending, n_attempted, n_inserted)
     if stop_after_target:
         return TransferResult(empty_target.withColumn("inserted", F.lit(True)), new_rows, ledger,
                               rejected, n_pending, n_attempted, n_inserted, n_pending - n_attempted)
@@ -123,6 +125,14 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
                           n_inserted, n_pending - n_attempted)
 
 
+def _report(spark: SparkSession, work: RunFolder, run_ts, n_pending: int, n_attempted: int,
+            n_inserted: int) -> None:
+    """Write the run's counts (one row) beside its staging tables."""
+    row = [(str(run_ts), n_pending, n_attempted, n_inserted, n_pending - n_attempted)]
+    work.write(spark.createDataFrame(row, "run_ts string, n_pending bigint, n_attempted bigint, "
+                                          "n_inserted bigint, n_rejected bigint").coalesce(1), "report")
+
+
 # ------------------------------------------------------------------ jobs
 
 def transfer_orders(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
@@ -206,6 +216,8 @@ def insert_if_absent(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS
     converted = priced_pending(t, run_ts, base).filter(F.col("reject_reason").isNull())
     incoming = work.write(to_target_rows(converted, run_ts), "incoming", schemas.CONVERTED)
     added = work.write(ledger_ops.rows_to_insert(t.target, incoming), "target_added", schemas.CONVERTED)
+    counts = [(incoming.count(), added.count())]
+    work.write(spark.createDataFrame(counts, "rows_attempted bigint, rows_inserted bigint").coalesce(1), "report")
     return (t.target.select(*schemas.CONVERTED_COLUMNS).withColumn("inserted_now", F.lit(False))
             .unionByName(added.withColumn("inserted_now", F.lit(True))))
 

@@ -40,6 +40,7 @@ class TransferStreamState:
         self.ledger_log = join_path(root, "ledger_log")
         self.output = join_path(root, "output")
         self.rejected = join_path(root, "rejected")
+        self.quarantine = join_path(root, "ingest_quarantine")
         self.staging = join_path(root, "staging")
 
     def ledger(self, spark: SparkSession, base_ledger: DataFrame) -> DataFrame:
@@ -80,6 +81,8 @@ def transfer_stream(spark: SparkSession, feed_path: str, *, state: TransferStrea
         ts = run_ts or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
         if not committed(spark, state.seen, batch_id):
             new, quarantine = ingest_batch(spark, batch, read_store(spark, state.seen))
+            if not committed(spark, state.quarantine, batch_id):
+                write_batch(quarantine, state.quarantine, batch_id)
             write_batch(new, state.seen, batch_id)
         orders = read_store(spark, join_path(state.seen, f"batch_id={batch_id}"))
 

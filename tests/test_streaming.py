@@ -50,3 +50,46 @@ def test_ingest_stream_skips_ids_stored_earlier(spark, tmp_path):
     assert ("bad", "rule_violation") in q
     common.run_once(ingest.ingest_stream(spark, str(src) + "/*", store, ck))   # nothing new: nothing changes
     assert ingest.read_store(spark, store).count() == 3
+
+
+def test_transfer_stream_batches_restart_and_replay(spark, tmp_path):
+    from ledgerline.streaming import transfer as stream_transfer
+    # Made-up rate response and fallback table.
+    body = json.dumps({"timestamp": 1751306400, "base": "USD", "rates": {"EUR": 0.8, "USD": 1}})
+    payloads = spark.createDataFrame([(1, "latest.json", datetime(2025, 6, 30, 18), 200, body)],
+                                     schemas.API_PAYLOADS)
+    fb = spark.createDataFrame([("EUR", 1.0, datetime(2025, 3, 3))], schemas.FALLBACK_RATES)
+    ledger = spark.createDataFrame([(uid(3), True, datetime(2025, 6, 1))], schemas.LEDGER)
+    target = spark.createDataFrame([], schemas.CONVERTED)
+    t = "2025-06-01 00:00:00"
+    src = tmp_path / "feed"
+    feed(spark, [(uid(1), "a@x.example", t, 10, "EUR", t), (uid(2), "a@x.example", t, 8, "USD", t),
+                 (uid(3), "a@x.example", t, 8, "USD", t), (uid(4), "a@x.example", t, 8, "JPY", t)]
+         ).write.parquet(str(src / "part1"))
+    added = str(tmp_path / "target_added")
+
+    def run(state_root, ck):
+        state = stream_transfer.TransferStreamState(str(tmp_path / state_root))
+        common.run_once(stream_transfer.transfer_stream(
+            spark, str(src) + "/*", state=state, base_ledger=ledger,
+            read_target=lambda: target.unionByName(stream_transfer.read_appended(spark, added)),
+            target_path=added, payloads=payloads, fallback=fb, checkpoint=str(tmp_path / ck),
+            run_ts="2025-07-01 00:00:00"))
+        return state
+
+    state = run("state", "ck")
+    got = {r.order_id: (str(r.amount_eur), r.inserted) for r in state.results(spark).collect()}
+    assert got == {uid(1): ("10.00", True), uid(2): ("6.40", True)}   # 8 USD at 1.25 USD per EUR
+    feed(spark, [(uid(1), "b@x.example", t, 99, "EUR", t), (uid(5), "a@x.example", t, 4, "EUR", t)]
+         ).write.parquet(str(src / "part2"))
+    state = run("state", "ck")
+    got = {r.order_id: r.inserted for r in state.results(spark).collect()}
+    assert got == {uid(1): True, uid(2): True, uid(5): True}      # the repeated id is not converted again
+    before = sorted(map(tuple, stream_transfer.read_appended(spark, added).collect()))
+    run("state", "ck")                                              # restart with nothing new
+    run("state", "ck_fresh")                                        # replay every batch from scratch
+    assert sorted(map(tuple, stream_transfer.read_appended(spark, added).collect())) == before
+    marked = {r.order_id: r.processed for r in state.ledger(spark, ledger).collect()}
+    assert marked == {uid(1): True, uid(2): True, uid(3): True, uid(5): True}
+    rejected = {r.order_id for r in spark.read.parquet(state.rejected).collect()}
+    assert rejected == {uid(4)}
