@@ -49,6 +49,14 @@ def to_target_rows(converted: DataFrame, run_ts) -> DataFrame:
     return apply_target_defaults(rows, _ts(run_ts)).select(*schemas.CONVERTED_COLUMNS)
 
 
+class UnconvertibleOrders(Exception):
+    """Raised in strict mode when some pending orders have no usable rate or overflow."""
+
+    def __init__(self, message: str, rejected: DataFrame):
+        super().__init__(message)
+        self.rejected = rejected
+
+
 @dataclass
 class TransferResult:
     result: DataFrame          # one row per converted order: its target row and ``inserted``
@@ -72,7 +80,8 @@ def rewrite_ledger(ledger_path: str):
 def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, target: DataFrame,
                  payloads: DataFrame, fallback: DataFrame, run_ts, target_path: str,
                  work: RunFolder, ledger_path: str | None = None, ledger_sink=None,
-                 base: str = DEFAULT_BASE, stop_after_target: bool = False) -> TransferResult:
+                 base: str = DEFAULT_BASE, stop_after_target: bool = False,
+                 on_invalid: str = "quarantine") -> TransferResult:
     """Run one transfer; see the module docstring for the steps.
 
     ``target`` is the current target and ``target_path`` the folder new rows
@@ -81,7 +90,14 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
     through ``ledger_sink(spark, ledger, done_ids, run_ts)``, which returns
     the ledger after the run.  ``stop_after_target`` ends the run after the
     target write, as a crash between the writes would.
+
+    ``on_invalid`` decides what happens to pending orders that cannot be
+    converted: ``"quarantine"`` writes them aside and leaves them pending;
+    ``"error"`` raises :class:`UnconvertibleOrders` before the target or
+    ledger is touched.
     """
+    if on_invalid not in ("quarantine", "error"):
+        raise ValueError("on_invalid must be 'quarantine' or 'error'")
     if ledger_sink is None:
         if ledger_path is None:
             raise ValueError("give ledger_path or ledger_sink")
@@ -95,6 +111,8 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
     n_pending, n_attempted = int(counts["n"]), int(counts["ok"] or 0)
     rejected = batch.filter(F.col("reject_reason").isNotNull()).select(
         "order_id", "original_currency", "original_amount", "reject_reason")
+    if on_invalid == "error" and n_pending > n_attempted:
+        raise UnconvertibleOrders(f"{n_pending - n_attempted} pending orders cannot be converted", rejected)
     if n_pending - n_attempted:
         rejected = work.write(rejected, "rejected")
     converted = batch.filter(F.col("reject_reason").isNull())

@@ -43,3 +43,48 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+# Typed order-store tables with their defaults.  Parquet tables accept
+# NOT NULL and keys are not enforced by the format, so the operators in
+# ``operators.orders`` and ``operators.ledger`` check them on every write.
+TABLE_DDL = {
+    "orders": """
+        order_id STRING NOT NULL,
+        customer_email STRING NOT NULL,
+        order_date TIMESTAMP_NTZ NOT NULL,
+        amount DECIMAL(10,2) NOT NULL,
+        currency STRING NOT NULL,
+        created_at TIMESTAMP_NTZ DEFAULT localtimestamp()""",
+    "orders_processed": """
+        order_id STRING NOT NULL,
+        processed BOOLEAN DEFAULT false,
+        processed_at TIMESTAMP_NTZ DEFAULT NULL""",
+    "orders_eur": """
+        order_id STRING NOT NULL,
+        customer_email STRING NOT NULL,
+        order_date TIMESTAMP_NTZ NOT NULL,
+        original_amount DECIMAL(10,2) NOT NULL,
+        original_currency STRING NOT NULL,
+        amount_eur DECIMAL(10,2) NOT NULL,
+        exchange_rate DECIMAL(16,6) NOT NULL,
+        rate_date TIMESTAMP_NTZ NOT NULL,
+        created_at TIMESTAMP_NTZ DEFAULT localtimestamp(),
+        transferred_at TIMESTAMP_NTZ DEFAULT localtimestamp()""",
+}
+
+
+def create_tables(spark: SparkSession, root: str, database: str | None = None) -> list[str]:
+    """Create the order store, ledger and EUR target tables under ``root`` if missing.
+
+    Safe to repeat: existing tables and their data are left as they are.
+    Inserts that omit a defaulted column get its default (load time, FALSE
+    or NULL).  Returns the qualified table names.
+    """
+    names = []
+    for name, columns in TABLE_DDL.items():
+        qualified = f"{database}.{name}" if database else name
+        location = join_path(root, name).replace("'", "''")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet LOCATION '{location}'")
+        names.append(qualified)
+    return names

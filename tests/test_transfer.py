@@ -118,3 +118,28 @@ def test_missing_rates_fail_before_any_write(spark, world):
         transfer(spark, world, 1, payloads=empty)
     assert spark.read.schema(schemas.CONVERTED).parquet(world["target_path"]).count() == before
     assert not (world["tmp"] / "ledger_v1").exists() and not (world["tmp"] / "work1").exists()
+
+
+def test_strict_mode_refuses_before_writing(spark, world):
+    from ledgerline.plans.transfer import UnconvertibleOrders
+    before = spark.read.schema(schemas.CONVERTED).parquet(world["target_path"]).count()
+    with pytest.raises(UnconvertibleOrders) as err:
+        transfer(spark, world, 1, on_invalid="error")
+    assert {r.order_id for r in err.value.rejected.collect()} == {uid(7), uid(8)}
+    assert spark.read.schema(schemas.CONVERTED).parquet(world["target_path"]).count() == before
+    assert not (world["tmp"] / "ledger_v1").exists()
+
+
+def test_create_tables_is_repeatable_and_applies_defaults(spark, tmp_path):
+    from ledgerline.sources.tables import create_tables
+    spark.sql("CREATE DATABASE IF NOT EXISTS ledgerline_ddl_test")
+    for _ in range(2):
+        names = create_tables(spark, str(tmp_path / "wh"), database="ledgerline_ddl_test")
+    spark.sql(f"INSERT INTO {names[1]} (order_id) VALUES ('{uid(1)}')")
+    (row,) = spark.table(names[1]).collect()
+    assert (row.processed, row.processed_at) == (False, None)
+    spark.sql(f"INSERT INTO {names[0]} (order_id, customer_email, order_date, amount, currency) "
+              f"VALUES ('{uid(1)}', 'a@x.example', TIMESTAMP_NTZ'2025-06-01 00:00:00', 1.00, 'EUR')")
+    assert spark.table(names[0]).first().created_at is not None
+    assert [f.dataType.simpleString() for f in spark.table(names[2]).schema.fields] == \
+        [f.dataType.simpleString() for f in schemas.CONVERTED.fields]
