@@ -57,16 +57,18 @@ def upsert_ledger(ledger: DataFrame, done_ids: DataFrame, run_ts) -> DataFrame:
     return kept.unionByName(marked)
 
 
-def rows_to_insert(target: DataFrame, incoming: DataFrame) -> DataFrame:
+def rows_to_insert(target: DataFrame, incoming: DataFrame, n_incoming: int | None = None) -> DataFrame:
     """Incoming target rows whose order id the target does not hold, one per id.
 
     The target is probed with the incoming ids (see ``joins.keys_present``),
     so a small run reads one column of a large target and shuffles none of it.
+    ``n_incoming``, when the caller knows it, bounds the id count without a
+    counting job.
     """
     from ledgerline.operators.joins import keys_present
     one = (incoming.groupBy("order_id").agg(F.min(F.struct(*CONVERTED_COLUMNS[1:])).alias("_r"))
            .select("order_id", *[F.col(f"_r.{c}").alias(c) for c in CONVERTED_COLUMNS[1:]]))
-    held = keys_present(target, one)
+    held = keys_present(target, one, known_rows=n_incoming)
     return one.join(held, "order_id", "left_anti").select(*CONVERTED_COLUMNS)
 
 

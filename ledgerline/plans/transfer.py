@@ -23,7 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgerline import schemas
 from ledgerline.operators import convert, ledger as ledger_ops, rates as rate_ops, reports
@@ -105,9 +105,12 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
     dim = rate_ops.run_rate_dimension(payloads, fallback, run_ts, base)   # may raise: nothing written yet
     pend = ledger_ops.pending_orders(store, ledger)
     priced = convert.pending_orders_eur(pend, dim, keep=["created_at"])
-    batch = work.write(priced, "batch")
-    counts = batch.agg(F.count(F.lit(1)).alias("n"),
-                       F.sum(F.col("reject_reason").isNull().cast("long")).alias("ok")).collect()[0]
+    # The run's counts are gathered while the batch is written, not by another job.
+    seen = Observation("transfer_batch")
+    batch = work.write(priced.observe(seen, F.count(F.lit(1)).alias("n"),
+                                      F.sum(F.col("reject_reason").isNull().cast("long")).alias("ok")),
+                       "batch")
+    counts = seen.get
     n_pending, n_attempted = int(counts["n"]), int(counts["ok"] or 0)
     rejected = batch.filter(F.col("reject_reason").isNotNull()).select(
         "order_id", "original_currency", "original_amount", "reject_reason")
@@ -123,8 +126,10 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
         return TransferResult(result, empty_target, ledger, rejected, n_pending, 0, 0, n_pending)
 
     incoming = to_target_rows(converted, run_ts)
-    new_rows = work.write(ledger_ops.rows_to_insert(target, incoming), "new_rows", schemas.CONVERTED)
-    n_inserted = new_rows.count()
+    added = Observation("transfer_new_rows")
+    new_rows = work.write(ledger_ops.rows_to_insert(target, incoming, n_incoming=n_attempted)
+                          .observe(added, F.count(F.lit(1)).alias("n")), "new_rows", schemas.CONVERTED)
+    n_inserted = int(added.get["n"])
     if n_inserted:
         new_rows.write.mode("append").parquet(target_path)
     _report(spark, work, run_ts, n_pending, n_attempted, n_inserted)

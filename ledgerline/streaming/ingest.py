@@ -29,7 +29,8 @@ def ingest_batch(spark: SparkSession, rows: DataFrame, stored: DataFrame):
     """Store rows and quarantine of one batch, given what earlier batches stored."""
     valid = order_ops.valid_rows(rows.select(*ORDER_COLUMNS))
     winners = order_ops.one_row_per_order(valid)
-    batch_ids = broadcast_checked(winners.select("order_id"))
+    # The batch's row count bounds its id count; counting rows is a plain scan.
+    batch_ids = broadcast_checked(winners.select("order_id"), known_rows=rows.count())
     seen = stored.select("order_id").join(batch_ids, "order_id", "left_semi").distinct()
     new = winners.join(seen, "order_id", "left_anti")
     late = (winners.join(seen, "order_id", "left_semi")
