@@ -6,7 +6,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline import schemas
 from ledgerline.operators import orders as order_ops
 from ledgerline.session import join_path, new_run_dir
 from ledgerline.sources.tables import read_order_feed, read_table
@@ -93,9 +92,3 @@ class RunFolder:
         # Partition columns not in the schema are appended on read; keep the schema's.
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
-
-def schema_of(df: DataFrame):
-    return df.schema
-
-
-__all__ = ["DEFAULT_BASE", "DEFAULT_RUN_TS", "RunFolder", "Tables", "schemas"]

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.context import DEFAULT_BASE, DEFAULT_RUN_TS, RunFolder, Tables
-from ledgerline.session import join_path
 from ledgerline.sources.tables import table_path
 from ledgerline.streaming import common, generate, ingest, rates, transfer
 
@@ -72,4 +71,3 @@ def stream_transfer(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
     return state.results(spark)
 
 
-__all__ = ["stream_generate", "stream_ingest_orders", "stream_rate_snapshots", "stream_transfer", "join_path"]

@@ -17,14 +17,8 @@ from ledgerline import schemas
 from ledgerline.operators import orders as order_ops
 from ledgerline.operators.joins import broadcast_checked
 from ledgerline.schemas import ORDER_COLUMNS
-from ledgerline.session import join_path
-from ledgerline.sources.tables import read_stream
 from ledgerline.streaming.common import committed, read_batches, write_batch
 
-QUARANTINE = "order_id string, customer_email string, order_date timestamp_ntz, amount decimal(12,2), " \
-             "currency string, created_at timestamp_ntz, violations array<string>, reason string"
-
-
 def ingest_batch(spark: SparkSession, rows: DataFrame, stored: DataFrame):
     """Store rows and quarantine of one batch, given what earlier batches stored."""
     valid = order_ops.valid_rows(rows.select(*ORDER_COLUMNS))
@@ -52,7 +46,7 @@ def ingest_stream(spark: SparkSession, feed_path: str, store_path: str, checkpoi
                   quarantine_path: str | None = None, max_files_per_trigger: int | None = None,
                   path_glob: str | None = None) -> DataStreamWriter:
     """A stream writer loading ``feed_path`` files into ``store_path`` batch by batch."""
-    quarantine_path = quarantine_path or join_path(store_path + "_quarantine")
+    quarantine_path = quarantine_path or store_path.rstrip("/") + "_quarantine"
     reader = spark.readStream.schema(schemas.ORDER_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -75,5 +69,3 @@ def ingest_stream(spark: SparkSession, feed_path: str, store_path: str, checkpoi
 def read_store(spark: SparkSession, store_path: str) -> DataFrame:
     return read_batches(spark, store_path, schemas.ORDERS).select(*ORDER_COLUMNS)
 
-
-__all__ = ["ingest_batch", "ingest_stream", "read_store", "read_stream", "QUARANTINE"]
