@@ -6,7 +6,8 @@ several per order.  A joined row is *new* when its order has no upload and
 *changed* when any of its three update times is strictly later than some
 upload of its order, which is the same as later than the order's earliest
 non-NULL upload.  Reading ``purchases`` once as (order_id, first upload)
-turns both tests into one left join on the order key.
+turns both tests into one left join on the order key.  Operators take the
+four tables rather than pre-joined rows so they can choose the join order.
 """
 
 from __future__ import annotations
@@ -22,13 +23,33 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(f"{prefix}_{c}") for c in df.columns])
 
 
-def purchase_rows(orders: DataFrame, transactions: DataFrame, verifications: DataFrame) -> DataFrame:
-    """Order ⋈ transaction ⋈ verification, every column under its table prefix."""
+def _joined(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,
+            purchases: DataFrame | None = None) -> DataFrame:
+    """Transaction ⋈ verification, then ⋈ order (carrying its first upload).
+
+    Joining on the transaction key first and the order key last leaves the
+    rows partitioned by order id, so per-order work after it needs no
+    further shuffle, and the order's first upload travels with the (small)
+    order side instead of costing another shuffle of the wide joined rows.
+    """
     o = _prefixed(orders, "orders")
+    if purchases is not None:
+        o = o.join(first_uploads(purchases), F.col("orders_id") == F.col("_p_order_id"), "left") \
+            .drop("_p_order_id")
     t = _prefixed(transactions, "transactions")
     v = _prefixed(verifications, "verification")
-    return (o.join(t, F.col("orders_id") == F.col("transactions_order_id"))
-            .join(v, F.col("transactions_id") == F.col("verification_transaction_id")))
+    tv = t.join(v, F.col("transactions_id") == F.col("verification_transaction_id"))
+    return tv.join(o, F.col("transactions_order_id") == F.col("orders_id"))
+
+
+def _columns(orders: DataFrame, transactions: DataFrame, verifications: DataFrame) -> list[str]:
+    return ([f"orders_{c}" for c in orders.columns] + [f"transactions_{c}" for c in transactions.columns]
+            + [f"verification_{c}" for c in verifications.columns])
+
+
+def purchase_rows(orders: DataFrame, transactions: DataFrame, verifications: DataFrame) -> DataFrame:
+    """Order ⋈ transaction ⋈ verification, every column under its table prefix."""
+    return _joined(orders, transactions, verifications).select(*_columns(orders, transactions, verifications))
 
 
 def first_uploads(purchases: DataFrame) -> DataFrame:
@@ -44,40 +65,42 @@ def latest_update() -> F.Column:
     return F.greatest("orders_updated_at", "transactions_updated_at", "verification_updated_at")
 
 
-def classified_rows(rows: DataFrame, purchases: DataFrame) -> DataFrame:
+def classified_rows(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,
+                    purchases: DataFrame) -> DataFrame:
     """Joined rows with ``_uploaded``, ``_first_upload`` and ``_delta`` ('new', 'changed' or NULL)."""
-    j = rows.join(first_uploads(purchases), F.col("orders_id") == F.col("_p_order_id"), "left") \
-        .drop("_p_order_id")
+    j = _joined(orders, transactions, verifications, purchases)
     delta = (F.when(F.col("_uploaded").isNull(), F.lit("new"))
              .when(latest_update() > F.col("_first_upload"), F.lit("changed")))
     return j.withColumn("_delta", delta)
 
 
-def _rows_only(df: DataFrame, rows: DataFrame) -> DataFrame:
-    return df.select(*rows.columns)
+def _delta_where(orders, transactions, verifications, purchases, cond) -> DataFrame:
+    c = classified_rows(orders, transactions, verifications, purchases)
+    return c.filter(cond).select(*_columns(orders, transactions, verifications))
 
 
-def new_purchases(rows: DataFrame, purchases: DataFrame) -> DataFrame:
+def new_purchases(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,
+                  purchases: DataFrame) -> DataFrame:
     """Joined rows whose order was never uploaded (a NULL upload time still counts as uploaded)."""
-    p = purchases.select(F.col("order_id").alias("_p_order_id"))
-    return rows.join(p, F.col("orders_id") == F.col("_p_order_id"), "left_anti")
+    return _delta_where(orders, transactions, verifications, purchases, F.col("_delta") == "new")
 
 
-def changed_purchases(rows: DataFrame, purchases: DataFrame) -> DataFrame:
+def changed_purchases(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,
+                      purchases: DataFrame) -> DataFrame:
     """Joined rows with an update strictly later than some upload of their order."""
-    c = classified_rows(rows, purchases)
-    return _rows_only(c.filter(F.col("_delta") == "changed"), rows)
+    return _delta_where(orders, transactions, verifications, purchases, F.col("_delta") == "changed")
 
 
-def purchases_delta(rows: DataFrame, purchases: DataFrame) -> DataFrame:
+def purchases_delta(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,
+                    purchases: DataFrame) -> DataFrame:
     """New plus changed rows; the two sets are disjoint, so nothing is de-duplicated."""
-    c = classified_rows(rows, purchases)
-    return _rows_only(c.filter(F.col("_delta").isNotNull()), rows)
+    return _delta_where(orders, transactions, verifications, purchases, F.col("_delta").isNotNull())
 
 
-def purchases_delta_orders(rows: DataFrame, purchases: DataFrame) -> DataFrame:
+def purchases_delta_orders(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,
+                           purchases: DataFrame) -> DataFrame:
     """Per order in the delta: why, how many delta and joined rows, latest update, first upload."""
-    c = classified_rows(rows, purchases)
+    c = classified_rows(orders, transactions, verifications, purchases)
     agg = (c.groupBy("orders_id")
            .agg(F.sum(F.col("_delta").isNotNull().cast("long")).alias("n_delta_rows"),
                 F.count(F.lit(1)).alias("n_joined_rows"),

@@ -10,38 +10,39 @@ from ledgerline.operators import mart
 from ledgerline.plans.context import DEFAULT_RUN_TS, RunFolder, Tables
 
 
-def _rows(t: Tables) -> DataFrame:
-    return mart.purchase_rows(t.shop_orders, t.transactions, t.verifications)
+def _tables(t: Tables):
+    return t.shop_orders, t.transactions, t.verifications, t.purchases
 
 
 def purchase_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order joined to its transactions and their verifications, columns prefixed."""
-    return _rows(Tables(spark, tables_dir))
+    t = Tables(spark, tables_dir)
+    return mart.purchase_rows(t.shop_orders, t.transactions, t.verifications)
 
 
 def new_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined rows whose order was never uploaded to the mart."""
     t = Tables(spark, tables_dir)
-    return mart.new_purchases(_rows(t), t.purchases)
+    return mart.new_purchases(*_tables(t))
 
 
 def changed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Joined rows changed after some upload of their order."""
     t = Tables(spark, tables_dir)
-    return mart.changed_purchases(_rows(t), t.purchases)
+    return mart.changed_purchases(*_tables(t))
 
 
 def purchases_delta(spark: SparkSession, tables_dir: str, out: RunFolder | None = None) -> DataFrame:
     """The mart delta, written to a folder for the mart load and returned read back."""
     t = Tables(spark, tables_dir)
     out = out or RunFolder(spark, "purchases_delta")
-    return out.write(mart.purchases_delta(_rows(t), t.purchases), "delta")
+    return out.write(mart.purchases_delta(*_tables(t)), "delta")
 
 
 def purchases_delta_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order of the delta: reason and sizes, for planning the reload."""
     t = Tables(spark, tables_dir)
-    return mart.purchases_delta_orders(_rows(t), t.purchases)
+    return mart.purchases_delta_orders(*_tables(t))
 
 
 def mart_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def load_purchases_delta(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_R
     """
     t = Tables(spark, tables_dir)
     out = out or RunFolder(spark, "load_purchases_delta")
-    delta = out.write(mart.purchases_delta(_rows(t), t.purchases), "delta")
+    delta = out.write(mart.purchases_delta(*_tables(t)), "delta")
     last = t.purchases.agg(F.max("load_id").alias("m")).collect()[0]["m"]
     merged = mart.merge_delta_into_purchases(t.purchases, delta, load_ts, (last or 0) + 1)
     return out.write(merged, "purchases", schemas.PURCHASES)

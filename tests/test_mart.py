@@ -53,26 +53,24 @@ def ids(df):
 
 def test_delta_cases(spark):
     o, t, v, p = tables(spark)
-    rows = mart.purchase_rows(o, t, v)
-    assert ids(mart.new_purchases(rows, p)) == [100, 1300]
-    assert ids(mart.changed_purchases(rows, p)) == [300, 400, 500, 800, 1000]
-    delta = mart.purchases_delta(rows, p)
+    assert ids(mart.purchase_rows(o, t, v)) == sorted([x * 100 for x, *_ in CASES] + [400, 410])
+    assert ids(mart.new_purchases(o, t, v, p)) == [100, 1300]
+    assert ids(mart.changed_purchases(o, t, v, p)) == [300, 400, 500, 800, 1000]
+    delta = mart.purchases_delta(o, t, v, p)
     assert ids(delta) == [100, 300, 400, 500, 800, 1000, 1300]
     assert len(delta.columns) == 20 and delta.columns[0] == "orders_id"
 
 
 def test_new_and_changed_are_disjoint_and_make_the_delta(spark):
     o, t, v, p = tables(spark)
-    rows = mart.purchase_rows(o, t, v)
-    new, changed = set(ids(mart.new_purchases(rows, p))), set(ids(mart.changed_purchases(rows, p)))
+    new, changed = set(ids(mart.new_purchases(o, t, v, p))), set(ids(mart.changed_purchases(o, t, v, p)))
     assert not new & changed
-    assert sorted(new | changed) == ids(mart.purchases_delta(rows, p))
+    assert sorted(new | changed) == ids(mart.purchases_delta(o, t, v, p))
 
 
 def test_delta_orders_and_orphans(spark):
     o, t, v, p = tables(spark)
-    rows = mart.purchase_rows(o, t, v)
-    per = {r.orders_id: r for r in mart.purchases_delta_orders(rows, p).collect()}
+    per = {r.orders_id: r for r in mart.purchases_delta_orders(o, t, v, p).collect()}
     assert per[4].reason == "changed" and per[4].n_delta_rows == 1 and per[4].n_joined_rows == 2
     assert per[1].reason == "new" and per[1].first_upload is None
     assert per[10].first_upload == at(12)
@@ -83,7 +81,6 @@ def test_delta_orders_and_orphans(spark):
 
 def test_merge_makes_the_next_delta_empty(spark):
     o, t, v, p = tables(spark)
-    rows = mart.purchase_rows(o, t, v)
-    merged = mart.merge_delta_into_purchases(p, mart.purchases_delta(rows, p), at(1000), 2)
-    assert mart.purchases_delta(rows, merged).count() == 0
+    merged = mart.merge_delta_into_purchases(p, mart.purchases_delta(o, t, v, p), at(1000), 2)
+    assert mart.purchases_delta(o, t, v, merged).count() == 0
     assert merged.filter("order_id = 2").count() == 1
