@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for DuckDB over the same tables.
+"""Plain SQL of what the jobs return, for DuckDB over the same tables.
 
 Each ``<job>.sql`` states what the job of that name returns, written the
 plain way (outer joins with OR filters, correlated EXISTS, window ranking,

@@ -1,3 +1,5 @@
+"""Seeded order generation: ranges, uniformity and independence from partitioning."""
+
 import re
 from collections import Counter
 from datetime import datetime, timedelta

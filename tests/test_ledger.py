@@ -1,3 +1,5 @@
+"""Ledger and target operators on small made-up tables."""
+
 from datetime import datetime
 
 import pyspark.sql.functions as F

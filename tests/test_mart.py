@@ -1,3 +1,5 @@
+"""The purchases-mart delta on made-up payments-store rows covering each case."""
+
 from datetime import datetime, timedelta
 
 from ledgerline import schemas

@@ -1,3 +1,5 @@
+"""Exact conversion to cents against Python decimals."""
+
 from decimal import ROUND_HALF_UP, Decimal, getcontext
 
 import pyspark.sql.functions as F

@@ -1,3 +1,5 @@
+"""Order rules and ingest.  The landed rows below, broken ones included, are made up for the tests."""
+
 from decimal import Decimal
 
 import pyspark.sql.functions as F
