@@ -16,6 +16,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, Window
 
 from ledgerline.functions.money import rate_as_decimal, stored_rate
+from ledgerline.functions.times import seconds_between
 from ledgerline.sources.payloads import (
     CATALOGUE_ENDPOINT, HTTP_OK, RATES_ENDPOINT, catalogue_payloads, is_number,
     number_or_null, rate_payloads, usable_rate_payloads,
@@ -239,8 +240,7 @@ def rate_feed_gaps(snapshots: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
     w = Window.orderBy("snapshot_ts")
     pairs = times.select(F.col("snapshot_ts").alias("from_ts"),
                          F.lead("snapshot_ts").over(w).alias("to_ts"))
-    hours = (F.unix_micros(F.col("to_ts").cast("timestamp"))
-             - F.unix_micros(F.col("from_ts").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    hours = seconds_between(F.col("from_ts"), F.col("to_ts")) / 3600
     return (pairs.filter(F.col("to_ts").isNotNull())
             .withColumn("gap_hours", hours)
             .filter(F.col("gap_hours") > GAP_HOURS)

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pyspark.sql.functions as F
 
+from ledgerline.functions.times import seconds_between
 from ledgerline.operators.generate import generate_orders
 
 RUN = datetime(2025, 7, 1)
@@ -32,8 +33,8 @@ def test_ranges_and_format(spark):
 def test_uniform_draws(spark):
     n = 40000
     df = generate_orders(spark, n, CODES, seed=7, run_ts=RUN, max_days_ago=30)
-    secs = F.unix_micros(F.lit(RUN).cast("timestamp")) - F.unix_micros(F.col("order_date").cast("timestamp"))
-    d = df.select((secs / 1_000_000).cast("long").alias("s"), "currency").collect()
+    secs = seconds_between(F.col("order_date"), F.lit(RUN).cast("timestamp_ntz"))
+    d = df.select(secs.cast("long").alias("s"), "currency").collect()
     days = Counter(int(r.s // 86400) for r in d)
     cur = Counter(CODES.index(r.currency) for r in d)
     assert chi2(days, 31, n) and chi2(cur, len(CODES), n)
