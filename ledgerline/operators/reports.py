@@ -11,12 +11,20 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
 from ledgerline.functions.money import cents_to_money, divide_to_cents
+from ledgerline.functions.times import seconds_between
+from ledgerline.operators.joins import broadcast_checked
 from ledgerline.schemas import SUM_MONEY
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: 1 / accuracy of the row count.
 QUANTILE_ACCURACY = 10_000
+# Wait bands of the transfer, in seconds: one hourly run, one day.
+HOUR_S = 3600
+DAY_S = 86400
+# A rate older than this at transfer time missed at least one feed update
+# (the feed lands every 6 hours; one hour of slack for late landings).
+STALE_RATE_S = 7 * 3600
 
 
 def converted_daily_totals(target: DataFrame) -> DataFrame:
@@ -88,11 +96,12 @@ def unconvertible_currencies(store: DataFrame, pending_flags: DataFrame, dim: Da
 
     ``pending_flags`` is the store with a boolean ``pending`` column.
     """
+    # ``dim`` is the run's rate dimension, already size-checked for broadcast.
     blocked = (pending_flags.join(F.broadcast(dim.select(F.col("currency").alias("_dc"))),
                                   F.col("currency") == F.col("_dc"), "left_anti")
                .groupBy("currency")
                .agg(F.count(F.lit(1)).alias("n_orders"), F.sum(F.col("pending").cast("long")).alias("n_pending")))
-    fb = F.broadcast(fallback.select(F.col("currency").alias("_fc")).distinct())
+    fb = broadcast_checked(fallback.select(F.col("currency").alias("_fc")).distinct())
     return (blocked.join(fb, F.col("currency") == F.col("_fc"), "left")
             .select("currency", F.col("n_orders").cast("bigint"), F.col("n_pending").cast("bigint"),
                     F.col("_fc").isNotNull().alias("in_fallback")))
@@ -110,3 +119,45 @@ def batch_counts(priced: DataFrame, target: DataFrame) -> DataFrame:
     return agg.select(F.col("n_pending").cast("bigint"), a.cast("bigint").alias("n_attempted"),
                       i.cast("bigint").alias("n_inserted"), (a - i).cast("bigint").alias("n_kept"),
                       (F.col("n_pending") - a).cast("bigint").alias("n_rejected"))
+
+
+def transfer_latency_daily(target: DataFrame) -> DataFrame:
+    """Per transfer day: how long converted orders waited between landing and transfer.
+
+    The wait is ``transferred_at - created_at`` in seconds.  Rows missing
+    either time count in ``n_orders`` only; a negative wait (transferred
+    before it landed) is counted apart and left out of the bands.  All
+    aggregates are partial, so a busy day is combined in every task first.
+    """
+    w = F.col("_wait")
+    return (target.select(F.to_date("transferred_at").alias("transfer_day"),
+                          seconds_between(F.col("created_at"), F.col("transferred_at")).alias("_wait"))
+            .groupBy("transfer_day")
+            .agg(F.count(F.lit(1)).alias("n_orders"),
+                 F.count(w).alias("n_timed"),
+                 F.min(w).alias("min_wait_s"),
+                 F.avg(w).alias("avg_wait_s"),
+                 F.max(w).alias("max_wait_s"),
+                 F.count_if(w < 0).alias("n_negative"),
+                 F.count_if((w >= 0) & (w <= HOUR_S)).alias("n_within_hour"),
+                 F.count_if((w > HOUR_S) & (w <= DAY_S)).alias("n_within_day"),
+                 F.count_if(w > DAY_S).alias("n_over_day")))
+
+
+def rate_staleness_at_transfer(target: DataFrame) -> DataFrame:
+    """Per converted order: the age of the rate it used when it was transferred.
+
+    ``rate_age_s`` is ``transferred_at - rate_date`` in seconds.  The class
+    is ``unknown`` without a transfer time, ``ahead`` for a rate dated after
+    the transfer, ``current`` up to :data:`STALE_RATE_S` and ``stale``
+    beyond (fallback rates land here).  A projection of the target: no
+    shuffle.
+    """
+    age = F.col("rate_age_s")
+    return (target.select("order_id", "original_currency", "rate_date", "transferred_at",
+                          seconds_between(F.col("rate_date"), F.col("transferred_at")).alias("rate_age_s"))
+            .withColumn("age_class",
+                        F.when(age.isNull(), F.lit("unknown"))
+                        .when(age < 0, F.lit("ahead"))
+                        .when(age <= STALE_RATE_S, F.lit("current"))
+                        .otherwise(F.lit("stale"))))

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerline import schemas
 from ledgerline.operators import rates as rate_ops
+from ledgerline.operators.joins import broadcast_checked
 from ledgerline.streaming.common import committed, read_batches, write_batch
 
 RATE_COLUMNS = [f.name for f in schemas.RATE_SNAPSHOTS.fields]
@@ -21,8 +22,9 @@ RATE_COLUMNS = [f.name for f in schemas.RATE_SNAPSHOTS.fields]
 def snapshot_batch(payloads: DataFrame, stored_ts: DataFrame):
     """New long-table rows and quarantine of one batch of responses."""
     res = rate_ops.rate_snapshots_with_quarantine(payloads)
-    fresh = res.rates.join(F.broadcast(stored_ts), "snapshot_ts", "left_anti")
-    already = (res.rates.join(F.broadcast(stored_ts), "snapshot_ts", "left_semi")
+    stored = broadcast_checked(stored_ts)
+    fresh = res.rates.join(stored, "snapshot_ts", "left_anti")
+    already = (res.rates.join(stored, "snapshot_ts", "left_semi")
                .select("payload_id").distinct()
                .join(payloads.select("payload_id", "fetched_at", "http_status"), "payload_id")
                .select("payload_id", "fetched_at", "http_status", F.lit("snapshot_already_stored").alias("problem")))
