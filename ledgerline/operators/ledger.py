@@ -11,6 +11,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
 from ledgerline.schemas import CONVERTED_COLUMNS, ORDER_COLUMNS
+from ledgerline.sources.literal import literal_rows
 
 STATES = ("no_row", "false", "null", "true", "orphan")
 
@@ -117,7 +118,7 @@ def ledger_status_summary(store: DataFrame, ledger: DataFrame) -> DataFrame:
              .otherwise(F.lit("false")))
     counts = p.groupBy(state.alias("state")).agg(F.count(F.lit(1)).alias("n"))
     spark = store.sparkSession
-    all_states = spark.createDataFrame([(s,) for s in STATES], "state string")
+    all_states = literal_rows(spark, "state string", [(s,) for s in STATES])
     return (F.broadcast(all_states).join(counts, "state", "left")
             .select("state", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
                     F.col("state").isin("no_row", "false").alias("pending")))

@@ -13,7 +13,7 @@ four tables rather than pre-joined rows so they can choose the join order.
 from __future__ import annotations
 
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 
 PREFIXES = (("orders", "shop_orders"), ("transactions", "payment_transactions"),
             ("verification", "verifications"))
@@ -156,3 +156,33 @@ def merge_delta_into_purchases(purchases: DataFrame, delta: DataFrame, load_ts,
     new = loaded.select("order_id", _ts(load_ts).alias("uploaded_at"),
                         F.lit(load_id).cast("bigint").alias("load_id"))
     return kept.unionByName(new)
+
+
+def mart_load_history(purchases: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per load of the mart: upload rows, orders, first uploads and reloads.
+
+    An order is *new* in the load holding its smallest load id and
+    *reloaded* in every later load that uploads it again (a changed order
+    picked up by a later delta).  ``n_unknown_orders`` counts uploaded
+    orders the payments store does not hold.  Uploads are first reduced to
+    distinct (order, load) pairs with map-side combine, so exact copies and
+    a busy load never travel as single rows; the per-order minimum is a
+    window over those pairs, bounded by the number of loads of one order.
+    """
+    pairs = (purchases.groupBy("order_id", "load_id")
+             .agg(F.count(F.lit(1)).alias("_rows"),
+                  F.count_if(F.col("uploaded_at").isNull()).alias("_untimed"),
+                  F.min("uploaded_at").alias("_lo"), F.max("uploaded_at").alias("_hi")))
+    by_order = Window.partitionBy("order_id")
+    ranked = pairs.withColumn("_first", F.min("load_id").over(by_order))
+    known = orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_known"))
+    j = ranked.join(known, "order_id", "left")
+    return (j.groupBy("load_id")
+            .agg(F.sum("_rows").alias("n_rows"),
+                 F.count(F.lit(1)).alias("n_orders"),
+                 F.count_if(F.col("load_id") == F.col("_first")).alias("n_new_orders"),
+                 F.count_if(F.col("load_id") > F.col("_first")).alias("n_reloaded_orders"),
+                 F.count_if(F.col("_known").isNull()).alias("n_unknown_orders"),
+                 F.sum("_untimed").alias("n_without_upload_time"),
+                 F.min("_lo").alias("first_uploaded_at"),
+                 F.max("_hi").alias("last_uploaded_at")))

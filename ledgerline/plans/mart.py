@@ -64,3 +64,9 @@ def load_purchases_delta(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_R
     last = t.purchases.agg(F.max("load_id").alias("m")).collect()[0]["m"]
     merged = mart.merge_delta_into_purchases(t.purchases, delta, load_ts, (last or 0) + 1)
     return out.write(merged, "purchases", schemas.PURCHASES)
+
+
+def mart_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load of the purchases mart: how many orders it uploaded first and how many again."""
+    t = Tables(spark, tables_dir)
+    return mart.mart_load_history(t.purchases, t.shop_orders)

@@ -6,8 +6,8 @@ WITH w AS (
 )
 SELECT transfer_day, count(*) AS n_orders, count(wait_s) AS n_timed,
        min(wait_s) AS min_wait_s, avg(wait_s) AS avg_wait_s, max(wait_s) AS max_wait_s,
-       count_if(wait_s < 0) AS n_negative,
-       count_if(wait_s >= 0 AND wait_s <= 3600) AS n_within_hour,
-       count_if(wait_s > 3600 AND wait_s <= 86400) AS n_within_day,
-       count_if(wait_s > 86400) AS n_over_day
+       count(*) FILTER (WHERE wait_s < 0) AS n_negative,
+       count(*) FILTER (WHERE wait_s >= 0 AND wait_s <= 3600) AS n_within_hour,
+       count(*) FILTER (WHERE wait_s > 3600 AND wait_s <= 86400) AS n_within_day,
+       count(*) FILTER (WHERE wait_s > 86400) AS n_over_day
 FROM w GROUP BY transfer_day

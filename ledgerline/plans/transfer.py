@@ -30,6 +30,7 @@ from ledgerline.operators import convert, ledger as ledger_ops, rates as rate_op
 from ledgerline.operators.joins import broadcast_checked
 from ledgerline.operators.orders import apply_target_defaults
 from ledgerline.operators.rates import _ts
+from ledgerline.sources.literal import literal_rows
 from ledgerline.plans.context import DEFAULT_BASE, DEFAULT_RUN_TS, RunFolder, Tables
 
 
@@ -119,7 +120,7 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
     if n_pending - n_attempted:
         rejected = work.write(rejected, "rejected")
     converted = batch.filter(F.col("reject_reason").isNull())
-    empty_target = spark.createDataFrame([], schemas.CONVERTED)
+    empty_target = literal_rows(spark, schemas.CONVERTED, [])
     if n_attempted == 0:
         _report(spark, work, run_ts, n_pending, 0, 0)
         result = empty_target.withColumn("inserted", F.lit(True))
@@ -152,8 +153,8 @@ def _report(spark: SparkSession, work: RunFolder, run_ts, n_pending: int, n_atte
             n_inserted: int) -> None:
     """Write the run's counts (one row) beside its staging tables."""
     row = [(str(run_ts), n_pending, n_attempted, n_inserted, n_pending - n_attempted)]
-    work.write(spark.createDataFrame(row, "run_ts string, n_pending bigint, n_attempted bigint, "
-                                          "n_inserted bigint, n_rejected bigint").coalesce(1), "report")
+    work.write(literal_rows(spark, "run_ts string, n_pending bigint, n_attempted bigint, "
+                                   "n_inserted bigint, n_rejected bigint", row), "report")
 
 
 # ------------------------------------------------------------------ jobs
@@ -240,7 +241,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS
     incoming = work.write(to_target_rows(converted, run_ts), "incoming", schemas.CONVERTED)
     added = work.write(ledger_ops.rows_to_insert(t.target, incoming), "target_added", schemas.CONVERTED)
     counts = [(incoming.count(), added.count())]
-    work.write(spark.createDataFrame(counts, "rows_attempted bigint, rows_inserted bigint").coalesce(1), "report")
+    work.write(literal_rows(spark, "rows_attempted bigint, rows_inserted bigint", counts), "report")
     return (t.target.select(*schemas.CONVERTED_COLUMNS).withColumn("inserted_now", F.lit(False))
             .unionByName(added.withColumn("inserted_now", F.lit(True))))
 

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import join_path
+from ledgerline.sources.literal import literal_rows
 
 TS_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -39,7 +40,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All committed batches under ``root`` (empty when none yet)."""
     if not exists(spark, root):
-        return spark.createDataFrame([], schema)
+        return literal_rows(spark, schema, [])
     return spark.read.schema(schema).parquet(root)
 
 

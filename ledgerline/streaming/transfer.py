@@ -25,6 +25,7 @@ from ledgerline.operators.rates import _ts
 from ledgerline.plans.context import DEFAULT_BASE, RunFolder
 from ledgerline.plans.transfer import run_transfer
 from ledgerline.session import join_path
+from ledgerline.sources.literal import literal_rows
 from ledgerline.streaming.common import committed, exists, read_batches, write_batch
 from ledgerline.streaming.ingest import ingest_batch, read_store
 
@@ -111,5 +112,5 @@ def transfer_stream(spark: SparkSession, feed_path: str, *, state: TransferStrea
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
     if not exists(spark, path):
-        return spark.createDataFrame([], schemas.CONVERTED)
+        return literal_rows(spark, schemas.CONVERTED, [])
     return spark.read.schema(schemas.CONVERTED).parquet(path)

@@ -86,3 +86,19 @@ def test_merge_makes_the_next_delta_empty(spark):
     merged = mart.merge_delta_into_purchases(p, mart.purchases_delta(o, t, v, p), at(1000), 2)
     assert mart.purchases_delta(o, t, v, merged).count() == 0
     assert merged.filter("order_id = 2").count() == 1
+
+
+def test_load_history_counts_first_uploads_reloads_and_copies(spark):
+    # Made-up uploads: order 1 loaded on day 1 and again on day 3 (with an exact
+    # copy), order 2 only on day 3 without an upload time, order 7 unknown to the store.
+    shop = spark.createDataFrame([(1, 1001, "paid", None, "EUR", BASE, None),
+                                  (2, 1002, "paid", None, "EUR", BASE, None)], schemas.SHOP_ORDERS)
+    ups = spark.createDataFrame([(1, at(0), 1), (1, at(60), 3), (1, at(60), 3), (2, None, 3), (7, at(5), 1)],
+                                schemas.PURCHASES)
+    rows = {r.load_id: r.asDict() for r in mart.mart_load_history(ups, shop).collect()}
+    assert rows[1] == dict(load_id=1, n_rows=2, n_orders=2, n_new_orders=2, n_reloaded_orders=0,
+                           n_unknown_orders=1, n_without_upload_time=0,
+                           first_uploaded_at=at(0), last_uploaded_at=at(5))
+    assert rows[3] == dict(load_id=3, n_rows=3, n_orders=2, n_new_orders=1, n_reloaded_orders=1,
+                           n_unknown_orders=0, n_without_upload_time=1,
+                           first_uploaded_at=at(60), last_uploaded_at=at(60))
