@@ -27,11 +27,11 @@ RULES = (
 )
 
 
-def violations(df: DataFrame) -> Column:
-    """Array of the rule names a landed order row breaks, in rule order."""
+def _rule_checks() -> list[tuple[Column, str]]:
+    """(broken, rule name) per rule, in rule order; ``broken`` may be NULL for NULL input."""
     oid, email, amount, cur = (F.col("order_id"), F.col("customer_email"),
                                F.col("amount"), F.col("currency"))
-    checks = [
+    return [
         (oid.isNull(), "order_id_null"),
         (oid.isNotNull() & ~is_uuid_text(oid), "order_id_malformed"),
         (email.isNull(), "email_null"),
@@ -42,7 +42,24 @@ def violations(df: DataFrame) -> Column:
         (cur.isNull(), "currency_null"),
         (F.char_length(cur) > MAX_CURRENCY_CHARS, "currency_too_long"),
     ]
-    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]))
+
+
+def violations(df: DataFrame) -> Column:
+    """Array of the rule names a landed order row breaks, in rule order."""
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in _rule_checks()]))
+
+
+def passes_rules() -> Column:
+    """TRUE when a row breaks no rule: the same rules as :func:`violations`.
+
+    A plain conjunction rather than a test on the violations array, so it
+    stays inside generated code and its NOT NULL parts reach the Parquet
+    scan as pushed filters.
+    """
+    ok = F.lit(True)
+    for cond, _ in _rule_checks():
+        ok = ok & ~F.coalesce(cond, F.lit(False))
+    return ok
 
 
 def with_violations(df: DataFrame) -> DataFrame:
@@ -58,8 +75,7 @@ def check_constraints(feed: DataFrame) -> DataFrame:
 def valid_rows(feed: DataFrame) -> DataFrame:
     """Rows that pass every rule, id lower-cased and amount as decimal(10,2)."""
     cols = [c for c in feed.columns if c not in ORDER_COLUMNS]
-    return (with_violations(feed)
-            .filter(F.size("violations") == 0)
+    return (feed.filter(passes_rules())
             .select(order_key(F.col("order_id")).alias("order_id"),
                     "customer_email", "order_date",
                     F.col("amount").cast(MONEY).alias("amount"),
