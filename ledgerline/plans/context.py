@@ -6,15 +6,18 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline import schemas
 from ledgerline.operators import orders as order_ops
-from ledgerline.session import join_path, new_run_dir
-from ledgerline.sources.tables import read_order_feed, read_table
+from ledgerline.session import join_path, new_run_dir, path_exists
+from ledgerline.sources.tables import read_order_feed, read_table, table_path
 
 # Jobs never read the clock: the run time is a parameter, so a rerun with
 # the same inputs gives the same result.  The default is the end of the
 # first half of 2025, the period the order data covers.
 DEFAULT_RUN_TS = "2025-07-01 00:00:00"
 DEFAULT_BASE = "EUR"
+# Name of the materialized order store inside a tables folder.
+STORE_TABLE = "order_store"
 
 
 class Tables:
@@ -33,7 +36,17 @@ class Tables:
 
     @cached_property
     def store(self) -> DataFrame:
-        """The order store: landed rows that pass the rules, one per order id."""
+        """The order store: landed rows that pass the rules, one per order id.
+
+        When the folder holds an ``order_store`` table (as ``ingest_orders``
+        writes it with ``store_path``), that table is read; otherwise the store
+        is derived from the landed feed.  A deployment ingests once and lets
+        every later run read the store, since deriving it deduplicates the
+        whole feed with a shuffle.
+        """
+        path = table_path(self.dir, STORE_TABLE)
+        if path_exists(self.spark, path):
+            return self.spark.read.schema(schemas.ORDERS).parquet(path)
         return order_ops.ingest_orders(self.feed)
 
     @property

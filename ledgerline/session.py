@@ -60,6 +60,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/ledgerline/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def join_path(base: str, *parts: str) -> str:
     """Join path segments with '/', keeping URI schemes intact."""
     out = base.rstrip("/")

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.session import join_path
+from ledgerline.session import join_path, path_exists
 from ledgerline.sources.literal import literal_rows
 
 TS_FORMAT = "%Y-%m-%d %H:%M:%S"
@@ -23,8 +23,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p))
+    return path_exists(spark, path)
 
 
 def committed(spark: SparkSession, root: str, batch_id: int) -> bool:

@@ -133,3 +133,22 @@ def test_append_job_writes_all_or_nothing(spark, tmp_path):
     assert err.value.violations.count() == 1
     assert not (tmp_path / "run2").exists()
     assert schemas.ORDERS.fieldNames() == written.columns
+
+
+def test_rule_filter_agrees_with_violations(spark, sf0001):
+    landed = spark.read.schema(schemas.ORDER_FEED).parquet(f"{sf0001}/order_feed.parquet")
+    checked = landed.select(ops.passes_rules().alias("ok"), (F.size(ops.violations(landed)) == 0).alias("none"))
+    assert checked.filter(F.col("ok") != F.col("none")).count() == 0
+    assert checked.filter(~F.col("ok")).count() > 0
+
+
+def test_written_store_is_read_instead_of_the_feed(spark, sf0001, tmp_path):
+    from ledgerline.plans import orders as order_jobs
+    from ledgerline.plans.context import Tables
+    folder = str(tmp_path / "tables")
+    order_jobs.ingest_orders(spark, sf0001, store_path=f"{folder}/order_store.parquet")
+    # The folder holds no order_feed, so the store can only come from the written table.
+    read = Tables(spark, folder).store
+    derived = Tables(spark, sf0001).store
+    assert read.columns == derived.columns
+    assert read.exceptAll(derived).count() == 0 and derived.exceptAll(read).count() == 0
