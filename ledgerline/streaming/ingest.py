@@ -9,6 +9,9 @@ store is scanned but never shuffled.
 
 from __future__ import annotations
 
+import uuid
+from typing import Callable
+
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,13 +19,34 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerline import schemas
 from ledgerline.operators import orders as order_ops
 from ledgerline.operators.joins import broadcast_checked
+from ledgerline.plans.context import RunFolder
 from ledgerline.schemas import ORDER_COLUMNS
+from ledgerline.session import join_path
 from ledgerline.streaming.common import committed, read_batches, write_batch
 
-def ingest_batch(spark: SparkSession, rows: DataFrame, stored: DataFrame):
-    """Store rows and quarantine of one batch, given what earlier batches stored."""
+
+def staged_in(spark: SparkSession, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A stage function writing a batch's winners under a fresh subfolder of ``folder``.
+
+    Each attempt of a batch gets its own subfolder, so a replayed batch never
+    reads a half-written stage of an earlier attempt.
+    """
+    work = RunFolder(spark, "stream_ingest", join_path(folder, uuid.uuid4().hex))
+    return lambda df: work.write(df, "winners", schemas.ORDERS)
+
+
+def ingest_batch(spark: SparkSession, rows: DataFrame, stored: DataFrame,
+                 stage: Callable[[DataFrame], DataFrame] | None = None):
+    """Store rows and quarantine of one batch, given what earlier batches stored.
+
+    ``stage`` writes a frame to the shared folder and returns it read back
+    (see :func:`staged_in`).  The batch's winners pass through it, so the tie
+    rule runs once although the store rows and two quarantine reasons use it.
+    """
     valid = order_ops.valid_rows(rows.select(*ORDER_COLUMNS))
     winners = order_ops.one_row_per_order(valid)
+    if stage is not None:
+        winners = stage(winners)
     # The batch's row count bounds its id count; counting rows is a plain scan.
     batch_ids = broadcast_checked(winners.select("order_id"), known_rows=rows.count())
     seen = stored.select("order_id").join(batch_ids, "order_id", "left_semi").distinct()
@@ -58,7 +82,8 @@ def ingest_stream(spark: SparkSession, feed_path: str, store_path: str, checkpoi
         if committed(spark, store_path, batch_id):
             return
         stored = read_store(spark, store_path)
-        new, quarantine = ingest_batch(spark, batch, stored)
+        stage = staged_in(spark, join_path(store_path.rstrip("/") + "_staging", f"batch_id={batch_id}"))
+        new, quarantine = ingest_batch(spark, batch, stored, stage)
         if not committed(spark, quarantine_path, batch_id):
             write_batch(quarantine, quarantine_path, batch_id)
         write_batch(new, store_path, batch_id)

@@ -27,7 +27,7 @@ from ledgerline.plans.transfer import run_transfer
 from ledgerline.session import join_path
 from ledgerline.sources.literal import literal_rows
 from ledgerline.streaming.common import committed, exists, read_batches, write_batch
-from ledgerline.streaming.ingest import ingest_batch, read_store
+from ledgerline.streaming.ingest import ingest_batch, read_store, staged_in
 
 RESULT = StructType(schemas.CONVERTED.fields + [StructField("inserted", BooleanType(), True)])
 
@@ -81,7 +81,8 @@ def transfer_stream(spark: SparkSession, feed_path: str, *, state: TransferStrea
             return
         ts = run_ts or datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
         if not committed(spark, state.seen, batch_id):
-            new, quarantine = ingest_batch(spark, batch, read_store(spark, state.seen))
+            stage = staged_in(spark, join_path(state.staging, f"batch_id={batch_id}", "ingest"))
+            new, quarantine = ingest_batch(spark, batch, read_store(spark, state.seen), stage)
             if not committed(spark, state.quarantine, batch_id):
                 write_batch(quarantine, state.quarantine, batch_id)
             write_batch(new, state.seen, batch_id)
