@@ -207,24 +207,30 @@ class BatchRejected(Exception):
         self.violations = violations
 
 
-def batch_violations(batch: DataFrame, store: DataFrame) -> DataFrame:
+def batch_violations(batch: DataFrame, store: DataFrame | None) -> DataFrame:
     """Rows of ``batch`` that stop it from being appended to ``store``.
 
     Reasons: each broken rule, ``duplicate_in_batch`` when two batch rows
     share an id (after lower-casing) and ``already_stored`` when the store
     holds the id.  Store ids are probed with the batch's ids, so a small
-    batch reads one column of a large store without shuffling it.
+    batch reads one column of a large store without shuffling it.  A
+    ``store`` of None is a new, empty store: nothing is probed.
     """
     keyed = with_violations(batch.select(*ORDER_COLUMNS)).withColumn(
         "_key", order_key(F.col("order_id")))
     dup_keys = (keyed.filter(F.col("_key").isNotNull()).groupBy("_key")
                 .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
                 .select("_key", F.lit(True).alias("_dup")))
-    from ledgerline.operators.joins import keys_present
-    stored = (keys_present(store.select(F.col("order_id").alias("_key")),
-                           keyed.filter(F.col("_key").isNotNull()), "_key")
-              .withColumn("_stored", F.lit(True)))
-    flagged = (keyed.join(dup_keys, "_key", "left").join(stored, "_key", "left")
+    flagged = keyed.join(dup_keys, "_key", "left")
+    if store is None:
+        flagged = flagged.withColumn("_stored", F.lit(None).cast("boolean"))
+    else:
+        from ledgerline.operators.joins import keys_present
+        stored = (keys_present(store.select(F.col("order_id").alias("_key")),
+                               keyed.filter(F.col("_key").isNotNull()), "_key")
+                  .withColumn("_stored", F.lit(True)))
+        flagged = flagged.join(stored, "_key", "left")
+    flagged = (flagged
                .withColumn("violations", F.array_compact(F.concat(
                    F.col("violations"),
                    F.array(F.when(F.col("_dup"), F.lit("duplicate_in_batch")),
