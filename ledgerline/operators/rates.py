@@ -109,22 +109,27 @@ def rebase_rates(snapshots: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
 # ---------------------------------------------------------- rates of a run
 
 def _latest_usable(candidates: DataFrame, parse, usable: Column, run_ts, what: str,
-                   first_batch: int = 64) -> int:
+                   first_batch: int = 64, size: Column | None = None):
     """Payload id of the newest candidate (by fetched_at, then payload_id) that is usable.
 
     Candidates are ranked on their metadata columns alone, so bodies are not
     read; only the newest ``first_batch`` bodies are parsed, widening the
-    window eightfold until a usable one is found or all were tried.
+    window eightfold until a usable one is found or all were tried.  With
+    ``size`` (a column of the parsed body) the result is ``(id, size)``,
+    gathered by the same job.
     """
     ranked = candidates.select("payload_id", "fetched_at")
     n = first_batch
     while True:
         top = ranked.orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc()).limit(n)
         ids = candidates.join(F.broadcast(top.select("payload_id")), "payload_id", "left_semi")
+        extra = [] if size is None else [size.alias("_size")]
         pick = (parse(ids).filter(usable)
-                .agg(F.max(F.struct("fetched_at", "payload_id")).alias("p")).collect()[0]["p"])
+                .agg(F.max(F.struct("fetched_at", "payload_id", *extra)).alias("p")).collect()[0]["p"])
         if pick is not None:
-            return int(pick["payload_id"])
+            if size is None:
+                return int(pick["payload_id"])
+            return int(pick["payload_id"]), int(pick["_size"] or 0)
         if top.count() < n:
             raise MissingRates(f"no usable {what} fetched by {run_ts}")
         n *= 8
@@ -137,10 +142,16 @@ def live_rate_table(payloads: DataFrame, run_ts, base: str = DEFAULT_BASE) -> Da
     currency, rate (units per ``base``), rate_date (its fetch time),
     payload_id.  Raises :class:`MissingRates` when no response qualifies.
     """
+    return _live_rate_table(payloads, run_ts, base)[0]
+
+
+def _live_rate_table(payloads: DataFrame, run_ts, base: str) -> tuple[DataFrame, int]:
+    """The live rate table and a bound on its rows: the size of the chosen body's rate map."""
     cands = payloads.filter((F.col("endpoint") == RATES_ENDPOINT) & (F.col("http_status") == HTTP_OK)
                             & (F.col("fetched_at") <= _ts(run_ts)))
     base_value = number_or_null(F.col("rates")[base])
-    pid = _latest_usable(cands, usable_rate_payloads, base_value > 0, run_ts, "rate snapshot")
+    pid, n_rates = _latest_usable(cands, usable_rate_payloads, base_value > 0, run_ts, "rate snapshot",
+                                  size=F.size("rates"))
     chosen = usable_rate_payloads(cands.filter(F.col("payload_id") == F.lit(pid))).withColumn("_base", base_value)
     return (chosen.select("payload_id", "fetched_at", "_base",
                           F.explode("rates").alias("currency", "_v"))
@@ -149,7 +160,7 @@ def live_rate_table(payloads: DataFrame, run_ts, base: str = DEFAULT_BASE) -> Da
             .select("currency",
                     F.when(F.col("currency") == base, F.lit(1.0))
                     .otherwise(F.col("_value") / F.col("_base")).alias("rate"),
-                    F.col("fetched_at").alias("rate_date"), "payload_id"))
+                    F.col("fetched_at").alias("rate_date"), "payload_id"), n_rates)
 
 
 def fallback_rate_dimension(fallback: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
@@ -157,14 +168,20 @@ def fallback_rate_dimension(fallback: DataFrame, base: str = DEFAULT_BASE) -> Da
 
     Raises :class:`MissingRates` when the base has no positive fallback rate.
     """
-    row = (fallback.filter(F.col("currency") == base)
-           .agg(F.max("rate").alias("r")).collect()[0]["r"])
+    return _fallback_rate_dimension(fallback, base)[0]
+
+
+def _fallback_rate_dimension(fallback: DataFrame, base: str) -> tuple[DataFrame, int]:
+    """The fallback dimension and its row count, read by the job that finds the base rate."""
+    got = (fallback.agg(F.max(F.when(F.col("currency") == base, F.col("rate"))).alias("r"),
+                        F.count(F.lit(1)).alias("n")).collect()[0])
+    row, n_rows = got["r"], int(got["n"])
     if row is None or not row > 0:
         raise MissingRates(f"no positive fallback rate for base {base}")
     base_rate = float(row)
     rate = F.col("rate") if base_rate == 1.0 else F.col("rate") / F.lit(base_rate)
     return fallback.select("currency", rate.alias("rate"), "rate_date",
-                           (rate > 0).alias("usable"))
+                           (rate > 0).alias("usable")), n_rows
 
 
 def rate_dimension(live: DataFrame, fallback_dim: DataFrame) -> DataFrame:
@@ -190,10 +207,16 @@ def rate_dimension(live: DataFrame, fallback_dim: DataFrame) -> DataFrame:
 
 def run_rate_dimension(payloads: DataFrame, fallback: DataFrame, run_ts,
                        base: str = DEFAULT_BASE) -> DataFrame:
-    """The size-checked, broadcast rate dimension of a run."""
+    """The size-checked, broadcast rate dimension of a run.
+
+    The dimension has at most one row per currency of the live table or the
+    fallback table, so the two row bounds gathered while picking the live
+    response and the fallback base rate bound it; it is never counted.
+    """
     from ledgerline.operators.joins import broadcast_checked
-    live = live_rate_table(payloads, run_ts, base)
-    return broadcast_checked(rate_dimension(live, fallback_rate_dimension(fallback, base)))
+    live, n_live = _live_rate_table(payloads, run_ts, base)
+    fallback_dim, n_fallback = _fallback_rate_dimension(fallback, base)
+    return broadcast_checked(rate_dimension(live, fallback_dim), known_rows=n_live + n_fallback)
 
 
 def resolve_rate(store: DataFrame, dim: DataFrame) -> DataFrame:
