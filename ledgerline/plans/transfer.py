@@ -140,7 +140,7 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
 
     new_ledger = ledger_sink(spark, ledger, converted.select("order_id"), run_ts)
 
-    ids = broadcast_checked(converted.select("order_id"))
+    ids = broadcast_checked(converted.select("order_id"), known_rows=n_attempted)
     kept = (target.select(*schemas.CONVERTED_COLUMNS).join(ids, "order_id", "left_semi")
             .join(new_rows.select("order_id"), "order_id", "left_anti")
             .withColumn("inserted", F.lit(False)))
