@@ -10,7 +10,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from ledgerline.schemas import CONVERTED_COLUMNS, ORDER_COLUMNS
+from ledgerline.schemas import CONVERTED_COLUMNS, ORDER_COLUMNS, SUM_MONEY
 from ledgerline.sources.literal import literal_rows
 
 STATES = ("no_row", "false", "null", "true", "orphan")
@@ -136,3 +136,27 @@ def reconcile_ledger_target(store: DataFrame, ledger: DataFrame, target: DataFra
              .when(F.col("in_ledger") & F.col("processed").isNull(), F.lit("null_flag")))
     return (p.withColumn("issue", issue).filter(F.col("issue").isNotNull())
             .select("order_id", "issue", "in_orders", "in_ledger", "in_target", "processed"))
+
+
+def ledger_run_history(ledger: DataFrame, target: DataFrame) -> DataFrame:
+    """Per transfer run hour: orders marked done then and their target rows.
+
+    The transfer runs hourly, so the hour of ``processed_at`` names the run;
+    the first and last stamps of the hour show whether more than one run or
+    a manual fix wrote in it.
+    ``n_missing_from_target`` counts orders a run marked done that the
+    target does not hold, as a lost target row leaves them.  Both sides are
+    unique by order id, so the join never multiplies rows; the per-run
+    counts are combined map-side, so a run that marked most orders is not
+    gathered into one task.
+    """
+    done = ledger.filter(F.col("processed") == F.lit(True)).select("order_id", "processed_at")
+    held = target.select("order_id", F.lit(True).alias("_held"), "amount_eur")
+    return (done.join(held, "order_id", "left")
+            .groupBy(F.date_trunc("hour", F.col("processed_at")).cast("timestamp_ntz").alias("run_hour"))
+            .agg(F.min("processed_at").alias("first_marked_at"),
+                 F.max("processed_at").alias("last_marked_at"),
+                 F.count(F.lit(1)).alias("n_marked"),
+                 F.count("_held").alias("n_in_target"),
+                 F.count_if(F.col("_held").isNull()).alias("n_missing_from_target"),
+                 F.sum("amount_eur").cast(SUM_MONEY).alias("eur_total")))

@@ -268,6 +268,12 @@ def ledger_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger_ops.ledger_status_summary(t.store, t.ledger)
 
 
+def ledger_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per transfer run hour in the ledger: orders marked done and how many the target holds."""
+    t = Tables(spark, tables_dir)
+    return ledger_ops.ledger_run_history(t.ledger, t.target)
+
+
 def asof_rate_conversion(spark: SparkSession, tables_dir: str, base: str = DEFAULT_BASE) -> DataFrame:
     """Every stored order converted at the rate in force at its order date."""
     t = Tables(spark, tables_dir)

@@ -72,3 +72,20 @@ def test_summary_lists_states_with_zero(spark):
     summary = {r.state: r.n for r in ops.ledger_status_summary(s, ledger(spark, [])).collect()}
     assert summary == {"no_row": 1, "false": 0, "null": 0, "true": 0, "orphan": 0}
     assert F is not None
+
+
+def test_run_history_counts_marked_orders_and_lost_target_rows(spark):
+    from decimal import Decimal
+    run1, run2 = datetime(2025, 6, 1, 1), datetime(2025, 6, 1, 2)
+    l = ledger(spark, [(uid(1), True, run1), (uid(2), True, datetime(2025, 6, 1, 1, 0, 3)), (uid(3), True, run2),
+                       (uid(4), False, run2), (uid(5), None, None)])
+    # Made-up target rows: order 2 lost its row, order 4 is held but was reset.
+    t = spark.createDataFrame(
+        [(uid(n), "a@x.example", T, Decimal("10.00"), "USD", Decimal(eur), Decimal("1.100000"), T, T, run1)
+         for n, eur in ((1, "9.09"), (3, "1.50"), (4, "2.00"))], schemas.CONVERTED)
+    out = ops.ledger_run_history(l, t)
+    assert dict(out.dtypes)["run_hour"] == "timestamp_ntz"
+    got = {r.run_hour: (r.n_marked, r.n_in_target, r.n_missing_from_target, r.eur_total, r.last_marked_at)
+           for r in out.collect()}
+    assert got == {run1: (2, 1, 1, Decimal("9.09"), datetime(2025, 6, 1, 1, 0, 3)),
+                   run2: (1, 1, 0, Decimal("1.50"), run2)}
