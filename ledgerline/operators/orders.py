@@ -117,12 +117,14 @@ class IngestResult:
     quarantine: DataFrame
 
 
-def ingest_with_quarantine(feed: DataFrame, row_id: str = "_row_id") -> IngestResult:
+def ingest_with_quarantine(feed: DataFrame, row_id: str = "_row_id", stage=None) -> IngestResult:
     """Ingest ``feed`` (which carries a stable ``row_id``) and explain every row left out.
 
     Quarantine reasons: each broken rule (``violations``), ``duplicate_row``
     for an exact copy of the stored row, ``duplicate_key`` for a differing
-    row that lost the tie.
+    row that lost the tie.  ``stage`` (write a frame to shared storage and
+    return it read back) receives the winning rows, so the store and the
+    quarantine both read them instead of each repeating the aggregation.
     """
     checked = with_violations(feed)
     bad = (checked.filter(F.size("violations") > 0)
@@ -130,6 +132,8 @@ def ingest_with_quarantine(feed: DataFrame, row_id: str = "_row_id") -> IngestRe
                    F.lit("rule_violation").alias("reason")))
     valid = valid_rows(feed)
     winners = one_row_per_order(valid, row_id)
+    if stage is not None:
+        winners = stage(winners)
     w = winners.select("order_id", F.col(row_id).alias("_win_id"),
                        F.struct(*ORDER_COLUMNS[1:]).alias("_win"))
     losers = (valid.join(w, "order_id")
