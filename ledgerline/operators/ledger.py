@@ -160,3 +160,20 @@ def ledger_run_history(ledger: DataFrame, target: DataFrame) -> DataFrame:
                  F.count("_held").alias("n_in_target"),
                  F.count_if(F.col("_held").isNull()).alias("n_missing_from_target"),
                  F.sum("amount_eur").cast(SUM_MONEY).alias("eur_total")))
+
+
+def apply_ledger_log(base: DataFrame, log: DataFrame) -> DataFrame:
+    """The ledger ``base`` with a log of later marks applied: the newest mark per order wins.
+
+    ``log`` holds ledger rows written by runs since ``base`` was written.  A
+    run only appends its own marks, so its write grows with its batch, not
+    with the ledger; folding the log into a new base can run rarely.  The
+    newest mark per order is a grouped ``max`` over a struct, combined
+    map-side.
+    """
+    latest = (log.groupBy("order_id")
+              .agg(F.max(F.struct("processed_at", "processed")).alias("_l"))
+              .select("order_id", F.col("_l.processed").alias("processed"),
+                      F.col("_l.processed_at").alias("processed_at")))
+    kept = base.select("order_id", "processed", "processed_at").join(latest, "order_id", "left_anti")
+    return kept.unionByName(latest)

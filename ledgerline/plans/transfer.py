@@ -20,6 +20,7 @@ marks them in step 4, so nothing is duplicated.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 import pyspark.sql.functions as F
@@ -30,8 +31,9 @@ from ledgerline.operators import convert, ledger as ledger_ops, rates as rate_op
 from ledgerline.operators.joins import broadcast_checked
 from ledgerline.operators.orders import apply_target_defaults
 from ledgerline.operators.rates import _ts
-from ledgerline.sources.literal import literal_rows
 from ledgerline.plans.context import DEFAULT_BASE, DEFAULT_RUN_TS, RunFolder, Tables
+from ledgerline.session import join_path
+from ledgerline.sources.literal import literal_rows
 
 
 def run_dimension(t: Tables, run_ts, base: str = DEFAULT_BASE) -> DataFrame:
@@ -78,6 +80,24 @@ def rewrite_ledger(ledger_path: str):
     return sink
 
 
+def append_ledger_log(log_root: str):
+    """Ledger sink that appends only the run's marks under ``log_root``.
+
+    Each run writes its converted ids, processed TRUE at the run time, to a
+    folder of its own; the ledger after the run is the starting ledger with
+    the whole log applied (:func:`ledger_ops.apply_ledger_log`).  The write
+    is as large as the run's batch, where :func:`rewrite_ledger` rewrites
+    every ledger row on every run.
+    """
+    def sink(spark: SparkSession, ledger: DataFrame, done: DataFrame, run_ts) -> DataFrame:
+        marks = done.distinct().select("order_id", F.lit(True).alias("processed"),
+                                       _ts(run_ts).alias("processed_at"))
+        marks.write.mode("errorifexists").parquet(join_path(log_root, f"run=r{uuid.uuid4().hex}"))
+        log = spark.read.schema(schemas.LEDGER).parquet(log_root).select(*schemas.LEDGER.fieldNames())
+        return ledger_ops.apply_ledger_log(ledger, log)
+    return sink
+
+
 def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, target: DataFrame,
                  payloads: DataFrame, fallback: DataFrame, run_ts, target_path: str,
                  work: RunFolder, ledger_path: str | None = None, ledger_sink=None,
@@ -170,7 +190,7 @@ def transfer_orders(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
     work = RunFolder(spark, "transfer_orders")
     res = run_transfer(spark, store=t.store, ledger=t.ledger, target=t.target, payloads=t.payloads,
                        fallback=t.fallback, run_ts=run_ts, target_path=work.sub("target_added"),
-                       ledger_path=work.sub("ledger"), work=work, base=base)
+                       ledger_sink=append_ledger_log(work.sub("ledger_log")), work=work, base=base)
     return res.result
 
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ledgerline import schemas
 from ledgerline.operators.joins import broadcast_checked
+from ledgerline.operators.ledger import apply_ledger_log
 from ledgerline.operators.rates import _ts
 from ledgerline.plans.context import DEFAULT_BASE, RunFolder
 from ledgerline.plans.transfer import run_transfer
@@ -47,12 +48,7 @@ class TransferStreamState:
     def ledger(self, spark: SparkSession, base_ledger: DataFrame) -> DataFrame:
         """The starting ledger with every logged batch applied."""
         log = read_batches(spark, self.ledger_log, schemas.LEDGER).select(*[f.name for f in schemas.LEDGER.fields])
-        latest = (log.groupBy("order_id")
-                  .agg(F.max(F.struct("processed_at", "processed")).alias("_l"))
-                  .select("order_id", F.col("_l.processed").alias("processed"),
-                          F.col("_l.processed_at").alias("processed_at")))
-        kept = base_ledger.select("order_id", "processed", "processed_at").join(latest, "order_id", "left_anti")
-        return kept.unionByName(latest)
+        return apply_ledger_log(base_ledger, log)
 
     def results(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.output, RESULT).select(*[f.name for f in RESULT.fields])

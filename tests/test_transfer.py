@@ -143,3 +143,19 @@ def test_create_tables_is_repeatable_and_applies_defaults(spark, tmp_path):
     assert spark.table(names[0]).first().created_at is not None
     assert [f.dataType.simpleString() for f in spark.table(names[2]).schema.fields] == \
         [f.dataType.simpleString() for f in schemas.CONVERTED.fields]
+
+
+def test_ledger_log_equals_rewritten_ledger(spark, world):
+    from ledgerline.plans.transfer import append_ledger_log
+    base = spark.read.schema(schemas.LEDGER).parquet(world["ledger_path"])
+    target = spark.read.schema(schemas.CONVERTED).parquet(world["target_path"])
+    log = str(world["tmp"] / "ledger_log")
+    res = run_transfer(spark, store=world["store"], ledger=base, target=target, payloads=rate_payloads(spark),
+                       fallback=fallback(spark), run_ts=RUN, target_path=str(world["tmp"] / "target_log"),
+                       ledger_sink=append_ledger_log(log), work=RunFolder(spark, "t", str(world["tmp"] / "wl")))
+    _, rewritten = transfer(spark, world, 1)
+    rows = lambda df: sorted(map(tuple, df.select("order_id", "processed", "processed_at").collect()),
+                             key=repr)
+    assert rows(res.ledger) == rows(spark.read.schema(schemas.LEDGER).parquet(rewritten))
+    # Only the run's own marks were written: the four converted orders.
+    assert spark.read.schema(schemas.LEDGER).parquet(log).count() == 4
