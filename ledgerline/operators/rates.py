@@ -253,16 +253,33 @@ def base_snapshots(snapshots: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
             .select("snapshot_ts").distinct())
 
 
+def sequence_by_month(df: DataFrame, ts: str, *tie: str, name: str = "seq") -> DataFrame:
+    """``df`` with ``name``: each row's 1-based position in (``ts``, ``tie``...) order.
+
+    Rows are numbered within their calendar month (one window partition per
+    month) and shifted by the number of rows in earlier months, which comes
+    from a table of one row per month.  No task sees the whole history.
+    """
+    m = df.withColumn("_month", F.date_trunc("month", F.col(ts)))
+    per_month = m.groupBy("_month").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_month.select("_month", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    numbered = m.withColumn("_in", F.row_number().over(Window.partitionBy("_month").orderBy(ts, *tie)))
+    return (numbered.join(F.broadcast(offsets), "_month")
+            .withColumn(name, (F.col("_off") + F.col("_in")).cast("bigint"))
+            .drop("_month", "_in", "_off"))
+
+
 def rate_feed_gaps(snapshots: DataFrame, base: str = DEFAULT_BASE) -> DataFrame:
     """Consecutive usable snapshots more than seven hours apart.
 
-    The ordered pass runs over snapshot times only (a few per day of feed
-    history), never over order data.
+    Snapshot times are numbered in order (:func:`sequence_by_month`) and each
+    is joined to the next number, an equi-join, so no single task walks the
+    whole feed history.
     """
-    times = base_snapshots(snapshots, base)
-    w = Window.orderBy("snapshot_ts")
-    pairs = times.select(F.col("snapshot_ts").alias("from_ts"),
-                         F.lead("snapshot_ts").over(w).alias("to_ts"))
+    times = sequence_by_month(base_snapshots(snapshots, base), "snapshot_ts")
+    nxt = times.select((F.col("seq") - 1).alias("seq"), F.col("snapshot_ts").alias("to_ts"))
+    pairs = times.join(nxt, "seq").select(F.col("snapshot_ts").alias("from_ts"), "to_ts")
     hours = seconds_between(F.col("from_ts"), F.col("to_ts")) / 3600
     return (pairs.filter(F.col("to_ts").isNotNull())
             .withColumn("gap_hours", hours)
@@ -328,13 +345,12 @@ def currency_catalogue(payloads: DataFrame, run_ts) -> DataFrame:
 def currency_catalogue_changes(payloads: DataFrame) -> DataFrame:
     """When each code appeared in and left the catalogue, and how often it went missing.
 
-    Responses are numbered in fetch order (one ordered pass over catalogue
-    responses, a few per day of history); per code, a gap is a run of
+    Responses are numbered in fetch order (:func:`sequence_by_month`, so no
+    single task walks the whole history); per code, a gap is a run of
     responses between its first and last listing that omit it.
     """
     cat = catalogue_payloads(payloads)
-    seq = cat.select("payload_id", "fetched_at", "codes",
-                     F.row_number().over(Window.orderBy("fetched_at", "payload_id")).alias("seq"))
+    seq = sequence_by_month(cat.select("payload_id", "fetched_at", "codes"), "fetched_at", "payload_id")
     last = seq.agg(F.max("seq").alias("last")).collect()[0]["last"]
     listed = seq.select("seq", "fetched_at", F.explode(F.map_keys("codes")).alias("code"))
     prev = Window.partitionBy("code").orderBy("seq")

@@ -97,3 +97,20 @@ def test_feed_quality_and_gaps(spark):
     gaps = ops.rate_feed_gaps(ops.rate_snapshots(sample(spark))).collect()
     assert [(g.from_ts, g.to_ts, g.gap_hours, g.missed) for g in gaps] == [
         (T0, T0 + timedelta(hours=18), 18.0, 2)]
+
+
+def test_sequence_by_month_equals_one_ordered_pass(spark):
+    from datetime import datetime, timedelta
+
+    import pyspark.sql.functions as F
+    from pyspark.sql import Window
+
+    from ledgerline.operators.rates import sequence_by_month
+    start = datetime(2024, 12, 30, 23)
+    # Times every 7 hours across a year and a month boundary, with a repeated time
+    # (tie broken by id) and an empty month.
+    times = [start + timedelta(hours=7 * i) for i in range(20)] + [datetime(2025, 3, 2, 6)] * 2
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id long, ts timestamp_ntz")
+    got = sequence_by_month(df, "ts", "id").select("id", "seq")
+    want = df.select("id", F.row_number().over(Window.orderBy("ts", "id")).cast("bigint").alias("seq"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
