@@ -47,23 +47,28 @@ class SnapshotResult:
     quarantine: DataFrame   # unusable responses with their problem
 
 
-def rate_snapshots_with_quarantine(payloads: DataFrame) -> SnapshotResult:
+def rate_snapshots_with_quarantine(payloads: DataFrame, stage=None) -> SnapshotResult:
     """Long rate table plus the responses that could not be used.
 
     Usable responses sharing a rate timestamp form one snapshot, represented
     by the earliest fetched (then smallest payload id); the others are
-    recorded as ``duplicate_snapshot``.  Responses are parsed in one pass;
-    the ranking window holds the few responses of one rate timestamp.
+    recorded as ``duplicate_snapshot``.  Rate values become doubles inside
+    the map (NULL for null or text).  ``stage`` (write a frame to shared
+    storage and return it read back) receives the parsed responses, so the
+    table and the quarantine share one parse of the bodies.  The ranking
+    window holds the few responses of one rate timestamp.
     """
-    parsed = rate_payloads(payloads)
+    parsed = rate_payloads(payloads).select(
+        "payload_id", "fetched_at", "http_status", "snapshot_ts", "base",
+        F.transform_values("rates", lambda _, v: number_or_null(v)).alias("rates"), "problem")
+    if stage is not None:
+        parsed = stage(parsed)
     usable = parsed.filter(F.col("problem").isNull())
     first = Window.partitionBy("snapshot_ts").orderBy("fetched_at", "payload_id")
     tagged = usable.withColumn("_is_rep", F.row_number().over(first) == 1)
     chosen = tagged.filter(F.col("_is_rep"))
-    rates = (chosen.select("snapshot_ts", "payload_id", "fetched_at", "base",
-                           F.explode("rates").alias("currency", "_v"))
-             .select("snapshot_ts", "payload_id", "fetched_at", "base", "currency",
-                     number_or_null(F.col("_v")).alias("rate_per_usd")))
+    rates = chosen.select("snapshot_ts", "payload_id", "fetched_at", "base",
+                          F.explode("rates").alias("currency", "rate_per_usd"))
     quarantine = (parsed.filter(F.col("problem").isNotNull())
                   .select("payload_id", "fetched_at", "http_status", "problem")
                   .unionByName(tagged.filter(~F.col("_is_rep"))

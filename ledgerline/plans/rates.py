@@ -13,7 +13,8 @@ from ledgerline.plans.context import DEFAULT_BASE, DEFAULT_RUN_TS, RunFolder, Ta
 def rate_snapshots(spark: SparkSession, tables_dir: str, out: RunFolder | None = None) -> DataFrame:
     """Build the long rate table, written partitioned by snapshot day, plus its quarantine."""
     out = out or RunFolder(spark, "rate_snapshots")
-    res = rate_ops.rate_snapshots_with_quarantine(Tables(spark, tables_dir).payloads)
+    res = rate_ops.rate_snapshots_with_quarantine(Tables(spark, tables_dir).payloads,
+                                                  stage=lambda df: out.write(df, "parsed"))
     out.write(res.quarantine, "quarantine")
     # Range partitioning gives each task a contiguous run of days (and still
     # splits a busy day), so a day folder gets one or two files, not one per task.
@@ -32,9 +33,11 @@ def rebase_rates(spark: SparkSession, tables_dir: str, base: str = DEFAULT_BASE,
     Snapshots dropped for a missing, NULL or zero base rate are written to
     the run folder as ``dropped_snapshots``.
     """
-    snaps = rate_ops.rate_snapshots(Tables(spark, tables_dir).payloads)
+    out = out or RunFolder(spark, "rebase_rates")
+    # The rates and the dropped snapshots both read one staged parse of the bodies.
+    snaps = out.write(rate_ops.rate_snapshots(Tables(spark, tables_dir).payloads), "snapshots")
     res = rate_ops.rebase_with_report(snaps, base)
-    (out or RunFolder(spark, "rebase_rates")).write(res.dropped, "dropped_snapshots")
+    out.write(res.dropped, "dropped_snapshots")
     return res.rates
 
 
