@@ -7,6 +7,8 @@ new response was fetched earlier than the stored representative.
 
 from __future__ import annotations
 
+import uuid
+
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,14 +16,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgerline import schemas
 from ledgerline.operators import rates as rate_ops
 from ledgerline.operators.joins import broadcast_checked
+from ledgerline.plans.context import RunFolder
+from ledgerline.session import join_path
 from ledgerline.streaming.common import committed, read_batches, write_batch
 
 RATE_COLUMNS = [f.name for f in schemas.RATE_SNAPSHOTS.fields]
 
 
-def snapshot_batch(payloads: DataFrame, stored_ts: DataFrame):
-    """New long-table rows and quarantine of one batch of responses."""
-    res = rate_ops.rate_snapshots_with_quarantine(payloads)
+def snapshot_batch(payloads: DataFrame, stored_ts: DataFrame, stage=None):
+    """New long-table rows and quarantine of one batch of responses.
+
+    ``stage`` (see :func:`rate_ops.rate_snapshots_with_quarantine`) lets the
+    new rows, the already-stored check and the quarantine share one parse.
+    """
+    res = rate_ops.rate_snapshots_with_quarantine(payloads, stage)
     stored = broadcast_checked(stored_ts)
     fresh = res.rates.join(stored, "snapshot_ts", "left_anti")
     already = (res.rates.join(stored, "snapshot_ts", "left_semi")
@@ -47,7 +55,9 @@ def rate_snapshot_stream(spark: SparkSession, payloads_path: str, rates_path: st
             return
         # Stored snapshot times: one row per snapshot of feed history, small.
         stored_ts = read_rates(spark, rates_path).select("snapshot_ts").distinct()
-        fresh, quarantine = snapshot_batch(batch, stored_ts)
+        work = RunFolder(spark, "stream_rate_snapshots",
+                         join_path(rates_path.rstrip("/") + "_staging", f"batch_id={batch_id}", uuid.uuid4().hex))
+        fresh, quarantine = snapshot_batch(batch, stored_ts, stage=lambda df: work.write(df, "parsed"))
         if not committed(spark, quarantine_path, batch_id):
             write_batch(quarantine, quarantine_path, batch_id)
         write_batch(fresh, rates_path, batch_id)
