@@ -44,11 +44,15 @@ class Tables:
         every later run read the store, since deriving it deduplicates the
         whole feed with a shuffle.
         """
-        path = table_path(self.dir, STORE_TABLE)
-        if path_exists(self.spark, path):
-            return self.spark.read.schema(schemas.ORDERS).parquet(path)
+        if self.has_written_store:
+            return self.spark.read.schema(schemas.ORDERS).parquet(table_path(self.dir, STORE_TABLE))
         return order_ops.ingest_orders(self.feed)
 
+    @cached_property
+    def has_written_store(self) -> bool:
+        """Whether the folder holds a written ``order_store`` table."""
+        return path_exists(self.spark, table_path(self.dir, STORE_TABLE))
+
     @property
     def ledger(self) -> DataFrame:
         return self.read("order_ledger")
