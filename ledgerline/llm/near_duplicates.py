@@ -5,7 +5,7 @@ the smallest hash that falls to it, as the number of leading zeros and the bits
 that follow.  Bands of registers give buckets in which similar documents meet:
 
 1. Documents with equal sets are represented by the one with the smallest id.
-2. Every member of a bucket is compared with up to four hubs of the bucket.
+2. Every member of a bucket is compared with two hubs, its smallest and largest id.
    Pairs whose registers rule out the similarity are left; the others are
    confirmed on their full sets.
 3. In buckets that still hold documents of several components, every member
@@ -148,9 +148,8 @@ def _link_block(rows: pa.Table) -> pa.Table:
 
 def _hub_links(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed links of bucket members to the hubs of their buckets."""
-    hubs = members.groupBy("bucket").agg(F.array_distinct(F.array(
-        F.min("doc_id"), F.max("doc_id"), *[F.min_by("doc_id", F.xxhash64("doc_id", "bucket", F.lit(i))) for i in (1, 2)]
-    )).alias("hubs")).where("size(hubs) > 1")
+    hubs = (members.groupBy("bucket").agg(F.array(F.min("doc_id"), F.max("doc_id")).alias("hubs"))
+            .where("hubs[0] <> hubs[1]"))
     pairs = (members.join(hubs, "bucket").select("doc_id", F.explode("hubs").alias("hub")).where("doc_id <> hub")
              .selectExpr("greatest(doc_id, hub) a", "least(doc_id, hub) b").distinct())
     for side in ("a", "b"):
