@@ -27,12 +27,14 @@ from ledgerline.llm import tables
 from ledgerline.llm.wording import Fingerprints, word_bounds
 
 WINDOW = 20
-SHORT_RUN = 5
+SHORT_RUN = 3
 # Bytes of text for each bucket.
 BUCKET_BYTES = 4 << 20
 # A short run is frequent if it makes up this share of all, and so there are at most as many as its inverse.
 FREQUENT = 1 / 20_000
 _BINS = 1 << 20
+# Bytes of text that a task packs at a time, to bound its memory.
+CHUNK_BYTES = 8 << 20
 
 _ONE, _TWO = Fingerprints(seed=21), Fingerprints(seed=22)
 
@@ -82,22 +84,41 @@ def _frequent_runs(docs: DataFrame) -> np.ndarray:
     return frequent
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, bytes]]]:
+    """Documents of each batch by id, in chunks of bounded size."""
+    for batch in batches:
+        ids, chunk, size = batch["doc_id"].to_numpy(), [], 0
+        for row in np.argsort(ids, kind="stable").tolist():
+            chunk.append((int(ids[row]), batch["text"][row].as_py()))
+            size += len(chunk[-1][1])
+            if size >= CHUNK_BYTES:
+                yield chunk
+                chunk, size = [], 0
+        yield chunk
+
+
+def _squeeze(numbers: tuple[int, ...]) -> bytes:
+    """Numbers as compressed differences, which are small for sorted ids."""
+    return zstandard.compress(np.diff(np.array(numbers, np.int64), prepend=0).tobytes())
+
+
+def _numbers(squeezed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(squeezed), np.int64))
+
+
 def _packer(frequent: np.ndarray, n_buckets: int) -> Callable:
     """Packs windows of (doc_id, text) rows for their buckets.
 
-    A string that a batch holds several times is sent once, for its earliest
+    A string that a chunk holds several times is sent once, for its earliest
     place; its other places are sent as known repeats, without text.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=1).compress
-        for batch in batches:
-            ids = batch["doc_id"].to_numpy()
+        for chunk in _chunks(batches):
             seen: dict[bytes, tuple[int, int]] = {}
             packed: dict[int, list] = {}
             repeats: dict[int, list] = {}
-            for row in np.argsort(ids, kind="stable"):
-                doc = int(ids[row])
-                text, starts, ends, runs = _short_runs(batch["text"][int(row)].as_py())
+            for doc, text in chunk:
+                text, starts, ends, runs = _short_runs(text)
                 if not len(runs):
                     continue
                 least = minimisers(runs, frequent)
@@ -111,12 +132,11 @@ def _packer(frequent: np.ndarray, n_buckets: int) -> Callable:
                         packed.setdefault(bucket, []).append((doc, begin, n, part))
                     elif first < (doc, begin):
                         repeats.setdefault(doc % n_buckets, []).append((doc, begin, n))
-            rows = [(bucket, *zip(*found)) for bucket, found in packed.items()]
-            rows += [(bucket, *zip(*found), None) for bucket, found in repeats.items()]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64())),
-                pa.array([r[2] for r in rows], pa.list_(pa.int32())), pa.array([r[3] for r in rows], pa.list_(pa.int32())),
-                pa.array([r[4] and squeeze(b" ".join(r[4])) for r in rows], pa.binary())],
+            rows = [(bucket, *map(_squeeze, places), zstandard.compress(b" ".join(words), 3))
+                    for bucket, found in packed.items() for *places, words in [zip(*found)]]
+            rows += [(bucket, *map(_squeeze, zip(*found)), None) for bucket, found in repeats.items()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(5)],
                 ["bucket", "docs", "starts", "counts", "words"])
     return pack
 
@@ -134,11 +154,11 @@ def _sort_bucket(rows: pa.Table) -> pa.Table:
     """Windows of a bucket that stand earlier too, and the repeats known before."""
     known, found = [], []
     for docs, starts, counts, words in zip(*(rows[c] for c in ("docs", "starts", "counts", "words"))):
-        docs, starts, counts = (x.values.to_numpy().astype(np.int64) for x in (docs, starts, counts))
+        docs, starts, counts = (_numbers(x.as_py()) for x in (docs, starts, counts))
         if words.as_py() is None:
             known.append((docs, starts, counts))
             continue
-        text = zstandard.ZstdDecompressor().decompress(words.as_py())
+        text = zstandard.decompress(words.as_py())
         begin, end = word_bounds(text)
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         lengths = counts + WINDOW - 1
@@ -191,7 +211,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     placed = docs.where("doc_id is not null")
     size = placed.agg(F.sum(F.length("text"))).first()[0] or 0
     packed = placed.mapInArrow(_packer(_frequent_runs(placed), -(-size // BUCKET_BYTES) or 1),
-                               "bucket long, docs array<long>, starts array<int>, counts array<int>, words binary")
+                               "bucket long, docs binary, starts binary, counts binary, words binary")
     ranges = packed.groupBy("bucket").applyInArrow(_sort_bucket, "doc_id long, start long, n long")
     ranges = tables.staged(ranges, "repeated-passages")
     by_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
