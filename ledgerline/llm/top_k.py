@@ -69,7 +69,7 @@ def top_k(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def _blocks(vectors: DataFrame, name: str) -> DataFrame:
+def _blocks(vectors: DataFrame) -> DataFrame:
     """Vectors packed as one row for each batch and number of dimensions."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,9 +81,9 @@ def _blocks(vectors: DataFrame, name: str) -> DataFrame:
                 values = flat[np.repeat(rows, sizes)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([int(dims)], pa.int32()), pa.array([ids[rows].tobytes()], pa.binary()),
-                     pa.array([values.tobytes()], pa.binary())], ["dims", f"{name}_ids", f"{name}_values"])
+                     pa.array([values.tobytes()], pa.binary())], ["dims", "ids", "vectors"])
 
-    return vectors.mapInArrow(pack, f"dims int, {name}_ids binary, {name}_values binary")
+    return vectors.mapInArrow(pack, "dims int, ids binary, vectors binary")
 
 
 def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -95,19 +95,21 @@ def search(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     giving k rows for a query at most.
     """
     n_blocks = -(-queries.count() // QUERIES_PER_BLOCK) or 1
-    pairs = _blocks(vectors, "v").crossJoin(_blocks(queries.repartition(n_blocks), "q").withColumnRenamed("dims", "q_dims"))
+    pairs = _blocks(vectors).crossJoin(_blocks(queries.repartition(n_blocks)).toDF("q_dims", "q_ids", "q_values"))
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                dims, v_ids, v, _, q_ids, q = (np.frombuffer(x, np.int64) if isinstance(x := c[row].as_py(), bytes) else x
-                                               for c in batch.columns)
-                shape = (-1, dims) if dims else (len(v_ids), 0)
-                query, found, score = top_k(q.reshape(shape if dims else (len(q_ids), 0)), q_ids, v.reshape(shape), v_ids, k)
+            for pair in zip(*batch.columns):
+                dims, ids, vectors, q_dims, q_ids, queries = (x.as_py() for x in pair)
+                if dims != q_dims:  # compared here, as a join on it would bring all blocks to one task
+                    continue
+                ids, q_ids = np.frombuffer(ids, np.int64), np.frombuffer(q_ids, np.int64)
+                query, found, score = top_k(np.frombuffer(queries, np.int64).reshape(len(q_ids), dims), q_ids,
+                                            np.frombuffer(vectors, np.int64).reshape(len(ids), dims), ids, k)
                 yield pa.RecordBatch.from_arrays([pa.array(q_ids[query]), pa.array(found), pa.array(score)],
                                                  ["query_id", "vec_id", "score"])
 
-    found = pairs.where("dims = q_dims").mapInArrow(best, "query_id long, vec_id long, score long")
+    found = pairs.mapInArrow(best, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
