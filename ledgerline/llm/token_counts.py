@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
@@ -34,6 +35,22 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+# Beside other white space, a space may belong to a longer word.
+_TOUCHING_SPACE = re.compile(r"\s | \s")
+
+
+def independent_parts(text: str, words: regex.Pattern) -> list[str]:
+    """Parts of a text that are split into words the same way wherever they stand.
+
+    No word spans a single space between two other characters, so these spaces
+    begin the parts.  A text with other white space beside a space is split into its words.
+    """
+    if _TOUCHING_SPACE.search(text):
+        return words.findall(text)
+    first, *rest = text.split(" ")
+    return [first, *(f" {part}" for part in rest)]
+
+
 class TokenCounter:
     """Counts tokens by the merges of a ``tokenizers`` JSON model."""
 
@@ -90,17 +107,12 @@ class TokenCounter:
         return self._plain(text)
 
     def _plain(self, text: str) -> int:
-        # No word spans a single space between two other characters, so what lies between such spaces is
-        # counted on its own, and its count remembered.
-        first, *rest = text.split(" ")
-        parts = [first, *(f" {part}" for part in rest)]
+        parts = independent_parts(text, self.words)
         distinct, known = set(parts), self.known
         if len(known) + len(distinct) > REMEMBERED_PARTS:
             known.clear()
         for part in distinct:
             if part not in known:
-                if part[-1:].isspace() or part[1:2].isspace():
-                    return self._words(text)  # white space that a word's start depends on
                 known[part] = self._words(part)
         return sum(map(known.__getitem__, parts))
 

@@ -23,6 +23,11 @@ def test_counts_equal_the_library(text):
     assert COUNTER.text(text) == expected(text)
 
 
+def test_white_space_does_not_depend_on_texts_seen_before():
+    for text in ("a  b", "a   b", " ", "a \n b", "a    b  ", "a \t", "\n\n\n c"):
+        assert COUNTER.text(text) == expected(text)
+
+
 def test_odd_texts(spark, tmp_path):
     texts = [None, "", " ", "a" * 40_000, "<|endoftext|> x <|endoftext|>", "a  b \n c ", "é" * 999, "word " * 20_000]
     docs = documents(spark, texts).withColumnRenamed("source", "n_tokens")
