@@ -12,12 +12,11 @@ All of it is column expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerline.llm import tables
+from ledgerline.llm.expressions import once
 from ledgerline.operators.joins import broadcast_checked
 
 RUN = 5
@@ -26,11 +25,6 @@ SIMILARITY = 75  # percent
 RADIUS = 23
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often a nested expression refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _words(text: str) -> Column:
     """Lower-case words of a text: runs of letters and digits."""
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -38,7 +32,7 @@ def _words(text: str) -> Column:
 
 def _runs(words: Column) -> Column:
     """Hashes of all runs of five words."""
-    return _once(words, lambda w: F.transform(
+    return once(words, lambda w: F.transform(
         F.slice(w, F.lit(1), F.greatest(F.size(w) - (RUN - 1), F.lit(0))),
         lambda first, i: F.xxhash64(first, *[F.get(w, i + k) for k in range(1, RUN)])))
 
@@ -49,7 +43,7 @@ def _fingerprint(runs: Column) -> Column:
         ones = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, b))
         return F.when(2 * ones >= F.size(hashes), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(0)
 
-    return _once(runs, lambda hashes: F.aggregate(
+    return once(runs, lambda hashes: F.aggregate(
         F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda bits, b: bits.bitwiseOR(bit(hashes, b))))
 
 
