@@ -71,3 +71,16 @@ def cents_to_money(cents: Column) -> Column:
 def fits_money(cents: Column) -> Column:
     """TRUE when the amount in cents can be stored as decimal(10,2)."""
     return cents.isNotNull() & (F.abs(cents) < MAX_CENTS)
+
+
+def amount_at_stored_rate(amount: Column, rate: Column) -> Column:
+    """``amount`` divided by a six-decimal rate, rounded half away from zero, as decimal(38,2).
+
+    Whole numbers throughout, so a tiny rate gives its large amount exactly.
+    NULL where the rate is 0.
+    """
+    cents = F.abs(amount * 100).cast(LongType())
+    millionths = (rate * 1_000_000).cast(LongType())
+    exact = F.call_function("div", cents * 2_000_000 + millionths, millionths * 2)
+    signed = F.when(amount < 0, -exact).otherwise(exact).cast(DecimalType(20, 0))
+    return F.when(rate != 0, (signed * F.lit(Decimal("0.01"))).cast(DecimalType(38, 2)))

@@ -18,7 +18,7 @@ def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     cheap job on the small side unless the caller passes an upper bound
     ``known_rows`` it already has.
     """
-    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else df.count()
     if n <= max_rows:
         return F.broadcast(df)
     return df

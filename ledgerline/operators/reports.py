@@ -10,7 +10,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
-from ledgerline.functions.money import cents_to_money, divide_to_cents
+from ledgerline.functions.money import amount_at_stored_rate
 from ledgerline.functions.times import seconds_between
 from ledgerline.operators.joins import broadcast_checked
 from ledgerline.schemas import SUM_MONEY
@@ -63,9 +63,7 @@ def approx_amount_eur_quantiles(target: DataFrame) -> DataFrame:
 
 def target_rounding_audit(target: DataFrame) -> DataFrame:
     """Target rows whose EUR amount does not follow from their stored six-decimal rate."""
-    r = F.col("exchange_rate")
-    cents = divide_to_cents(F.col("original_amount"), r, r.cast("decimal(36,22)"))
-    recomputed = F.when(r != 0, cents_to_money(cents).cast("decimal(38,2)"))
+    recomputed = amount_at_stored_rate(F.col("original_amount"), F.col("exchange_rate"))
     out = target.select("order_id", "original_currency", "original_amount", "exchange_rate",
                         "amount_eur", recomputed.alias("recomputed_eur"))
     return (out.filter(F.col("recomputed_eur").isNull() | (F.col("recomputed_eur") != F.col("amount_eur")))

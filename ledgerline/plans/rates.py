@@ -21,9 +21,8 @@ def rate_snapshots(spark: SparkSession, tables_dir: str, out: RunFolder | None =
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_day = (res.rates.withColumn("snapshot_day", F.to_date("snapshot_ts"))
               .repartitionByRange(n, "snapshot_day", "snapshot_ts"))
-    out.write(by_day, "rates", partition_by=["snapshot_day"])
-    return (spark.read.schema(schemas.RATE_SNAPSHOTS).parquet(out.sub("rates"))
-            .select(*schemas.RATE_SNAPSHOTS.fieldNames()))
+    # The declared schema also reads the folder of a feed without any usable response.
+    return out.write(by_day, "rates", schemas.RATE_SNAPSHOTS, partition_by=["snapshot_day"])
 
 
 def rebase_rates(spark: SparkSession, tables_dir: str, base: str = DEFAULT_BASE,

@@ -77,6 +77,7 @@ def rate_payloads(payloads: DataFrame) -> DataFrame:
         F.when(F.col("http_status") != HTTP_OK, F.lit("http_error"))
         .when(rates.isNull() & F.try_parse_json("payload").isNull(), F.lit("unparseable"))
         .when(rates.isNull(), F.lit("no_rates_object"))
+        .when(F.size(F.map_keys(rates)) > F.size(F.array_distinct(F.map_keys(rates))), F.lit("repeated_currency"))
         .when(ts.isNull(), F.lit("no_timestamp"))
         .alias("problem"))
 
@@ -91,5 +92,7 @@ def catalogue_payloads(payloads: DataFrame) -> DataFrame:
     Columns: payload_id, fetched_at, codes (``map<string,variant>``).
     """
     ok = payloads.filter((F.col("endpoint") == CATALOGUE_ENDPOINT) & (F.col("http_status") == HTTP_OK))
-    return (ok.select("payload_id", "fetched_at", F.from_json("payload", CATALOGUE_BODY).alias("codes"))
-            .filter(F.col("codes").isNotNull()))
+    return (ok.select("payload_id", "fetched_at", "payload", F.from_json("payload", CATALOGUE_BODY).alias("codes"))
+            # Parsers stop at the end of the object; in brackets, text after it makes the body invalid.
+            .filter(F.col("codes").isNotNull() & (F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1))
+            .select("payload_id", "fetched_at", "codes"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,31 +17,40 @@ def batch_dir(root: str, batch_id: int) -> str:
     return join_path(root, f"batch_id={batch_id}")
 
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
+def _committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` whose write was completed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(pattern, "_SUCCESS"))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().getParent().toString() for status in found or []]
+
+
 def committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     """TRUE when batch ``batch_id`` was fully written under ``root`` before."""
-    return exists(spark, join_path(batch_dir(root, batch_id), "_SUCCESS"))
+    return bool(_committed_folders(spark, join_path(batch_dir(root, batch_id), "attempt=*")))
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder (an empty batch still commits)."""
-    df.write.mode("append").parquet(batch_dir(root, batch_id))
+    """Write one micro-batch's rows to its own folder (an empty batch still commits).
+
+    Each attempt has a folder of its own, so what a stopped attempt left behind
+    is never read.
+    """
+    df.write.parquet(join_path(batch_dir(root, batch_id), f"attempt={uuid.uuid4().hex}"))
 
 
-def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    """All committed batches under ``root`` (empty when none yet)."""
-    if not exists(spark, root):
+def read_batches(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame:
+    """All committed batches under ``root``, or those numbered below ``before``; ``root`` may be one batch's folder."""
+    folders = _committed_folders(spark, join_path(root, "attempt=*"))
+    for folder in _committed_folders(spark, join_path(root, "batch_id=*", "attempt=*")):
+        if before is None or int(folder.split("/batch_id=")[-1].split("/")[0]) < before:
+            folders.append(folder)
+    if not folders:
         return literal_rows(spark, schema, [])
-    return spark.read.schema(schema).parquet(root)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
 def parse_ts(value) -> datetime:
@@ -53,11 +63,11 @@ def trigger_time(start_ts, batch_id: int, interval_minutes: int) -> datetime:
     return parse_ts(start_ts) + timedelta(minutes=interval_minutes * batch_id)
 
 
-def run_once(query_builder, timeout_s: int = 3600) -> None:
-    """Run a stream until the data available now is processed, then stop."""
+def run_once(query_builder) -> None:
+    """Run a stream until all data available now is processed, however long it takes."""
     q = query_builder.trigger(availableNow=True).start()
     try:
-        q.awaitTermination(timeout_s)
+        q.awaitTermination()
     finally:
         if q.isActive:
             q.stop()

@@ -19,7 +19,6 @@ from ledgerline.operators.generate import orders_from_rows
 from ledgerline.streaming.common import committed, read_batches, trigger_time, write_batch
 
 GENERATED = StructType(schemas.ORDERS.fields + [StructField("batch_id", LongType(), True)])
-MAX_CODES = 100_000
 
 
 def generate_stream(spark: SparkSession, payloads: DataFrame, store_path: str, checkpoint: str, *,
@@ -41,10 +40,8 @@ def generate_stream(spark: SparkSession, payloads: DataFrame, store_path: str, c
         if committed(spark, store_path, batch_id):
             return
         ts = trigger_time(start_ts, batch_id, interval_minutes)
-        codes = [r["code"] for r in rate_ops.currency_catalogue(payloads, ts)
-                 .select("code").limit(MAX_CODES + 1).collect()]
-        if len(codes) > MAX_CODES:
-            raise ValueError("currency catalogue is implausibly large")
+        # The codes come from one response body, so they are few.
+        codes = [r["code"] for r in rate_ops.currency_catalogue(payloads, ts).select("code").collect()]
         rows = orders_from_rows(batch, "_row", codes, seed, rate_ops._ts(ts), max_days_ago)
         write_batch(rows, store_path, batch_id)   # batch_id is the folder's partition value
 

@@ -45,9 +45,15 @@ class TransferStreamState:
         self.quarantine = join_path(root, "ingest_quarantine")
         self.staging = join_path(root, "staging")
 
-    def ledger(self, spark: SparkSession, base_ledger: DataFrame) -> DataFrame:
-        """The starting ledger with every logged batch applied."""
-        log = read_batches(spark, self.ledger_log, schemas.LEDGER).select(*[f.name for f in schemas.LEDGER.fields])
+    def ledger(self, spark: SparkSession, base_ledger: DataFrame, before: int | None = None,
+               ids: DataFrame | None = None) -> DataFrame:
+        """The starting ledger with every logged batch applied, or those numbered below ``before``.
+
+        With ``ids`` (order_id) both are cut down to these orders before they are combined.
+        """
+        log = read_batches(spark, self.ledger_log, schemas.LEDGER, before).select(*[f.name for f in schemas.LEDGER.fields])
+        if ids is not None:
+            base_ledger, log = (df.join(ids, "order_id", "left_semi") for df in (base_ledger, log))
         return apply_ledger_log(base_ledger, log)
 
     def results(self, spark: SparkSession) -> DataFrame:
@@ -93,9 +99,8 @@ def transfer_stream(spark: SparkSession, feed_path: str, *, state: TransferStrea
 
         work = RunFolder(spark, "stream_transfer", join_path(state.staging, f"batch_id={batch_id}",
                                                              datetime.now().strftime("%Y%m%d%H%M%S%f")))
-        # Only the ledger rows of this batch's orders matter for what is pending.
-        ledger = state.ledger(spark, base_ledger).join(
-            broadcast_checked(orders.select("order_id")), "order_id", "left_semi")
+        # What is pending depends on earlier batches only: a replayed batch must not read its own marks.
+        ledger = state.ledger(spark, base_ledger, batch_id, broadcast_checked(orders.select("order_id")))
         res = run_transfer(spark, store=orders, ledger=ledger, target=read_target(),
                            payloads=payloads, fallback=fallback, run_ts=ts, target_path=target_path,
                            work=work, ledger_sink=log_sink, base=base)

@@ -51,3 +51,12 @@ def test_matches_exact_decimal_division(spark, pairs):
         q = exact.quantize(Decimal(1), rounding=ROUND_HALF_UP) * (-1 if row.amount < 0 else 1)
         if abs(q) < 10**13:
             assert row.cents == int(q)
+
+
+def test_amount_at_a_tiny_stored_rate(spark):
+    from ledgerline.functions.money import amount_at_stored_rate
+    rows = [("130.00", "0.000001", "130000000.00"), ("1000000.00", "0.000001", "1000000000000.00"),
+            ("-14.53", "4.649600", "-3.13"), ("14.53", "4.649600", "3.13"), ("1.00", "0.000000", None)]
+    df = spark.createDataFrame([(Decimal(a), Decimal(r)) for a, r, _ in rows], "a decimal(10,2), r decimal(16,6)")
+    got = [r[0] for r in df.select(amount_at_stored_rate(df["a"], df["r"])).collect()]
+    assert got == [None if w is None else Decimal(w) for *_, w in rows]

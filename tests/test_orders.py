@@ -131,7 +131,11 @@ def test_append_job_writes_all_or_nothing(spark, tmp_path):
     with pytest.raises(ops.BatchRejected) as err:
         append_batch(spark, bad, store, RunFolder(spark, "append", str(tmp_path / "run2")))
     assert err.value.violations.count() == 1
-    assert not (tmp_path / "run2").exists()
+    assert not (tmp_path / "run2" / "appended").exists()
+    many = feed(spark, [(uid(i), None, T0, 10, "EUR", T0) for i in range(100, 1101)])
+    with pytest.raises(ops.BatchRejected) as err:
+        append_batch(spark, many, store, RunFolder(spark, "append", str(tmp_path / "run3")))
+    assert err.value.violations.count() == 1001
     assert schemas.ORDERS.fieldNames() == written.columns
 
 

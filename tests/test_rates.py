@@ -114,3 +114,20 @@ def test_sequence_by_month_equals_one_ordered_pass(spark):
     got = sequence_by_month(df, "ts", "id").select("id", "seq")
     want = df.select("id", F.row_number().over(Window.orderBy("ts", "id")).cast("bigint").alias("seq"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_unusable_rate_and_catalogue_responses(spark, tmp_path):
+    from datetime import datetime
+
+    from ledgerline import schemas
+    from ledgerline.plans.rates import rate_snapshots
+    from ledgerline.sources.payloads import catalogue_payloads, rate_payloads
+    # Deliberately broken bodies, made up for the test.
+    at = datetime(2025, 6, 1)
+    bodies = [("latest.json", '{"timestamp": 1, "base": "USD", "rates": {"EUR": 1, "EUR": 2}}'),
+              ("latest.json", '{"timestamp": 1'), ("currencies.json", '{"EUR": "Euro"} x'), ("currencies.json", '{"EUR": "Euro"}')]
+    payloads = spark.createDataFrame([(i, e, at, 200, b) for i, (e, b) in enumerate(bodies)], schemas.API_PAYLOADS)
+    assert all(r.problem for r in rate_payloads(payloads).collect())
+    assert [r.payload_id for r in catalogue_payloads(payloads).collect()] == [3]
+    payloads.write.parquet(f"{tmp_path}/api_payloads.parquet")
+    assert rate_snapshots(spark, str(tmp_path)).count() == 0

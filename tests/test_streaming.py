@@ -93,3 +93,26 @@ def test_transfer_stream_batches_restart_and_replay(spark, tmp_path):
     assert marked == {uid(1): True, uid(2): True, uid(3): True, uid(5): True}
     rejected = {r.order_id for r in spark.read.parquet(state.rejected).collect()}
     assert rejected == {uid(4)}
+
+
+def test_replay_ignores_rows_of_a_stopped_attempt(spark, tmp_path):
+    root = str(tmp_path / "store")
+    rows = feed(spark, [(uid(1), "a@x.example", "2025-06-01 00:00:00", 10, "EUR", "2025-06-01 00:00:00")])
+    common.write_batch(rows, root, 0)
+    next((tmp_path / "store" / "batch_id=0").glob("attempt=*/_SUCCESS")).unlink()   # as if stopped before the commit
+    assert not common.committed(spark, root, 0)
+    assert common.read_batches(spark, root, rows.schema).count() == 0
+    common.write_batch(rows, root, 0)
+    common.write_batch(rows, root, 1)
+    assert common.committed(spark, root, 0) and common.read_batches(spark, root, rows.schema).count() == 2
+    assert common.read_batches(spark, root, rows.schema, before=1).count() == 1
+
+
+def test_transfer_replay_after_the_ledger_was_marked(spark, tmp_path):
+    from ledgerline.streaming.transfer import TransferStreamState
+    state = TransferStreamState(str(tmp_path / "state"))
+    base = spark.createDataFrame([], schemas.LEDGER)
+    done = spark.createDataFrame([(uid(1), True, datetime(2025, 6, 1))], schemas.LEDGER)
+    common.write_batch(done, state.ledger_log, 4)
+    assert state.ledger(spark, base, before=4).count() == 0     # batch 4 itself finds its order pending
+    assert state.ledger(spark, base, before=5).count() == 1
