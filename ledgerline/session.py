@@ -45,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if root:
         return root
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for "
             "their staging tables and checkpoints")
