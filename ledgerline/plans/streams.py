@@ -17,7 +17,7 @@ from ledgerline.streaming import common, generate, ingest, rates, transfer
 def _stream_source(spark: SparkSession, tables_dir: str, name: str):
     """(path, glob) to stream one table of a tables folder from."""
     path = table_path(tables_dir, name)
-    fs, p = common._fs_and_path(spark, path)
+    fs, p = common.fs_and_path(spark, path)
     if fs.isDirectory(p):
         return path, None
     return tables_dir, f"{name}.parquet"

@@ -17,14 +17,20 @@ def batch_dir(root: str, batch_id: int) -> str:
     return join_path(root, f"batch_id={batch_id}")
 
 
+def fs_and_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
 def _committed_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Folders matching ``pattern`` whose write was completed."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(join_path(pattern, "_SUCCESS"))
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    fs, path = fs_and_path(spark, join_path(pattern, "_SUCCESS"))
+    found = fs.globStatus(path)
     return [status.getPath().getParent().toString() for status in found or []]
 
 
