@@ -6,6 +6,16 @@ import pyspark.sql.functions as F
 from pyspark.sql import Column
 
 
+def hour_start(ts: Column) -> Column:
+    """The full hour at or before a zoneless timestamp."""
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.extract(F.lit("SECOND"), ts).cast("decimal(18,6)"))
+
+
+def next_hour(ts: Column) -> Column:
+    """The full hour at or after a zoneless timestamp."""
+    return hour_start(ts + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND"))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end - start`` in seconds (double), computed on the wall-clock values.
 

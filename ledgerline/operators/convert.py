@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 
 from ledgerline.functions.money import cents_to_money, divide_to_cents, fits_money, rate_as_decimal
 from ledgerline.operators.joins import broadcast_checked
+from ledgerline.session import checkpoint_root
 
 NO_RATE = "no_rate"
 OVERFLOW = "overflow"
@@ -29,7 +30,11 @@ def price_orders(orders: DataFrame, dim: DataFrame, amount_col: str = "amount",
     d = dim.select(F.col("currency").alias("_cur"), F.col("rate").alias("rate"),
                    F.col("rate_date").alias("rate_date"), F.col("rate_source").alias("rate_source"),
                    "rate_dec", "exchange_rate")
-    j = orders.join(d, F.col(currency_col) == F.col("_cur"), "left").drop("_cur")
+    return price_at_rate(orders.join(d, F.col(currency_col) == F.col("_cur"), "left").drop("_cur"), amount_col)
+
+
+def price_at_rate(j: DataFrame, amount_col: str) -> DataFrame:
+    """Add amount_eur and reject_reason to rows that carry their rate (``rate``, ``rate_dec``)."""
     cents = divide_to_cents(F.col(amount_col), F.col("rate"), F.col("rate_dec"))
     j = j.withColumn("_cents", F.when(F.col("rate") > 0, cents))
     reason = (F.when(F.col("rate").isNull() | ~(F.col("rate") > 0), F.lit(NO_RATE))
@@ -78,7 +83,8 @@ def rejected_orders(priced: DataFrame, live: DataFrame, fallback_dim: DataFrame)
                     "live_rate", "fallback_rate"))
 
 
-def asof_rate_conversion(store: DataFrame, rebased: DataFrame, fallback_dim: DataFrame) -> DataFrame:
+def asof_rate_conversion(store: DataFrame, rebased: DataFrame, fallback_dim: DataFrame,
+                         keep: tuple[str, ...] = ()) -> DataFrame:
     """Convert each order at the latest positive snapshot rate at or before its order date.
 
     The as-of lookup is an equi-join: each snapshot's validity interval
@@ -88,12 +94,13 @@ def asof_rate_conversion(store: DataFrame, rebased: DataFrame, fallback_dim: Dat
     candidates, and a hot currency is spread over its days.  The interval
     after each currency's last snapshot is open, so it is matched by a
     second lookup on currency alone.  Orders with no snapshot before them
-    use a usable fallback rate.
+    use a usable fallback rate.  ``keep`` lists extra input columns to carry.
     """
     pos = rebased.filter(F.col("rate") > 0).select("currency", "snapshot_ts", "rate")
     w = Window.partitionBy("currency").orderBy("snapshot_ts")
     # The interval table feeds three size-checked broadcasts; checkpointing it
     # to the shared checkpoint folder parses the rate history once.
+    checkpoint_root(store.sparkSession)
     iv = pos.withColumn("_to", F.lead("snapshot_ts").over(w)).checkpoint(eager=True)
     closed = (iv.filter(F.col("_to").isNotNull())
               .withColumn("_day", F.explode(F.sequence(
@@ -107,7 +114,7 @@ def asof_rate_conversion(store: DataFrame, rebased: DataFrame, fallback_dim: Dat
                      F.col("rate").alias("_r2")))
     fb = fallback_dim.filter("usable").select(F.col("currency").alias("_c3"), F.col("rate").alias("_r3"))
     o = store.select("order_id", "order_date", "amount", "currency",
-                     F.to_date("order_date").alias("_day"))
+                     F.to_date("order_date").alias("_day"), *keep)
     j = (o.join(broadcast_checked(closed),
                 (F.col("currency") == F.col("_c1")) & (F.col("_day") == F.col("_d1"))
                 & (F.col("_s1") <= F.col("order_date")) & (F.col("order_date") < F.col("_t1")), "left")
@@ -117,7 +124,7 @@ def asof_rate_conversion(store: DataFrame, rebased: DataFrame, fallback_dim: Dat
     live_rate = F.coalesce(F.col("_r1"), F.col("_r2"))
     snap = F.coalesce(F.col("_s1"), F.col("_s2"))
     rate = F.coalesce(live_rate, F.col("_r3"))
-    j = j.select("order_id", "order_date", "amount", "currency",
+    j = j.select("order_id", "order_date", "amount", "currency", *keep,
                  snap.alias("_snap"), rate.alias("_rate"),
                  F.when(live_rate.isNotNull(), F.lit("live"))
                  .when(F.col("_r3").isNotNull(), F.lit("fallback")).alias("_src"))
@@ -133,4 +140,4 @@ def asof_rate_conversion(store: DataFrame, rebased: DataFrame, fallback_dim: Dat
                     F.when(ok, F.col("_rate")).alias("rate"),
                     F.when(ok, F.col("_src")).alias("rate_source"),
                     F.when(ok, cents_to_money(F.col("_cents"))).alias("amount_eur"),
-                    "reject_reason")
+                    "reject_reason", *keep)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
+from ledgerline.functions.times import hour_start
 from ledgerline.schemas import CONVERTED_COLUMNS, ORDER_COLUMNS, SUM_MONEY
 from ledgerline.sources.literal import literal_rows
 
@@ -153,7 +154,7 @@ def ledger_run_history(ledger: DataFrame, target: DataFrame) -> DataFrame:
     done = ledger.filter(F.col("processed") == F.lit(True)).select("order_id", "processed_at")
     held = target.select("order_id", F.lit(True).alias("_held"), "amount_eur")
     return (done.join(held, "order_id", "left")
-            .groupBy(F.date_trunc("hour", F.col("processed_at")).cast("timestamp_ntz").alias("run_hour"))
+            .groupBy(hour_start(F.col("processed_at")).alias("run_hour"))
             .agg(F.min("processed_at").alias("first_marked_at"),
                  F.max("processed_at").alias("last_marked_at"),
                  F.count(F.lit(1)).alias("n_marked"),

@@ -15,6 +15,9 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, Window
 
+from ledgerline.operators.convert import asof_rate_conversion
+from ledgerline.schemas import SUM_MONEY
+
 PREFIXES = (("orders", "shop_orders"), ("transactions", "payment_transactions"),
             ("verification", "verifications"))
 
@@ -81,8 +84,12 @@ def _delta_where(orders, transactions, verifications, purchases, cond) -> DataFr
 
 def new_purchases(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,
                   purchases: DataFrame) -> DataFrame:
-    """Joined rows whose order was never uploaded (a NULL upload time still counts as uploaded)."""
-    return _delta_where(orders, transactions, verifications, purchases, F.col("_delta") == "new")
+    """Joined rows whose order was never uploaded (a NULL upload time still counts as uploaded).
+
+    Uploaded orders are left out before the joins, so only the few new ones meet their transactions.
+    """
+    uploaded = purchases.select(F.col("order_id").alias("id"))
+    return purchase_rows(orders.join(uploaded, "id", "left_anti").select(*orders.columns), transactions, verifications)
 
 
 def changed_purchases(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,
@@ -143,6 +150,50 @@ def mart_orphans(orders: DataFrame, transactions: DataFrame, verifications: Data
     return no_tx.unionByName(tx_no_order).unionByName(tx_no_ver).unionByName(v_orphans)
 
 
+def verified_orders(transactions: DataFrame, verifications: DataFrame) -> DataFrame:
+    """One row per order_id that a transaction names, and whether one of its transactions has a verification."""
+    checked = verifications.select(F.col("transaction_id").alias("id"), F.lit(True).alias("_checked")).distinct()
+    return (transactions.select("id", "order_id").join(checked, "id", "left")
+            .groupBy("order_id").agg(F.count("_checked").alias("_n"))
+            .select("order_id", (F.col("_n") > 0).alias("verified")))
+
+
+def purchases_to_remove(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,
+                        purchases: DataFrame) -> DataFrame:
+    """Uploaded orders without purchase rows in the source, with the reason.
+
+    The delta only adds and replaces, so these are what the mart must drop.
+    Exact copies of an upload count once in ``n_uploads``.
+    """
+    uploads = (purchases.select("order_id", "uploaded_at", "load_id").distinct().groupBy("order_id")
+               .agg(F.count(F.lit(1)).alias("n_uploads"), F.max("uploaded_at").alias("last_upload")))
+    known = orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_known")).distinct()
+    reason = (F.when(F.col("_known").isNull(), F.lit("order_missing"))
+              .when(F.col("verified").isNull(), F.lit("no_transaction"))
+              .when(~F.col("verified"), F.lit("no_verification")))
+    return (uploads.join(known, "order_id", "left")
+            .join(verified_orders(transactions, verifications), "order_id", "left")
+            .withColumn("reason", reason).where("reason is not null")
+            .select("order_id", "reason", "n_uploads", "last_upload"))
+
+
+def merchant_purchases_eur(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,
+                           rebased: DataFrame, fallback_dim: DataFrame) -> DataFrame:
+    """Purchases per merchant and month of the order, and their value in EUR.
+
+    An order counts once, however many transactions and verifications it has,
+    and is valued at the rate in force when it was placed.  Orders that cannot
+    be converted count in ``n_orders`` only.
+    """
+    bought = verified_orders(transactions, verifications).where("verified").select(F.col("order_id").alias("id"))
+    placed = orders.join(bought, "id", "left_semi").select(
+        F.col("id").alias("order_id"), F.col("created_at").alias("order_date"), "amount", "currency", "merchant_id")
+    valued = asof_rate_conversion(placed, rebased, fallback_dim, keep=("merchant_id",))
+    return (valued.groupBy("merchant_id", F.trunc(F.to_date("order_date"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.count("amount_eur").alias("n_converted"),
+                 F.coalesce(F.sum("amount_eur"), F.lit(0)).cast(SUM_MONEY).alias("eur_total")))
+
+
 def merge_delta_into_purchases(purchases: DataFrame, delta: DataFrame, load_ts, load_id: int) -> DataFrame:
     """The mart after loading ``delta``: each delta order's uploads replaced by one at ``load_ts``.
 

@@ -105,6 +105,22 @@ def unconvertible_currencies(store: DataFrame, pending_flags: DataFrame, dim: Da
                     F.col("_fc").isNotNull().alias("in_fallback")))
 
 
+def pending_age_buckets(pending: DataFrame, run_ts) -> DataFrame:
+    """Pending orders per currency text and band of age since they landed, as of ``run_ts``.
+
+    An order that lands after ``run_ts`` is in band 'hour'; one without a
+    landing time is in 'unknown'.
+    """
+    run, landed = F.lit(str(run_ts)).cast("timestamp_ntz"), F.col("created_at")
+    band = (F.when(landed.isNull(), F.lit("unknown"))
+            .when(landed > run - F.expr("INTERVAL 1 HOUR"), F.lit("hour"))
+            .when(landed > run - F.expr("INTERVAL 1 DAY"), F.lit("day"))
+            .when(landed > run - F.expr("INTERVAL 7 DAYS"), F.lit("week"))
+            .otherwise(F.lit("older")))
+    return (pending.groupBy("currency", band.alias("age_band"))
+            .agg(F.count(F.lit(1)).alias("n_pending"), F.min(landed).alias("oldest_created_at")))
+
+
 def batch_counts(priced: DataFrame, target: DataFrame) -> DataFrame:
     """The counts a transfer reports: pending, attempted, inserted, kept and rejected."""
     ids = target.select(F.col("order_id").alias("_tid"), F.lit(True).alias("_held"))

@@ -6,8 +6,8 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import schemas
-from ledgerline.operators import mart
-from ledgerline.plans.context import DEFAULT_RUN_TS, RunFolder, Tables
+from ledgerline.operators import mart, rates
+from ledgerline.plans.context import DEFAULT_BASE, DEFAULT_RUN_TS, RunFolder, Tables
 
 
 def _tables(t: Tables):
@@ -66,6 +66,19 @@ def load_purchases_delta(spark: SparkSession, tables_dir: str, load_ts=DEFAULT_R
     return out.write(merged, "purchases", schemas.PURCHASES)
 
 
+def purchases_to_remove(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploaded orders that the mart must drop, since the source has no purchase rows for them."""
+    return mart.purchases_to_remove(*_tables(Tables(spark, tables_dir)))
+
+
+def merchant_purchases_eur(spark: SparkSession, tables_dir: str, base: str = DEFAULT_BASE) -> DataFrame:
+    """Monthly purchases per merchant, valued at the rates in force when they were placed."""
+    t = Tables(spark, tables_dir)
+    return mart.merchant_purchases_eur(
+        t.shop_orders, t.transactions, t.verifications, rates.rebase_rates(rates.rate_snapshots(t.payloads), base),
+        rates.fallback_rate_dimension(t.fallback, base))
+
+
 def mart_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load of the purchases mart: how many orders it uploaded first and how many again."""
     t = Tables(spark, tables_dir)

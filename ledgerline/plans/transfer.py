@@ -235,6 +235,12 @@ def backlog_by_currency(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN
                                                       keep=["created_at"]))
 
 
+def pending_age_buckets(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Pending orders per currency and age, to see whether the backlog drains."""
+    t = Tables(spark, tables_dir)
+    return reports.pending_age_buckets(ledger_ops.pending_orders(t.store, t.ledger), run_ts)
+
+
 def unconvertible_currencies(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
                              base: str = DEFAULT_BASE) -> DataFrame:
     """Currencies that no rate converts at the run time, with the orders they block."""

@@ -53,11 +53,6 @@ def epoch_to_utc(seconds: Column) -> Column:
             + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest.cast("decimal(18,6)")))
 
 
-def parse_bodies(payloads: DataFrame) -> DataFrame:
-    """Add ``body``: the payload parsed to VARIANT, NULL when it is not JSON."""
-    return payloads.withColumn("body", F.try_parse_json("payload"))
-
-
 def rate_payloads(payloads: DataFrame) -> DataFrame:
     """Rate responses with their parse outcome.
 
@@ -83,7 +78,9 @@ def rate_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def usable_rate_payloads(payloads: DataFrame) -> DataFrame:
-    return rate_payloads(payloads).filter(F.col("problem").isNull()).drop("problem")
+    """Rate responses a run can convert with; it dates rates by their fetch, so the body needs no timestamp."""
+    return (rate_payloads(payloads).filter(F.col("problem").isNull() | (F.col("problem") == "no_timestamp"))
+            .drop("problem"))
 
 
 def catalogue_payloads(payloads: DataFrame) -> DataFrame:

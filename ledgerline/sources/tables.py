@@ -37,14 +37,6 @@ def read_order_feed(spark: SparkSession, tables_dir: str, with_row_id: bool = Fa
     return df
 
 
-def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``path`` with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 # Typed order-store tables with their defaults.  Parquet tables accept
 # NOT NULL and keys are not enforced by the format, so the operators in
 # ``operators.orders`` and ``operators.ledger`` check them on every write.

@@ -1,9 +1,10 @@
 """The purchases-mart delta on made-up payments-store rows covering each case."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 
 from ledgerline import schemas
-from ledgerline.operators import mart
+from ledgerline.operators import mart, rates
 
 BASE = datetime(2025, 5, 1)
 
@@ -102,3 +103,27 @@ def test_load_history_counts_first_uploads_reloads_and_copies(spark):
     assert rows[3] == dict(load_id=3, n_rows=3, n_orders=2, n_new_orders=1, n_reloaded_orders=1,
                            n_unknown_orders=0, n_without_upload_time=1,
                            first_uploaded_at=at(60), last_uploaded_at=at(60))
+
+
+def test_removals_name_the_reason(spark):
+    o, t, v, p = tables(spark)
+    more = spark.createDataFrame([(6, at(1), 1), (6, at(1), 1), (6, None, 1), (7, None, 1), (99, at(5), 2)], schemas.PURCHASES)
+    got = {r.order_id: tuple(r)[1:] for r in mart.purchases_to_remove(o, t, v, p.unionByName(more)).collect()}
+    assert got == {6: ("no_transaction", 2, at(1)), 7: ("no_verification", 1, None), 99: ("order_missing", 1, at(5))}
+
+
+def test_merchant_purchases_count_orders_once(spark):
+    may, june = datetime(2025, 5, 31, 23, 59), datetime(2025, 6, 1)
+    orders = [(1, 5, "paid", 10, "USD", may), (2, 5, "void", 10, "USD", june), (3, 5, "paid", None, "USD", june),
+              (4, None, "paid", 10, "ZZZ", june), (5, 5, "paid", 10, "USD", june)]
+    o = spark.createDataFrame([(i, m, s, None if a is None else Decimal(a), c, at_, None) for i, m, s, a, c, at_ in orders],
+                              schemas.SHOP_ORDERS)
+    t = spark.createDataFrame([(10 * i + k, i, "ok", "p", None, "EUR", BASE, None) for i in range(1, 6) for k in (0, 1)],
+                              schemas.PAYMENT_TRANSACTIONS)
+    v = spark.createDataFrame([(i, 10 * (i // 2) + i % 2, "3ds", None, None) for i in range(2, 10)], schemas.VERIFICATIONS)
+    rebased = spark.createDataFrame([(BASE, 1, BASE, "USD", 2.0), (june, 2, june, "USD", 3.0)],
+                                    "snapshot_ts timestamp_ntz, payload_id long, fetched_at timestamp_ntz, currency string, rate double")
+    fallback = spark.createDataFrame([("EUR", 1.0, BASE)], schemas.FALLBACK_RATES)
+    got = mart.merchant_purchases_eur(o, t, v, rebased, rates.fallback_rate_dimension(fallback)).collect()
+    assert {(r.merchant_id, r.month.month): (r.n_orders, r.n_converted, r.eur_total) for r in got} == {
+        (5, 5): (1, 1, Decimal("5.00")), (5, 6): (2, 1, Decimal("3.33")), (None, 6): (1, 0, Decimal("0.00"))}

@@ -1,5 +1,6 @@
 """Transfer latency and rate age reports on small made-up target rows."""
 
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from ledgerline import schemas
@@ -47,3 +48,14 @@ def test_rate_age_classes(spark):
     assert rows == [(uid(1), "current", 25200.0), (uid(2), "stale", 25201.0),
                     (uid(3), "stale", 13_255_200.0), (uid(4), "ahead", -7200.0),
                     (uid(5), "unknown", None)]
+
+
+def test_pending_orders_fall_into_bands_by_landing_time(spark):
+    run = datetime(2025, 7, 1)
+    ages = {"hour": [-5, 0, 3599], "day": [3600, 86399], "week": [86400, 604799], "older": [604800], "unknown": [None]}
+    rows = [("USD", None if s is None else run - timedelta(seconds=s)) for band in ages.values() for s in band]
+    pending = spark.createDataFrame(rows + [("usd", run)], "currency string, created_at timestamp_ntz")
+    got = {(r.currency, r.age_band): (r.n_pending, r.oldest_created_at)
+           for r in reports.pending_age_buckets(pending, "2025-07-01 00:00:00").collect()}
+    assert got == {("usd", "hour"): (1, run), **{
+        ("USD", band): (len(s), None if s == [None] else run - timedelta(seconds=max(s))) for band, s in ages.items()}}
