@@ -4,7 +4,7 @@ E-mail and IP addresses, phone and card numbers, secrets in hexadecimal, and
 names after a title are found by patterns.  A surrogate depends on a secret key
 and on the entity, whatever its case, so an entity has the same surrogate
 wherever it stands.  Letters stay letters of their script and case, digits stay
-digits, and names keep their title and get an ending for its gender.  Surrogates
+digits, card numbers stay valid, and names keep their title and get an ending for its gender.  Surrogates
 of all entities are compared with each other and with the entities; where two
 clash, one is drawn again.
 
@@ -53,6 +53,19 @@ def _disguise(text: Column, seed: Column, letters: dict[str, str] = ALPHABETS) -
         F.transform(F.split(text, ""), lambda c, i: swap(digest, c, i)), ""))
 
 
+def _card(entity: Column, seed: Column) -> Column:
+    """Other digits in the same groups; the last one makes the check sum hold if it held before."""
+    def valid(number: Column) -> Column:
+        return F.call_function("luhn_check", F.regexp_replace(number, "[ -]", ""))
+
+    def checked(number: Column) -> Column:
+        endings = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(
+            F.regexp_replace(number, r"\d$", ""), d.cast("string")))
+        return F.when(valid(entity), F.filter(endings, valid)[0]).otherwise(number)
+
+    return once(_disguise(entity, seed), checked)
+
+
 def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     """The surrogate of an entity that one of the patterns has found."""
     def seed(part: Column) -> Column:
@@ -77,6 +90,7 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
                 F.transform(F.split(after(title), " "), name), " ")))
             .when(entity.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.concat_ws(".", F.lit("10"), *octets))  # a private network
             .when(entity.rlike(r"^[0-9A-Fa-f]{32,}$"), _disguise(entity, seed(entity), {r"\p{L}": "abcdef"}))
+            .when(entity.rlike(r"^\d(?:[ -]?\d){12,18}$"), _card(entity, seed(entity)))
             .otherwise(F.concat(country, _disguise(after(r"^\+\d{1,3}"), seed(entity)))))
 
 

@@ -34,3 +34,14 @@ def test_surrogates_are_distinct(spark):
     other = [r["text"] for r in replace_personal_data(documents(spark, texts), "another key").collect()]
     assert sorted(found) != sorted(other)
     assert replace_personal_data(spark.createDataFrame([], DOC_SCHEMA), "k").count() == 0
+
+
+def test_card_numbers_stay_valid(spark):
+    # Made-up numbers: the first two have a valid check digit, the third has not.
+    cards = ["4111 1111 1111 1111", "5500-0000-0000-0004", "4111 1111 1111 1112"]
+    docs = spark.createDataFrame(list(enumerate(cards)), "doc_id long, text string")
+    rows = replace_personal_data(docs, "k").selectExpr(
+        "doc_id", "text", "luhn_check(regexp_replace(text, '[ -]', '')) valid").orderBy("doc_id").collect()
+    assert [r.valid for r in rows[:2]] == [True, True]
+    for old, row in zip(cards, rows):
+        assert row.text != old and [c.isdigit() for c in row.text] == [c.isdigit() for c in old]
