@@ -163,9 +163,12 @@ def ledger_run_history(ledger: DataFrame, target: DataFrame) -> DataFrame:
                  F.sum("amount_eur").cast(SUM_MONEY).alias("eur_total")))
 
 
-def apply_ledger_log(base: DataFrame, log: DataFrame) -> DataFrame:
+def apply_ledger_log(base: DataFrame, log: DataFrame, newest: str = "processed_at") -> DataFrame:
     """The ledger ``base`` with a log of later marks applied: the newest mark per order wins.
 
+    Column ``newest`` of the log tells which one that is.  A number that grows
+    with every write also ranks marks without a time, such as a reset by hand.
+
     ``log`` holds ledger rows written by runs since ``base`` was written.  A
     run only appends its own marks, so its write grows with its batch, not
     with the ledger; folding the log into a new base can run rarely.  The
@@ -173,7 +176,7 @@ def apply_ledger_log(base: DataFrame, log: DataFrame) -> DataFrame:
     map-side.
     """
     latest = (log.groupBy("order_id")
-              .agg(F.max(F.struct("processed_at", "processed")).alias("_l"))
+              .agg(F.max(F.struct(F.col(newest).alias("_newest"), "processed_at", "processed")).alias("_l"))
               .select("order_id", F.col("_l.processed").alias("processed"),
                       F.col("_l.processed_at").alias("processed_at")))
     kept = base.select("order_id", "processed", "processed_at").join(latest, "order_id", "left_anti")

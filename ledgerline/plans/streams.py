@@ -61,12 +61,10 @@ def stream_transfer(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
     t = Tables(spark, tables_dir)
     work = RunFolder(spark, "stream_transfer")
     state = transfer.TransferStreamState(work.sub("state"))
-    added = work.sub("target_added")
     path, glob = _stream_source(spark, tables_dir, "order_feed")
     common.run_once(transfer.transfer_stream(
         spark, path, state=state, base_ledger=t.ledger,
-        read_target=lambda: t.target.unionByName(transfer.read_appended(spark, added)),
-        target_path=added, payloads=t.payloads, fallback=t.fallback,
+        base_target=t.target, target_path=work.sub("target_added"), payloads=t.payloads, fallback=t.fallback,
         checkpoint=work.sub("checkpoint"), run_ts=run_ts, base=base, path_glob=glob))
     return state.results(spark)
 

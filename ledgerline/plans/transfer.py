@@ -20,11 +20,12 @@ marks them in step 4, so nothing is duplicated.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerline import schemas
 from ledgerline.operators import convert, ledger as ledger_ops, rates as rate_ops, reports
@@ -32,9 +33,12 @@ from ledgerline.operators.joins import broadcast_checked
 from ledgerline.operators.orders import apply_target_defaults
 from ledgerline.operators.rates import _ts
 from ledgerline.plans.context import DEFAULT_BASE, DEFAULT_RUN_TS, RunFolder, Tables
-from ledgerline.session import join_path
+from ledgerline.session import join_path, path_exists
 from ledgerline.sources.literal import literal_rows
 
+# A log of ledger marks; runs are numbered from 1, and the highest number holds for an order.
+LEDGER_LOG = StructType([*schemas.LEDGER.fields, StructField("run", LongType())])
+
 
 def run_dimension(t: Tables, run_ts, base: str = DEFAULT_BASE) -> DataFrame:
     return rate_ops.run_rate_dimension(t.payloads, t.fallback, run_ts, base)
@@ -84,29 +88,79 @@ def append_ledger_log(log_root: str):
     """Ledger sink that appends only the run's marks under ``log_root``.
 
     Each run writes its converted ids, processed TRUE at the run time, to a
-    folder of its own; the ledger after the run is the starting ledger with
+    numbered folder; the ledger after the run is the starting ledger with
     the whole log applied (:func:`ledger_ops.apply_ledger_log`).  The write
     is as large as the run's batch, where :func:`rewrite_ledger` rewrites
     every ledger row on every run.
     """
     def sink(spark: SparkSession, ledger: DataFrame, done: DataFrame, run_ts) -> DataFrame:
-        marks = done.distinct().select("order_id", F.lit(True).alias("processed"),
-                                       _ts(run_ts).alias("processed_at"))
-        marks.write.mode("errorifexists").parquet(join_path(log_root, f"run=r{uuid.uuid4().hex}"))
-        log = spark.read.schema(schemas.LEDGER).parquet(log_root).select(*schemas.LEDGER.fieldNames())
-        return ledger_ops.apply_ledger_log(ledger, log)
+        _append_marks(done, log_root, True, _ts(run_ts))
+        return ledger_ops.apply_ledger_log(ledger, _read_log(spark, log_root), "run")
+    return sink
+
+
+def _read_log(spark: SparkSession, log_root: str) -> DataFrame:
+    return spark.read.schema(LEDGER_LOG).parquet(log_root)
+
+
+def _append_marks(ids: DataFrame, log_root: str, processed: bool, at) -> None:
+    """Write one row per order id to the next numbered folder of the log."""
+    spark, last = ids.sparkSession, 0
+    if path_exists(spark, log_root):
+        last = _read_log(spark, log_root).agg(F.max("run")).first()[0] or 0
+    (ids.select("order_id").distinct()
+     .select("order_id", F.lit(processed).alias("processed"), at.cast("timestamp_ntz").alias("processed_at"))
+     .write.mode("errorifexists").parquet(join_path(log_root, f"run={last + 1}")))
+
+
+class TransferState:
+    """What the transfers since a starting ledger and target have written, in one folder.
+
+    Every run reads it and adds to it, so the next run continues where the
+    last one ended, while the starting tables stay as they are.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.target_added = join_path(path, "target_added")
+        self.ledger_log = join_path(path, "ledger_log")
+
+    def target(self, start: DataFrame) -> DataFrame:
+        """The target ``start`` with the rows added since."""
+        if not path_exists(self.spark, self.target_added):
+            return start
+        return start.unionByName(self.spark.read.schema(schemas.CONVERTED).parquet(self.target_added))
+
+    def ledger(self, start: DataFrame) -> DataFrame:
+        """The ledger ``start`` with all later marks applied."""
+        if not path_exists(self.spark, self.ledger_log):
+            return start
+        return ledger_ops.apply_ledger_log(start, _read_log(self.spark, self.ledger_log), "run")
+
+    def reset(self, ids: DataFrame) -> None:
+        """Make orders (order_id) pending again, for the next run to mark; their target rows stay."""
+        _append_marks(ids, self.ledger_log, False, F.lit(None))
+
+
+def append_target(target_path: str) -> Callable[[DataFrame], DataFrame]:
+    """Target sink that appends a run's new rows to a folder."""
+    def sink(new_rows: DataFrame) -> DataFrame:
+        new_rows.write.mode("append").parquet(target_path)
+        return new_rows
     return sink
 
 
 def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, target: DataFrame,
-                 payloads: DataFrame, fallback: DataFrame, run_ts, target_path: str,
-                 work: RunFolder, ledger_path: str | None = None, ledger_sink=None,
+                 payloads: DataFrame, fallback: DataFrame, run_ts, work: RunFolder,
+                 target_path: str | None = None, target_sink: Callable[[DataFrame], DataFrame] | None = None,
+                 ledger_path: str | None = None, ledger_sink=None,
                  base: str = DEFAULT_BASE, stop_after_target: bool = False,
                  on_invalid: str = "quarantine") -> TransferResult:
     """Run one transfer; see the module docstring for the steps.
 
     ``target`` is the current target and ``target_path`` the folder new rows
-    are appended to (normally the folder ``target`` is read from).  The new
+    are appended to (normally the folder ``target`` is read from);
+    ``target_sink(new_rows)`` stores them elsewhere and returns them as stored.  The new
     ledger goes to ``ledger_path`` (never over the ledger being read), or
     through ``ledger_sink(spark, ledger, done_ids, run_ts)``, which returns
     the ledger after the run.  ``stop_after_target`` ends the run after the
@@ -123,6 +177,10 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
         if ledger_path is None:
             raise ValueError("give ledger_path or ledger_sink")
         ledger_sink = rewrite_ledger(ledger_path)
+    if target_sink is None:
+        if target_path is None:
+            raise ValueError("give target_path or target_sink")
+        target_sink = append_target(target_path)
     dim = rate_ops.run_rate_dimension(payloads, fallback, run_ts, base)   # may raise: nothing written yet
     pend = ledger_ops.pending_orders(store, ledger)
     priced = convert.pending_orders_eur(pend, dim, keep=["created_at"])
@@ -152,7 +210,7 @@ def run_transfer(spark: SparkSession, *, store: DataFrame, ledger: DataFrame, ta
                           .observe(added, F.count(F.lit(1)).alias("n")), "new_rows", schemas.CONVERTED)
     n_inserted = int(added.get["n"])
     if n_inserted:
-        new_rows.write.mode("append").parquet(target_path)
+        new_rows = target_sink(new_rows)
     _report(spark, work, run_ts, n_pending, n_attempted, n_inserted)
     if stop_after_target:
         return TransferResult(empty_target.withColumn("inserted", F.lit(True)), new_rows, ledger,
@@ -180,17 +238,19 @@ def _report(spark: SparkSession, work: RunFolder, run_ts, n_pending: int, n_atte
 # ------------------------------------------------------------------ jobs
 
 def transfer_orders(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
-                    base: str = DEFAULT_BASE) -> DataFrame:
+                    base: str = DEFAULT_BASE, state_path: str | None = None) -> DataFrame:
     """The scheduled transfer over a tables folder.
 
-    The folder's tables are inputs; the appended target rows, the new ledger
-    and the quarantine are written to a fresh run folder.
+    The folder's tables are inputs.  The appended target rows and ledger marks
+    go to ``state_path``, where the next run with the same path finds them
+    (:class:`TransferState`); without it, to a fresh run folder.
     """
     t = Tables(spark, tables_dir)
     work = RunFolder(spark, "transfer_orders")
-    res = run_transfer(spark, store=t.store, ledger=t.ledger, target=t.target, payloads=t.payloads,
-                       fallback=t.fallback, run_ts=run_ts, target_path=work.sub("target_added"),
-                       ledger_sink=append_ledger_log(work.sub("ledger_log")), work=work, base=base)
+    state = TransferState(spark, state_path or work.path)
+    res = run_transfer(spark, store=t.store, ledger=state.ledger(t.ledger), target=state.target(t.target),
+                       payloads=t.payloads, fallback=t.fallback, run_ts=run_ts, target_path=state.target_added,
+                       ledger_sink=append_ledger_log(state.ledger_log), work=work, base=base)
     return res.result
 
 

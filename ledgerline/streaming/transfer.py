@@ -12,7 +12,6 @@ the log applied to the start with an anti join and a union.
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from typing import Callable
 
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,7 @@ from ledgerline.operators.rates import _ts
 from ledgerline.plans.context import DEFAULT_BASE, RunFolder
 from ledgerline.plans.transfer import run_transfer
 from ledgerline.session import join_path
-from ledgerline.sources.literal import literal_rows
-from ledgerline.streaming.common import committed, exists, read_batches, write_batch
+from ledgerline.streaming.common import batch_dir, committed, read_batches, write_batch
 from ledgerline.streaming.ingest import ingest_batch, read_store, staged_in
 
 RESULT = StructType(schemas.CONVERTED.fields + [StructField("inserted", BooleanType(), True)])
@@ -61,14 +59,15 @@ class TransferStreamState:
 
 
 def transfer_stream(spark: SparkSession, feed_path: str, *, state: TransferStreamState,
-                    base_ledger: DataFrame, read_target: Callable[[], DataFrame], target_path: str,
+                    base_ledger: DataFrame, base_target: DataFrame, target_path: str,
                     payloads: DataFrame, fallback: DataFrame, checkpoint: str, run_ts=None,
                     base: str = DEFAULT_BASE, path_glob: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """A stream writer transferring each batch of newly landed orders.
 
-    ``read_target()`` returns the current target and ``target_path`` is the
-    folder new target rows are appended to.  ``run_ts`` fixes the run time
+    ``base_target`` is the starting target.  Each batch adds its new rows to a
+    folder of its own under ``target_path``, so a batch that is replayed finds
+    the rows it has added before and reports them as inserted again.  ``run_ts`` fixes the run time
     of every batch; when omitted each batch uses its start time (UTC).
     """
     reader = spark.readStream.schema(schemas.ORDER_FEED)
@@ -97,12 +96,18 @@ def transfer_stream(spark: SparkSession, feed_path: str, *, state: TransferStrea
                 write_batch(rows, state.ledger_log, batch_id)
             return state.ledger(spark_, base_ledger)
 
+        def target_sink(new_rows):
+            if not committed(spark, target_path, batch_id):
+                write_batch(new_rows, target_path, batch_id)
+            return read_appended(spark, batch_dir(target_path, batch_id))
+
         work = RunFolder(spark, "stream_transfer", join_path(state.staging, f"batch_id={batch_id}",
                                                              datetime.now().strftime("%Y%m%d%H%M%S%f")))
-        # What is pending depends on earlier batches only: a replayed batch must not read its own marks.
+        # What is pending or in the target depends on earlier batches only: a replayed batch must not read its own rows.
         ledger = state.ledger(spark, base_ledger, batch_id, broadcast_checked(orders.select("order_id")))
-        res = run_transfer(spark, store=orders, ledger=ledger, target=read_target(),
-                           payloads=payloads, fallback=fallback, run_ts=ts, target_path=target_path,
+        res = run_transfer(spark, store=orders, ledger=ledger,
+                           target=base_target.unionByName(read_appended(spark, target_path, batch_id)),
+                           payloads=payloads, fallback=fallback, run_ts=ts, target_sink=target_sink,
                            work=work, ledger_sink=log_sink, base=base)
         if res.n_rejected and not committed(spark, state.rejected, batch_id):
             write_batch(res.rejected, state.rejected, batch_id)
@@ -112,7 +117,6 @@ def transfer_stream(spark: SparkSession, feed_path: str, *, state: TransferStrea
     return src.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    if not exists(spark, path):
-        return literal_rows(spark, schemas.CONVERTED, [])
-    return spark.read.schema(schemas.CONVERTED).parquet(path)
+def read_appended(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Target rows that batches have added under ``path``, or those of batches numbered below ``before``."""
+    return read_batches(spark, path, schemas.CONVERTED, before).select(*schemas.CONVERTED_COLUMNS)

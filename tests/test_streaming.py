@@ -1,5 +1,6 @@
 import json
 from datetime import datetime
+from pathlib import Path
 
 from ledgerline import schemas
 from ledgerline.streaming import common, generate, ingest
@@ -72,7 +73,7 @@ def test_transfer_stream_batches_restart_and_replay(spark, tmp_path):
         state = stream_transfer.TransferStreamState(str(tmp_path / state_root))
         common.run_once(stream_transfer.transfer_stream(
             spark, str(src) + "/*", state=state, base_ledger=ledger,
-            read_target=lambda: target.unionByName(stream_transfer.read_appended(spark, added)),
+            base_target=target,
             target_path=added, payloads=payloads, fallback=fb, checkpoint=str(tmp_path / ck),
             run_ts="2025-07-01 00:00:00"))
         return state
@@ -93,6 +94,15 @@ def test_transfer_stream_batches_restart_and_replay(spark, tmp_path):
     assert marked == {uid(1): True, uid(2): True, uid(3): True, uid(5): True}
     rejected = {r.order_id for r in spark.read.parquet(state.rejected).collect()}
     assert rejected == {uid(4)}
+    # Stopped after the target write: the second batch has neither marks nor output, and reports the same on replay.
+    for folder in (state.ledger_log, state.output):
+        for mark in Path(folder).glob("batch_id=1/attempt=*/_SUCCESS"):
+            mark.unlink()
+    for name in ("1", ".1.crc"):
+        (tmp_path / "ck" / "commits" / name).unlink()
+    run("state", "ck")
+    assert {r.order_id: r.inserted for r in state.results(spark).collect()} == got
+    assert sorted(map(tuple, stream_transfer.read_appended(spark, added).collect())) == before
 
 
 def test_replay_ignores_rows_of_a_stopped_attempt(spark, tmp_path):

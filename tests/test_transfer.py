@@ -159,3 +159,39 @@ def test_ledger_log_equals_rewritten_ledger(spark, world):
     assert rows(res.ledger) == rows(spark.read.schema(schemas.LEDGER).parquet(rewritten))
     # Only the run's own marks were written: the four converted orders.
     assert spark.read.schema(schemas.LEDGER).parquet(log).count() == 4
+
+
+def write_tables(spark, world, payloads):
+    """The made-up tables as a tables folder with a written order store."""
+    folder = world["tmp"] / "tables"
+    for name, df in {"order_store": world["store"], "api_payloads": payloads, "fallback_rates": fallback(spark),
+                     "order_ledger": spark.read.schema(schemas.LEDGER).parquet(world["ledger_path"]),
+                     "converted_orders": spark.read.schema(schemas.CONVERTED).parquet(world["target_path"])}.items():
+        df.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+def test_next_run_continues_from_the_last_one(spark, world):
+    from ledgerline.plans.transfer import TransferState, transfer_orders
+    folder, path = write_tables(spark, world, rate_payloads(spark)), str(world["tmp"] / "state")
+
+    def run(run_ts):
+        return {r.order_id: r.inserted for r in transfer_orders(spark, folder, run_ts, state_path=path).collect()}
+
+    assert run(RUN) == {uid(1): True, uid(2): True, uid(5): False, uid(6): False}
+    assert run("2025-07-01 01:00:00") == {}
+    # Reset by hand, without a time: pending again, but its target row stays.
+    TransferState(spark, path).reset(spark.createDataFrame([(uid(2),)], "order_id string"))
+    assert run("2025-07-01 02:00:00") == {uid(2): False}
+    assert run("2025-07-01 03:00:00") == {}
+
+
+def test_generated_batches_join_the_store_once(spark, world):
+    from ledgerline.plans.orders import BatchRejected, generate_orders
+    body = json.dumps({"EUR": "Euro", "USD": "US Dollar"})  # a made-up catalogue response
+    folder = write_tables(spark, world, spark.createDataFrame([(1, "currencies.json", FETCH, 200, body)], schemas.API_PAYLOADS))
+    store = folder + "/order_store.parquet"
+    assert generate_orders(spark, folder, n_rows=50, seed=1, store_path=store).count() == len(CASES) + 50
+    with pytest.raises(BatchRejected):
+        generate_orders(spark, folder, n_rows=50, seed=1, store_path=store)
+    assert generate_orders(spark, folder, n_rows=50, seed=2, store_path=store).count() == len(CASES) + 100
