@@ -16,7 +16,9 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, Window
 
 from ledgerline.operators.convert import asof_rate_conversion
+from ledgerline.operators.joins import BROADCAST_MAX_ROWS
 from ledgerline.schemas import SUM_MONEY
+from ledgerline.session import checkpoint_root
 
 PREFIXES = (("orders", "shop_orders"), ("transactions", "payment_transactions"),
             ("verification", "verifications"))
@@ -77,9 +79,27 @@ def classified_rows(orders: DataFrame, transactions: DataFrame, verifications: D
     return j.withColumn("_delta", delta)
 
 
-def _delta_where(orders, transactions, verifications, purchases, cond) -> DataFrame:
-    c = classified_rows(orders, transactions, verifications, purchases)
-    return c.filter(cond).select(*_columns(orders, transactions, verifications))
+def _delta_where(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,
+                 purchases: DataFrame, cond: F.Column) -> DataFrame:
+    """Joined rows that meet ``cond``, found by keys and update times alone.
+
+    A regular load changes few rows, so their keys are broadcast and only the
+    wide rows they name are joined.  A delta too large for that, such as a
+    first load, is taken from the joined wide rows.
+    """
+    checkpoint_root(orders.sparkSession)
+    found = classified_rows(orders.select("id", "updated_at"), transactions.select("id", "order_id", "updated_at"),
+                            verifications.select("id", "transaction_id", "updated_at"), purchases)
+    keys = found.filter(cond).select("orders_id", "transactions_id", "verification_id").checkpoint()
+    if keys.count() > BROADCAST_MAX_ROWS:
+        return (classified_rows(orders, transactions, verifications, purchases).filter(cond)
+                .select(*_columns(orders, transactions, verifications)))
+
+    def named(df: DataFrame, key: str) -> DataFrame:
+        return df.join(F.broadcast(keys.select(F.col(key).alias("id"))), "id", "left_semi").select(*df.columns)
+
+    return purchase_rows(named(orders, "orders_id"), named(transactions, "transactions_id"),
+                         named(verifications, "verification_id"))
 
 
 def new_purchases(orders: DataFrame, transactions: DataFrame, verifications: DataFrame,

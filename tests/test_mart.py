@@ -71,6 +71,13 @@ def test_new_and_changed_are_disjoint_and_make_the_delta(spark):
     assert sorted(new | changed) == ids(mart.purchases_delta(o, t, v, p))
 
 
+def test_large_delta_gives_the_same_rows(spark, monkeypatch):
+    o, t, v, p = tables(spark)
+    by_keys = sorted(map(repr, mart.purchases_delta(o, t, v, p).collect()))
+    monkeypatch.setattr(mart, "BROADCAST_MAX_ROWS", 0)
+    assert sorted(map(repr, mart.purchases_delta(o, t, v, p).collect())) == by_keys
+
+
 def test_delta_orders_and_orphans(spark):
     o, t, v, p = tables(spark)
     per = {r.orders_id: r for r in mart.purchases_delta_orders(o, t, v, p).collect()}
