@@ -195,3 +195,29 @@ def test_generated_batches_join_the_store_once(spark, world):
     with pytest.raises(BatchRejected):
         generate_orders(spark, folder, n_rows=50, seed=1, store_path=store)
     assert generate_orders(spark, folder, n_rows=50, seed=2, store_path=store).count() == len(CASES) + 100
+
+
+def test_reports_of_hand_worked_orders(spark, world):
+    from ledgerline.plans import rates, reports, transfer as jobs
+    folder = write_tables(spark, world, rate_payloads(spark))
+    day, old = T.date(), datetime(2025, 3, 3, 5, 52, 30)
+
+    def rows(job):
+        return {tuple(r) for r in job(spark, folder).collect()}
+
+    assert rows(jobs.batch_counts) == {(6, 4, 2, 2, 2)}
+    assert rows(jobs.backlog_by_currency) == {
+        (currency, 1, ok, 1 - ok, Decimal(eur), T, T) for currency, ok, eur in [
+            ("EUR", 1, "100.00"), ("USD", 1, "96.00"), ("UAH", 1, "2.32"), ("CHF", 1, "106.45"),
+            ("ZZZ", 0, "0.00"), ("BTC", 0, "0.00")]}
+    assert rows(jobs.unconvertible_currencies) == {("ZZZ", 1, 1, False), ("BTC", 1, 1, True)}
+    assert rows(jobs.rejected_orders) == {(uid(7), "ZZZ", Decimal(100), "no_rate", None, None),
+                                          (uid(8), "BTC", Decimal(100), "no_rate", None, 0.0)}
+    live = {r.currency: r.live_rate for r in rates.lookup_live_rate(spark, folder).collect()}
+    assert len(live) == len(CASES) and live["USD"] == pytest.approx(1 / 0.96) and live["GBP"] == pytest.approx(0.7935 / 0.96)
+    assert live["UAH"] is live["ZZZ"] is live["BTC"] is None
+    assert {(r.currency, round(r.rate, 4), r.rate_date, r.source) for r in rates.refresh_fallback_rates(spark, folder).collect()} == {
+        ("EUR", 1.0, FETCH, "live"), ("USD", 1.0417, FETCH, "live"), ("GBP", 0.8266, FETCH, "live"),
+        ("JPY", 156.7188, FETCH, "live"), ("UAH", 43.0954, old, "kept"), ("CHF", 0.9394, old, "kept"), ("BTC", 0.0, old, "kept")}
+    assert rows(reports.converted_daily_totals) == {(day, c, 1, Decimal(100), Decimal(1)) for c in ("GBP", "UAH", "CHF")}
+    assert rows(reports.customer_eur_totals) == {("old@x.example", 3, Decimal(3), T, T)}
