@@ -63,7 +63,7 @@ def bands(values: np.ndarray) -> list[int]:
         return []
     held = values > 0
     if not held.all():
-        values = values[_LENDERS[np.arange(REGISTERS), held[_LENDERS].argmax(axis=1)]]
+        values = np.where(held, values, values[_LENDERS[np.arange(REGISTERS), held[_LENDERS].argmax(axis=1)]])
     rows = values.reshape(-1, ROWS_PER_BAND)
     return [int.from_bytes(hashlib.blake2b(row.tobytes(), digest_size=8, salt=i.to_bytes(2, "little")).digest(),
                            "little", signed=True) for i, row in enumerate(rows)]

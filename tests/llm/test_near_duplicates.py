@@ -47,6 +47,10 @@ def test_equals_brute_force(spark, tmp_path):
     # One family whose members are often closer to others than to the threshold.
     base = [f"v{i}" for i in range(150)]
     texts += [edited(base, rng.randint(1, 6), rng) for _ in range(120)]
+    # Pairs of which often only one document fills all registers.
+    for size in range(500, 1_000, 20):
+        base = [f"u{rng.randrange(9_000)}" for _ in range(size)]
+        texts += [" ".join(base), edited(base, size // 40, rng)]
     texts += ["same words again and again " * 40] * 30 + ["long " + "x y z " * 60_000]
     rng.shuffle(texts)
     docs = documents(spark, texts).withColumnRenamed("source", "component_id")
