@@ -1,7 +1,7 @@
 """Replacement of personal data with keyed surrogates of the same kind and form.
 
-E-mail and IP addresses, phone and card numbers, secrets in hexadecimal, and
-names after a title are found by patterns.  A surrogate depends on a secret key
+E-mail and IP addresses, phone and card numbers, secrets in hexadecimal or with
+a known prefix, and names after a title are found by patterns.  A surrogate depends on a secret key
 and on the entity, whatever its case, so an entity has the same surrogate
 wherever it stands.  Letters stay letters of their script and case, digits stay
 digits, card numbers stay valid, and names keep their title and get an ending for its gender.  Surrogates
@@ -22,12 +22,28 @@ from ledgerline.llm.expressions import once
 WOMEN = "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Госпожа"
 MEN = "Mr|Herr|Señor|Monsieur|Господин"
 _NAME = r"\p{Lu}[\p{L}'-]{1,40}"
+# Beginnings of the access keys and tokens of common services.
+KEY_PREFIX = (r"(?:A[KS]IA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[a-z]-|sk-|[prs]k_(?:live|test)_|hf_|npm_|SG\.|eyJ)")
+_HEX = "[0-9A-Fa-f]{1,4}"
+_PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    r"(?<!\d[.-])(?:\+?1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![.-]?\d)",
+    r"\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}(?!\d)",
+    r"(?:\+[1-9]|00[1-9]\d{0,2}[ .-]\d)(?:[ ./-]{0,2}(?:\(\d{1,5}\)|\d)){7,14}(?!\d)",
+    # With the leading 0 of calls within a country.
+    r"0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}(?![ -]?\d{4}|\d)",
+    r"0\d(?:[ .]\d\d){4}(?![ .]?\d)",
+]
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
-    "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ -]?)?\(\d{3}\)[ -]?\d{3}[ -]?\d{4}(?!\d)",
+    "phone": rf"(?=[\d+(])(?<![\p{{L}}\p{{N}}+])(?:{'|'.join(_PHONES)})",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
+    # With "::" a digit is needed, as names in program code are joined by it too.
+    "ip6": rf"(?=[0-9A-Fa-f:]{{0,4}}:)(?<![\p{{L}}\p{{N}}:])(?=[A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX}){{0,6}}::{_HEX}"
+           rf"(?::{_HEX}){{0,6}}|{_HEX}(?::{_HEX}){{1,6}}::|::(?:{_HEX}:){{1,6}}{_HEX})(?![\p{{L}}\p{{N}}:]|\.\d)",
     "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])",
     "secret": r"(?<![\p{L}\p{N}])[0-9A-Fa-f]{32,128}(?![\p{L}\p{N}])",
+    "key": rf"(?=[AESaeghnprsx])(?<![\p{{L}}\p{{N}}]){KEY_PREFIX}(?=[A-Za-z_.-]*\d)[\w-]{{16,}}(?:\.[\w-]+){{0,2}}",
     "name": rf"(?<!\p{{L}})(?:{WOMEN}|{MEN})\.? {_NAME}(?: {_NAME})?",
 }
 PATTERN = "|".join(KINDS.values())
@@ -83,15 +99,18 @@ def surrogate(entity: Column, attempt: Column, key: str) -> Column:
     title = rf"^(?:{WOMEN}|{MEN})\.? "
     host = F.pmod(F.xxhash64(seed(after("^[^@]*@"))), F.lit(100)).cast("string")
     octets = [F.conv(F.substring(F.sha2(seed(entity), 256), 2 * i + 1, 2), 16, 10) for i in range(3)]
-    country = F.regexp_extract(entity, r"^\+\d{1,3}", 0)
+    groups = [F.substring(F.sha2(seed(entity), 256), 4 * i + 1, 4) for i in range(7)]
+    # The country of a phone number, or the prefix of a key, stays.
+    kept = (r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|" + KEY_PREFIX + ")")
     return (F.when(entity.contains("@"), F.concat(_disguise(F.regexp_replace(entity, "@.*$", ""), seed(entity)),
                                                   F.lit("@mail"), host, F.lit(".example.net")))
             .when(entity.rlike(title), F.concat(F.regexp_extract(entity, title, 0), F.array_join(
                 F.transform(F.split(after(title), " "), name), " ")))
             .when(entity.rlike(r"^(?:\d{1,3}\.){3}\d{1,3}$"), F.concat_ws(".", F.lit("10"), *octets))  # a private network
+            .when(entity.rlike("^[0-9A-Fa-f:]*:[0-9A-Fa-f:]*$"), F.concat_ws(":", F.lit("fd00"), *groups))  # likewise
             .when(entity.rlike(r"^[0-9A-Fa-f]{32,}$"), _disguise(entity, seed(entity), {r"\p{L}": "abcdef"}))
             .when(entity.rlike(r"^\d(?:[ -]?\d){12,18}$"), _card(entity, seed(entity)))
-            .otherwise(F.concat(country, _disguise(after(r"^\+\d{1,3}"), seed(entity)))))
+            .otherwise(F.concat(F.regexp_extract(entity, kept, 0), _disguise(after(kept), seed(entity)))))
 
 
 def _attempts(entities: DataFrame, key: str) -> DataFrame:

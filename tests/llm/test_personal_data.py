@@ -45,3 +45,23 @@ def test_card_numbers_stay_valid(spark):
     assert [r.valid for r in rows[:2]] == [True, True]
     for old, row in zip(cards, rows):
         assert row.text != old and [c.isdigit() for c in row.text] == [c.isdigit() for c in old]
+
+
+def test_forms_of_phone_numbers_addresses_and_keys(spark):
+    # All numbers, addresses and keys are made up for the test.
+    private = ["487-555-7209", "487.555.7209", "487 555 7209", "1-487-555-7209", "+1 487 555 7209", "+14875557209",
+               "+49 30 1234567", "+49 (0)30 1234567", "+44 20 7946 0958", "0049 30 1234567", "020 7946 0958", "01 23 45 67 89",
+               "2001:db8:0:0:8:800:200c:417a", "2001:db8::8:800:200C:417A", "fe80::1", "::ffff:c0a8:101",
+               "AKIA" + "QWERTYUIOP123456", "ghp_" + "aB3dEfGhIjKlMnOpQrStUvWxYz0123456789", "sk-" + "proj-Zx81Qw72Er63Ty54Ui45",
+               "xoxb-" + "123456789012-AbCdEfGhIjKl", "eyJ" + "hbGciOiJIUzI1NiJ9.eyJzdWIiOiIxMjM0In0.c2lnbmF0dXJl"]
+    plain = ["2024-05-01", "05.06.2024", "12:30:45", "std::add", "a[::2]", "1,234,567.89", "3-16-148410-0", "10 000 000",
+             "sk-learn-is-a-package-name", "3.141592653589", "00:1A:2B:3C:4D:5E", "abc::def"]
+    texts = [f"see {value}, then 12 more" for value in private + plain]
+    rows = replace_personal_data(documents(spark, texts), "k").orderBy("doc_id").collect()
+    for value, row in zip(private, rows):
+        new = re.fullmatch("see (.+), then 12 more", row["text"])
+        assert new and new[1] != value, value
+        if ":" not in value:
+            assert re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "0", new[1]))) == re.sub(
+                "[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "0", value)))
+    assert [r["text"] for r in rows[len(private):]] == texts[len(private):]
