@@ -1,8 +1,8 @@
 """License scans with templates that have optional and replaceable regions.
 
 A template is wording with markup: ``[...]`` may be left out, and ``{n-m}``
-stands for n to m words of any kind, such as a name or a year.  Each template
-becomes an automaton over words.  A text is accepted where all of the mandatory
+stands for n to m words of any kind, such as a name or a year, and ``#`` for a
+number.  Each template becomes an automaton over words.  A text is accepted where all of the mandatory
 wording follows word for word.
 """
 
@@ -24,23 +24,61 @@ PHRASES = {
     "apache license": "apache",
     "general public license": "gpl",
 }
-# Notices and grants of common licenses.
+_MIT_GRANT = ("permission is hereby granted free of charge to any person obtaining a copy of this software"
+              " and associated documentation files [the {1-1}] to deal in the software without restriction")
+_MIT = _MIT_GRANT + (
+    " including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of"
+    " the software and to permit persons to whom the software is furnished to do so subject to the following conditions"
+    " the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies"
+    " or substantial portions of the software the software is provided as is without warranty of any kind express or"
+    " implied including but not limited to the warranties of merchantability fitness for a particular purpose and"
+    " noninfringement in no event shall {1-12} be liable for any claim damages or other liability whether in an action of"
+    " contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in"
+    " the software")
+_BSD_GRANT = ("redistribution and use in source and binary forms with or without modification are permitted"
+              " provided that the following conditions are met")
+_BSD_SOURCE_AND_BINARY = _BSD_GRANT + (
+    " [#] redistributions of source code must retain the above copyright notice this list of conditions and the following"
+    " disclaimer [#] redistributions in binary form must reproduce the above copyright notice this list of conditions and"
+    " the following disclaimer in the documentation and or other materials provided with the distribution")
+_BSD_ADVERTISING = (" [#] all advertising materials mentioning features or use of this software must display the following"
+                    " acknowledgement this product includes software developed by {1-20}")
+_BSD_NAMES = (" [#] neither the name of {1-12} nor the names of {0-3} contributors may be used to endorse or promote products"
+              " derived from this software without specific prior written permission")
+_BSD_DISCLAIMER = (
+    " this software is provided by {1-12} as is and any express or implied warranties including but not limited to the"
+    " implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {1-12} be"
+    " liable for any direct indirect incidental special exemplary or consequential damages including but not limited to"
+    " procurement of substitute goods or services loss of use data or profits or business interruption however caused and"
+    " on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in"
+    " any way out of the use of this software even if advised of the possibility of such damage")
+
+
+def _quoted(template: str) -> list[str]:
+    """The template, and its form with typographic quotes, which count as parts of words."""
+    return [template, template.replace(" as is ", " “as is” ")]
+
+
+# Whole licenses, and notices that name or begin one.
 TEMPLATES = {
     "apache-2.0": ["apache license [version] 2 0"],
     "gpl-2.0": ["gnu general public license [as published by the free software foundation] [either] version 2"],
     "gpl-3.0": ["gnu general public license [as published by the free software foundation] [either] version 3"],
-    "cc-by": ["licensed under [a] [the] cc by {1-1} 0", "creative commons attribution {1-1} 0"],
-    "cc-by-nc": ["licensed under [a] [the] cc by nc {1-1} 0",
-                 "creative commons attribution noncommercial {1-1} 0"],
-    "cc-by-sa": ["licensed under [a] [the] cc by sa {1-1} 0",
-                 "creative commons attribution sharealike {1-1} 0"],
-    "mit": ["permission is hereby granted free of charge to any person obtaining a copy of this software"
-            " and associated documentation files [the software] to deal in the software without restriction"],
-    "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"
-            " provided that the following conditions are met"],
+    "cc-by": ["licensed under [a] [the] cc by # #", "creative commons attribution # #"],
+    "cc-by-nc": ["licensed under [a] [the] cc by nc # #",
+                 "creative commons attribution noncommercial # #"],
+    "cc-by-sa": ["licensed under [a] [the] cc by sa # #",
+                 "creative commons attribution sharealike # #"],
+    "mit": _quoted(_MIT),
+    "mit-grant": [_MIT_GRANT],
+    "bsd-2-clause": _quoted(_BSD_SOURCE_AND_BINARY + _BSD_DISCLAIMER),
+    "bsd-3-clause": _quoted(_BSD_SOURCE_AND_BINARY + _BSD_NAMES + _BSD_DISCLAIMER),
+    "bsd-4-clause": _quoted(_BSD_SOURCE_AND_BINARY + _BSD_ADVERTISING + _BSD_NAMES + _BSD_DISCLAIMER),
+    "bsd-grant": [_BSD_GRANT],
     "copyright": ["copyright [c] {1-8} all rights reserved"],
 }
 ANY = None
+NUMBER = b"#"  # never a word of a text
 # Lower-cases A-Z, keeps a-z, digits and all bytes of non-ASCII letters, and blanks the rest.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -71,7 +109,7 @@ class TokenAutomaton:
     def add(self, template: str, number: int) -> None:
         """Compile one template; it must begin with a mandatory word."""
         parts = re.findall(r"\[|\]|\{\d+-\d+\}|[^\s\[\]{}]+", template.lower())
-        if not parts or parts[0][0] in "[{":
+        if not parts or parts[0][0] in "[{#":
             raise ValueError(f"a template must begin with a mandatory word: {template!r}")
         at, opened = 0, []
         for part in parts:
@@ -110,7 +148,8 @@ class TokenAutomaton:
         ends: dict[int, int] = {}
         states = {0}
         for at in range(start, len(words)):
-            states = self._open([to for s in states for word in (words[at], ANY) for to in self.steps[s].get(word, ())])
+            kinds = (words[at], ANY, NUMBER) if words[at].isdigit() else (words[at], ANY)
+            states = self._open([to for s in states for word in kinds for to in self.steps[s].get(word, ())])
             if not states:
                 break
             for s in states & self.accepts.keys():
