@@ -11,8 +11,11 @@ powers of two, which need no padding.
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,7 @@ from pyspark.taskcontext import TaskContext
 from tokenizers import Tokenizer
 
 from ledgerline.llm import tables
+from ledgerline.llm.token_counts import byte_letters
 
 CAPACITY = 4_096
 END = 2
@@ -29,8 +33,10 @@ END = 2
 LEAST_GAP = 16
 # Tokens of a group: enough for close packing, and few enough for a worker's memory.
 GROUP_TOKENS = 4 << 20
-# Words whose ids a worker remembers (about 150 bytes each).
-REMEMBERED_WORDS = 500_000
+# Words, and parts of texts, whose ids a worker remembers (about 170 bytes each).
+REMEMBERED_WORDS = 1_000_000
+# ASCII punctuation except the apostrophe, which may belong to a contraction.
+_PUNCTUATION = string.punctuation.replace("'", "")
 
 Piece = tuple[int, int, int]  # document, start, length
 
@@ -106,29 +112,53 @@ def _powers_of_two(pieces: list[Piece]) -> list[list[Piece]]:
 
 
 class WordIds:
-    """Token ids of a ``tokenizers`` model that drops white space, with the ids of known words remembered.
+    """Token ids of a ``tokenizers`` model that drops white space and case, remembered for known words.
 
-    Such a model treats the parts between spaces alone, so a text's ids are those of its parts.
+    Such a model treats the parts between spaces alone, and within them runs of
+    letters that ASCII punctuation ends, so a text's ids are those of these words.
     """
 
     def __init__(self, model: bytes):
         self.model = Tokenizer.from_str(model.decode())
-        self.known: dict[str, bytes] = {}
+        self.merge, self.letters = self.model.model.tokenize, dict(enumerate(byte_letters()))
+        self.known_parts: dict[str, bytes] = {}
+        self.known_words: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers, without special tokens around them."""
-        parts = text.split(" ")
-        known = self.known
-        if new := [part for part in set(parts) if part not in known]:
+        parts, known = text.replace("\n", " ").split(" "), self.known_parts
+        if new := set(parts).difference(known):
             if len(known) + len(new) > REMEMBERED_WORDS:
                 known.clear()
-                new = list(set(parts))
-            for start in range(0, len(new), 10_000):
-                some = new[start:start + 10_000]
-                for part, found in zip(some, self.model.encode_batch_fast(some, add_special_tokens=False)):
-                    known[part] = np.array(found.ids, "<u4").tobytes()
+                new = set(parts)
+            split = {part: self._words(part) for part in new}
+            self._learn({word for words in split.values() for word in words})
+            for part, words in split.items():
+                known[part] = b"".join(map(self.known_words.__getitem__, words))
         return b"".join(map(known.__getitem__, parts))
 
+    @staticmethod
+    def _words(part: str) -> tuple[str, ...]:
+        """A run of letters, in lower case, and the punctuation after it; or the part as it is."""
+        letters = part.rstrip(_PUNCTUATION)
+        # Of Σ, the small form depends on its neighbours.
+        if not letters.isalpha() or "Σ" in letters or not is_normalized("NFC", letters):
+            return (part,)
+        return (letters.lower(),) if letters == part else (letters.lower(), part[len(letters):])
+
+    def _learn(self, words: set[str]) -> None:
+        known = self.known_words
+        new = list(words.difference(known))
+        if len(known) + len(new) > REMEMBERED_WORDS:
+            known.clear()
+            new = list(words)
+        for word in new:
+            if word.isalpha() and word == word.lower() and is_normalized("NFC", word):  # nothing to normalize or split
+                ids = [token.id for token in self.merge(word.encode().decode("latin-1").translate(self.letters))]
+            else:
+                ids = self.model.encode(word, add_special_tokens=False).ids
+            known[word] = array("I", ids).tobytes()
+
 
 @lru_cache(maxsize=1)
 def _word_ids(model: bytes) -> WordIds:

@@ -28,7 +28,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED_PARTS = 600_000
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in the vocabulary files: itself if printable, else one from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     others = iter(range(0x100, 0x200))
@@ -57,7 +57,7 @@ class TokenCounter:
     def __init__(self, model: bytes):
         spec = json.loads(model)
         vocab = spec["model"]["vocab"]
-        self.first = [vocab[letter] for letter in _byte_letters()]
+        self.first = [vocab[letter] for letter in byte_letters()]
         # Pair of symbols -> rank and merged symbol, each packed in one number.
         self.merges: dict[int, int] = {}
         for rank, pair in enumerate(spec["model"]["merges"]):
