@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import duckdb
@@ -28,30 +28,40 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.llm import tables
 from ledgerline.llm.token_counts import WORDS, independent_parts
 
-# Bytes of text, or of token ids, that one statement works on.
+# Bytes of text, or of token ids, that are worked on at a time.
 CHUNK_BYTES = 4 << 20
-# Words, and parts of texts, whose ids a worker remembers (about 200 bytes each).
-REMEMBERED_WORDS = 600_000
-
-# Rows stay in the order of ``symbols``: one thread works on them, and joins look them up in the other side.
+# Bytes of new words that one statement encodes, unless a single word is longer.
+STATEMENT_BYTES = 1 << 20
+# Words, and parts of texts that words make up, whose ids a worker remembers (about 180 bytes each).
+REMEMBERED_WORDS = REMEMBERED_PARTS = 800_000
+
+# A symbol keeps the place of its first byte, and every window is ordered by places.  The state holds one row
+# for each place, so a step replaces rows; -1 marks a symbol that has been joined to the one before.  A word
+# without a pair to contract is not handed on.
 ENCODE = """
-WITH RECURSIVE state(word, token, step) AS (
-  SELECT word, token, 0 FROM symbols
+WITH RECURSIVE state(place, word, token) USING KEY (place) AS (
+  SELECT place, word, token FROM symbols
   UNION ALL
   (WITH pairs AS MATERIALIZED (
-     SELECT word, token, step, merged
-     FROM (SELECT *, if(lead(word) OVER () = word, lead(token) OVER (), -1) AS following FROM state)
+     SELECT n, place, beyond, word, token, merged, token = following AS twins
+     FROM (SELECT *, row_number() OVER places AS n, lead(place) OVER places AS beyond,
+                  if(lead(word) OVER places = word, lead(token) OVER places, -1) AS following
+           FROM state WHERE token >= 0 WINDOW places AS (ORDER BY place))
      LEFT JOIN merges ON token = first AND following = second),
-   least AS (SELECT word, min(merged) AS least FROM pairs GROUP BY word HAVING least IS NOT NULL)
-   SELECT word, token, step + 1 FROM (
-     SELECT word, step, if(joined, merged, token) AS token, lag(joined, 1, false) OVER () AS absorbed
-     FROM (
-       -- Of places in a row, which overlap, every other one is joined, from the leftmost on.
-       SELECT *, here AND (n - max(if(here, 0, n)) OVER (ROWS UNBOUNDED PRECEDING)) % 2 = 1 AS joined
-       FROM (SELECT word, token, step, merged, coalesce(merged = least, false) AS here, row_number() OVER () AS n
-             FROM pairs JOIN least USING (word))))
-   WHERE NOT absorbed))
-SELECT word, token, step FROM state
+   least AS MATERIALIZED (SELECT word, min(merged) AS least FROM pairs GROUP BY word HAVING least IS NOT NULL),
+   found AS MATERIALIZED (SELECT n, place, beyond, merged, twins FROM pairs JOIN least USING (word) WHERE merged = least),
+   joined AS MATERIALIZED (
+     SELECT place, beyond, merged FROM found WHERE NOT twins
+     UNION ALL
+     -- In a run of equal symbols the pairs overlap: every other one is joined, from the leftmost on.
+     SELECT place, beyond, merged
+     FROM (SELECT *, row_number() OVER (PARTITION BY run ORDER BY n) AS nth
+           FROM (SELECT *, n - row_number() OVER (ORDER BY n) AS run FROM found WHERE twins))
+     WHERE nth % 2 = 1)
+   SELECT pairs.place, word, CASE WHEN before.beyond IS NOT NULL THEN -1 ELSE coalesce(here.merged, token) END
+   FROM pairs SEMI JOIN least USING (word)
+   LEFT JOIN joined AS here ON pairs.place = here.place LEFT JOIN joined AS before ON pairs.place = before.beyond))
+SELECT word, token FROM state WHERE token >= 0 ORDER BY place
 """
 DECODE = """
 SELECT text, string_agg(bytes, '' ORDER BY place) AS decoded
@@ -67,13 +77,12 @@ class ByteBpe:
         merges = [(pieces[p[:i]], pieces[p[i:]], rank) for p, rank in pieces.items() for i in range(1, len(p))
                   if p[:i] in pieces and p[i:] in pieces]
         self.first = np.array([pieces[bytes([b])] for b in range(256)], np.int32)
-        self.words, self.known = regex.compile(WORDS), {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        self.words, self.known_words, self.known_parts = regex.compile(WORDS), {}, {}
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB", "temp_directory": ""})
         # A byte is held as the character of the same number, as text can be strung together in order.
         vocabulary = pa.table({"token": pa.array(pieces.values(), pa.int32()),
                                "bytes": [piece.decode("latin-1") for piece in pieces]})
         merge_table = pa.table([pa.array(x, pa.int32()) for x in zip(*merges)], ["first", "second", "merged"])
-        self.db.execute("SET disabled_optimizers = 'join_order,build_side_probe_side'")
         self.db.register("given_vocabulary", vocabulary)
         self.db.register("given_merges", merge_table)
         self.db.execute("CREATE TABLE vocabulary AS FROM given_vocabulary")
@@ -83,29 +92,28 @@ class ByteBpe:
         """Encode words and remember their ids."""
         raw = [word.encode() for word in words]
         number = np.repeat(np.arange(len(raw), dtype=np.int32), [len(r) for r in raw])
-        self.db.register("symbols", pa.table({"word": number, "token": self.first[np.frombuffer(b"".join(raw), np.uint8)]}))
-        state = self.db.execute(ENCODE).fetchnumpy()
-        last = np.zeros(len(words), np.int32)
-        last[state["word"]] = state["step"]  # steps come in order, so each word's last one stays
-        final = state["step"] == last[state["word"]]
-        word, token = state["word"][final], state["token"][final]
-        ids = token[np.argsort(word, kind="stable")].astype("<u4").tobytes()
-        start = 0
-        for text, end in zip(words, (np.cumsum(np.bincount(word, minlength=len(words))) * 4).tolist()):
-            self.known[text] = ids[start:end]
+        self.db.register("symbols", pa.table({"place": np.arange(len(number), dtype=np.int32), "word": number,
+                                              "token": self.first[np.frombuffer(b"".join(raw), np.uint8)]}))
+        found = self.db.execute(ENCODE).fetchnumpy()
+        ids, start = found["token"].astype("<u4").tobytes(), 0
+        for text, end in zip(words, (np.cumsum(np.bincount(found["word"], minlength=len(words))) * 4).tolist()):
+            self.known_words[text] = ids[start:end]
             start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""
         split = [independent_parts(text, self.words) for text in texts]
-        distinct, known = set().union(*split), self.known
-        if len(known) + len(distinct) > REMEMBERED_WORDS:
+        distinct, known, known_words = set().union(*split), self.known_parts, self.known_words
+        if len(known) + len(distinct) > REMEMBERED_PARTS:
             known.clear()
-        new = {part: self.words.findall(part) for part in distinct if part not in known}
-        if words := list({word for found in new.values() for word in found if word not in known}):
-            self._learn(words)
-        for part, words in new.items():
-            known[part] = b"".join(map(known.__getitem__, words))
+        new = {part: self.words.findall(part) for part in distinct.difference(known)}
+        words = {word for found in new.values() for word in found}
+        if len(known_words) + len(words) > REMEMBERED_WORDS:
+            known_words.clear()
+        for some in _chunks(words.difference(known_words), STATEMENT_BYTES):
+            self._learn(some)
+        for part, found in new.items():
+            known[part] = b"".join(map(known_words.__getitem__, found))
         return [b"".join(map(known.__getitem__, parts)) for parts in split]
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
@@ -123,42 +131,56 @@ def _codec(ranks: bytes) -> ByteBpe:
     return ByteBpe(ranks)
 
 
-def _by_chunks(rows: pa.Array, work) -> list[bytes]:
-    """Apply ``work`` to values in lists of bounded size."""
-    out, chunk, size = [], [], 0
-    for value in rows:
-        chunk.append(value.as_py())
-        size += len(chunk[-1])
-        if size >= CHUNK_BYTES:
-            out += work(chunk)
-            chunk, size = [], 0
-    return out + (work(chunk) if chunk else [])
+def _chunks(values: Iterable, size: int) -> Iterator[list]:
+    """The values in lists that end once they hold ``size`` characters or bytes."""
+    chunk, held = [], 0
+    for value in values:
+        chunk.append(value)
+        held += len(value)
+        if held >= size:
+            yield chunk
+            chunk, held = [], 0
+    if chunk:
+        yield chunk
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
     """Token ids of ``docs`` (doc_id, text): doc_id and ``ids``, little-endian unsigned 32-bit integers.
 
     ``ranks`` is the content of a rank file, one base64 piece and its rank per
-    line.  NULL texts count as empty and have no tokens.  There are no special tokens.
+    line.  NULL texts count as empty and have no tokens.  There are no special
+    tokens.  Repeated rows, and rows without doc_id, are each encoded.  With
+    ``decoded``, the bytes that the ids stand for are added in the same pass.
     """
+    columns = ["doc_id", "ids"] + ["decoded"] * decoded
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(ranks)
         for batch in batches:
-            ids = _by_chunks(batch["text"], _codec(ranks).encode)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            start = 0
+            for texts in _chunks((text.as_py() for text in batch["text"]), CHUNK_BYTES):
+                ids = codec.encode(texts)
+                found = [batch["doc_id"].slice(start, len(texts)), pa.array(ids, pa.binary())]
+                if decoded:
+                    found.append(pa.array([b for some in _chunks(ids, CHUNK_BYTES) for b in codec.decode(some)], pa.binary()))
+                yield pa.RecordBatch.from_arrays(found, columns)
+                start += len(texts)
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        run, "doc_id long, ids binary")
+        run, "doc_id long, ids binary" + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """Add ``decoded``, the bytes that the ``ids`` of ``encoded`` (doc_id, ids) stand for."""
+    """The bytes, ``decoded``, that the ``ids`` of ``encoded`` (doc_id, ids) stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = _by_chunks(batch["ids"], _codec(ranks).decode)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.binary())],
-                                             ["doc_id", "ids", "decoded"])
+            start = 0
+            for ids in _chunks((found.as_py() for found in batch["ids"]), CHUNK_BYTES):
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, len(ids)), pa.array(_codec(ranks).decode(ids), pa.binary())],
+                                                 ["doc_id", "decoded"])
+                start += len(ids)
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, decoded binary")
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -170,6 +192,6 @@ def read_ranks(path: str | None = None) -> bytes:
 def document_tokens(spark: SparkSession, tables_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Per document, doc_id, n_tokens, and the SHA-256 of its token ids and of the bytes they decode to."""
     ranks = read_ranks(ranks_path)
-    found = decode(encode(tables.read(spark, tables_dir, "documents"), ranks), ranks)
+    found = encode(tables.read(spark, tables_dir, "documents"), ranks, decoded=True)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

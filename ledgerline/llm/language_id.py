@@ -10,6 +10,7 @@ languages.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -108,15 +109,16 @@ def train(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dims: i
     p = _softmax(logits * sharpness)
     right = p.max(axis=1)[p.argmax(axis=1) == target[kept]]
     least = float(np.quantile(right, rejected)) if len(right) else 0.0
-    return LanguageModel(languages, scores.astype(np.float32), bias, sharpness, min(least, 0.5))
+    return LanguageModel(languages, scores.astype(np.float32), bias, sharpness, least)
 
 
 def fit(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Train on a sample of ``docs`` (doc_id, text, lang) of at most ``texts_per_language`` texts a language.
 
-    Rows are chosen by a hash of ``doc_id``.  Each sampled text reaches the
-    driver as bucket counts, which are bounded however long the text is.
-    Rows without a language or without subwords teach nothing.
+    Rows are chosen by a hash of ``doc_id``.  One task learns from the bucket
+    counts of the sampled texts, which are bounded however long a text is, and
+    only the model reaches Spark's driver.  Rows without a language or without
+    subwords teach nothing.
     """
     labelled = docs.where("text is not null and lang is not null")
     sizes = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
@@ -133,9 +135,15 @@ def fit(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Langua
                                 "found": [a.astype(np.int32) for a, _ in pairs],
                                 "counts": [b.astype(np.int32) for _, b in pairs]})
 
-    rows = sample.mapInPandas(features, "doc_id long, lang string, found array<int>, counts array<int>").toArrow().to_pandas()
-    rows = rows[rows["found"].map(len) > 0].sort_values("doc_id")
-    return train(list(zip(rows["found"], rows["counts"])), list(rows["lang"]))
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if not (found := [batch[batch["found"].map(len) > 0] for batch in batches]):
+            return
+        rows = pd.concat(found).sort_values("doc_id")
+        yield pd.DataFrame({"model": [pickle.dumps(train(list(zip(rows["found"], rows["counts"])), list(rows["lang"])))]})
+
+    counted = sample.mapInPandas(features, "doc_id long, lang string, found array<int>, counts array<int>")
+    learned = counted.repartition(1).mapInPandas(learn, "model binary").first()
+    return pickle.loads(learned["model"]) if learned else train([], [])
 
 
 def language(text: str, model: LanguageModel) -> Column:

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import os
+import random
 
 import numpy as np
 import tiktoken
@@ -25,6 +26,23 @@ def test_ids_equal_the_library_and_decode_to_the_text(texts):
     assert CODEC.decode(ids) == [t.encode() for t in texts]
 
 
+def test_any_order_of_words_gives_the_same_ids():
+    """A batch of made-up words in shuffled orders, each order encoded by a codec that remembers nothing."""
+    rng = random.Random(2)
+    words = [" " + "".join(rng.choices("aeinrst ﷹé日", k=rng.randrange(1, 9))).strip() for _ in range(4_000)] + [" ﷹ"]
+    expected = {word: LIBRARY.encode_ordinary(word) for word in words}
+    for _ in range(30):
+        rng.shuffle(words)
+        CODEC.known_words.clear()
+        CODEC.known_parts.clear()
+        assert [np.frombuffer(x, "<u4").tolist() for x in CODEC.encode(words)] == [expected[word] for word in words]
+
+
+def test_a_word_of_many_letters():
+    word = "".join(random.Random(1).choices("abcdefgh", k=20_000))
+    assert np.frombuffer(CODEC.encode([word])[0], "<u4").tolist() == LIBRARY.encode_ordinary(word)
+
+
 def test_document_query(spark, tmp_path):
     texts = [None, "", " ", "a" * 20_000, "=-" * 3_000, "a   b \n c  ", "<|endoftext|>", "niño 12½ 日本 " * 4_000, "x\0y"]
     docs = documents(spark, texts).withColumnRenamed("source", "ids")
