@@ -43,8 +43,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document, as little-endian unsigned 32-bit integers, and their number."""
-    return encode(docs, read_ranks()).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """Token ids of each document, as little-endian unsigned 32-bit integers, their number, and the text they decode to."""
+    return encode(docs, read_ranks(), decoded=True).select(
+        "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [
