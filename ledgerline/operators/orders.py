@@ -13,7 +13,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
 
 from ledgerline.functions.keys import is_uuid_text, order_key
-from ledgerline.schemas import GENERATED_COLUMNS, MONEY, ORDER_COLUMNS
+from ledgerline.schemas import GENERATED_COLUMNS, MONEY, MONEY_IN, ORDER_COLUMNS
 
 MAX_EMAIL_CHARS = 255
 MAX_CURRENCY_CHARS = 3
@@ -146,6 +146,42 @@ def ingest_with_quarantine(feed: DataFrame, row_id: str = "_row_id", stage=None)
     return IngestResult(store=winners.drop(row_id), quarantine=bad.unionByName(losers))
 
 
+# What becomes of a landed row.  The first two are stored; ``superseded`` is a stored row that lost to a landed one.
+STORED_FATES = ("added", "replacing")
+
+
+def merge_landed(landed: DataFrame, held: DataFrame, row_id: str = "_row_id") -> DataFrame:
+    """What becomes of each row of a landed batch, given the stored rows with the same order ids.
+
+    ``landed`` carries a stable ``row_id``.  The tie rule picks a minimum, so it
+    may be applied batch by batch: the winner of the batch and the stored row
+    together is the winner of all rows so far, whatever the order of the batches.
+
+    Returns the order columns, ``violations`` and ``fate``: ``added`` (a new id),
+    ``replacing`` (wins over the stored row, which comes back as ``superseded``),
+    ``rule_violation``, ``duplicate_row`` (an exact copy of the winner) or
+    ``duplicate_key``.
+    """
+    valid = valid_rows(landed.select(*ORDER_COLUMNS, row_id)).withColumn("_new", F.lit(True))
+    stored = held.select(*ORDER_COLUMNS, F.lit(None).cast(landed.schema[row_id].dataType).alias(row_id),
+                         F.lit(False).alias("_new"))
+    every = valid.unionByName(stored)
+    # A stored row wins over an exact copy of it, since FALSE sorts first.
+    winners = every.groupBy("order_id").agg(F.min(_winner_key(["_new", row_id])).alias("_w"),
+                                            F.min("_new").alias("_only_new"))
+    same = F.struct(*ORDER_COLUMNS[1:]).eqNullSafe(F.struct(*[F.col(f"_w.{c}") for c in ORDER_COLUMNS[1:]]))
+    won = F.col("_new") & F.col("_w._new") & F.col(row_id).eqNullSafe(F.col(f"_w.{row_id}"))
+    fate = (F.when(won, F.when(F.col("_only_new"), F.lit("added")).otherwise(F.lit("replacing")))
+            .when(~F.col("_new"), F.when(F.col("_w._new"), F.lit("superseded")))   # NULL: stays stored
+            .when(same, F.lit("duplicate_row")).otherwise(F.lit("duplicate_key")))
+    amount = F.col("amount").cast(MONEY_IN).alias("amount")
+    kept = [amount if c == "amount" else F.col(c) for c in ORDER_COLUMNS]
+    decided = (every.join(winners, "order_id").withColumn("fate", fate).filter(F.col("fate").isNotNull())
+               .select(*kept, F.array().cast("array<string>").alias("violations"), "fate"))
+    broken = check_constraints(landed).select(*kept, "violations", F.lit("rule_violation").alias("fate"))
+    return decided.unionByName(broken)
+
+
 def check_primary_key(feed: DataFrame) -> DataFrame:
     """Order ids (lower-cased) found in two or more landed rows.
 
