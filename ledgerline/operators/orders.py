@@ -162,24 +162,25 @@ def merge_landed(landed: DataFrame, held: DataFrame, row_id: str = "_row_id") ->
     ``rule_violation``, ``duplicate_row`` (an exact copy of the winner) or
     ``duplicate_key``.
     """
-    valid = valid_rows(landed.select(*ORDER_COLUMNS, row_id)).withColumn("_new", F.lit(True))
-    stored = held.select(*ORDER_COLUMNS, F.lit(None).cast(landed.schema[row_id].dataType).alias(row_id),
-                         F.lit(False).alias("_new"))
-    every = valid.unionByName(stored)
+    no_rules = F.array().cast("array<string>")
+    stored = held.select("order_id", "customer_email", "order_date", F.col("amount").cast(MONEY_IN).alias("amount"),
+                         "currency", "created_at", F.lit(None).cast(landed.schema[row_id].dataType).alias(row_id),
+                         no_rules.alias("violations"), F.lit(False).alias("_new"))
+    every = (landed.select(*ORDER_COLUMNS, row_id, violations(landed).alias("violations"), F.lit(True).alias("_new"))
+             .unionByName(stored)
+             .withColumn("_id", F.when(F.size("violations") == 0, order_key(F.col("order_id")))))
     # A stored row wins over an exact copy of it, since FALSE sorts first.
-    winners = every.groupBy("order_id").agg(F.min(_winner_key(["_new", row_id])).alias("_w"),
-                                            F.min("_new").alias("_only_new"))
+    winners = (every.filter(F.col("_id").isNotNull()).groupBy("_id")
+               .agg(F.min(_winner_key(["_new", row_id])).alias("_w"), F.min("_new").alias("_only_new")))
     same = F.struct(*ORDER_COLUMNS[1:]).eqNullSafe(F.struct(*[F.col(f"_w.{c}") for c in ORDER_COLUMNS[1:]]))
-    won = F.col("_new") & F.col("_w._new") & F.col(row_id).eqNullSafe(F.col(f"_w.{row_id}"))
-    fate = (F.when(won, F.when(F.col("_only_new"), F.lit("added")).otherwise(F.lit("replacing")))
+    fate = (F.when(F.col("_id").isNull(), F.lit("rule_violation"))
             .when(~F.col("_new"), F.when(F.col("_w._new"), F.lit("superseded")))   # NULL: stays stored
+            .when(F.col(row_id).eqNullSafe(F.col(f"_w.{row_id}")),
+                  F.when(F.col("_only_new"), F.lit("added")).otherwise(F.lit("replacing")))
             .when(same, F.lit("duplicate_row")).otherwise(F.lit("duplicate_key")))
-    amount = F.col("amount").cast(MONEY_IN).alias("amount")
-    kept = [amount if c == "amount" else F.col(c) for c in ORDER_COLUMNS]
-    decided = (every.join(winners, "order_id").withColumn("fate", fate).filter(F.col("fate").isNotNull())
-               .select(*kept, F.array().cast("array<string>").alias("violations"), "fate"))
-    broken = check_constraints(landed).select(*kept, "violations", F.lit("rule_violation").alias("fate"))
-    return decided.unionByName(broken)
+    return (every.join(winners, "_id", "left")
+            .select(F.coalesce("_id", "order_id").alias("order_id"), *ORDER_COLUMNS[1:], "violations", fate.alias("fate"))
+            .filter(F.col("fate").isNotNull()))
 
 
 def check_primary_key(feed: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerline import schemas
+from ledgerline.functions.keys import order_key
 from ledgerline.operators import orders as order_ops
 from ledgerline.operators.joins import broadcast_checked
 from ledgerline.plans.context import RunFolder, Tables
@@ -120,7 +121,7 @@ class OrderStore:
         number = self.entries[-1]["number"] + 1 if self.entries else 1
         landed = landed.select(*ORDER_COLUMNS, F.struct("_metadata.file_path", "_metadata.row_index").alias("_row_id"))
         n_read = landed.count()
-        ids = order_ops.valid_rows(landed.select(*ORDER_COLUMNS)).select("order_id")
+        ids = landed.select(order_key(F.col("order_id")).alias("order_id"))
         held = self.orders(broadcast_checked(ids, known_rows=n_read))
         fate, seen = F.col("fate"), Observation(f"ingest_{number}")
         folder = self._folder("ingests", number)
