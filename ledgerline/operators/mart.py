@@ -170,6 +170,28 @@ def mart_orphans(orders: DataFrame, transactions: DataFrame, verifications: Data
     return no_tx.unionByName(tx_no_order).unionByName(tx_no_ver).unionByName(v_orphans)
 
 
+def payment_differences(orders: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Orders whose approved payments do not add up to their amount.
+
+    Payments are summed per order and currency before they meet the orders, so
+    an order with very many payments is not gathered in one task.  Payments
+    without an amount, or in another currency than the order's, cannot be
+    summed; they are counted in ``n_unsummed`` and make an order appear here.
+    """
+    payments = (transactions.filter(F.col("status") == "approved").groupBy(F.col("order_id"), F.col("currency").alias("_paid_in"))
+                .agg(F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("_n"), F.count("amount").alias("_n_amounts")))
+    same = F.col("currency") == F.col("_paid_in")
+    totals = (orders.select(F.col("id").alias("order_id"), "status", "currency", "amount").join(payments, "order_id", "left")
+              .groupBy("order_id", "status", "currency", "amount")
+              .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n_payments"),
+                   F.coalesce(F.sum(F.when(same, F.col("_n_amounts"))), F.lit(0)).alias("_n_summed"),
+                   F.coalesce(F.sum(F.when(same, F.col("_sum"))), F.lit(0)).cast("decimal(22,2)").alias("paid_total")))
+    return (totals.select("order_id", "status", "currency", "amount", "n_payments",
+                          (F.col("n_payments") - F.col("_n_summed")).alias("n_unsummed"), "paid_total",
+                          (F.col("paid_total") - F.col("amount")).cast("decimal(23,2)").alias("difference"))
+            .filter((F.col("difference") != 0) | F.col("difference").isNull() | (F.col("n_unsummed") > 0)))
+
+
 def verified_orders(transactions: DataFrame, verifications: DataFrame) -> DataFrame:
     """One row per order_id that a transaction names, and whether one of its transactions has a verification."""
     checked = verifications.select(F.col("transaction_id").alias("id"), F.lit(True).alias("_checked")).distinct()

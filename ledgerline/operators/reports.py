@@ -8,10 +8,11 @@ task before the shuffle.
 from __future__ import annotations
 
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from ledgerline.functions.money import amount_at_stored_rate
 from ledgerline.functions.times import seconds_between
+from ledgerline.operators.convert import asof_rate_conversion
 from ledgerline.operators.joins import broadcast_checked
 from ledgerline.schemas import SUM_MONEY
 
@@ -94,9 +95,8 @@ def unconvertible_currencies(store: DataFrame, pending_flags: DataFrame, dim: Da
 
     ``pending_flags`` is the store with a boolean ``pending`` column.
     """
-    # ``dim`` is the run's rate dimension, already size-checked for broadcast.
-    blocked = (pending_flags.join(F.broadcast(dim.select(F.col("currency").alias("_dc"))),
-                                  F.col("currency") == F.col("_dc"), "left_anti")
+    # ``dim`` is the run's rate dimension, marked for broadcast if its checked size allows it.
+    blocked = (pending_flags.join(dim.select(F.col("currency").alias("_dc")), F.col("currency") == F.col("_dc"), "left_anti")
                .groupBy("currency")
                .agg(F.count(F.lit(1)).alias("n_orders"), F.sum(F.col("pending").cast("long")).alias("n_pending")))
     fb = broadcast_checked(fallback.select(F.col("currency").alias("_fc")).distinct())
@@ -175,3 +175,23 @@ def rate_staleness_at_transfer(target: DataFrame) -> DataFrame:
                         .when(age < 0, F.lit("ahead"))
                         .when(age <= STALE_RATE_S, F.lit("current"))
                         .otherwise(F.lit("stale"))))
+
+
+def fx_differences(target: DataFrame, rebased: DataFrame, fallback_dim: DataFrame) -> DataFrame:
+    """Per month and currency, the EUR booked at transfer time against the value at order time.
+
+    Only orders with an order-time value enter the sums; a positive difference
+    means that the transfer's rate brought more.
+    """
+    orders = target.select("order_id", "order_date", F.col("original_amount").alias("amount"),
+                           F.col("original_currency").alias("currency"), F.col("amount_eur").alias("booked"))
+    valued = asof_rate_conversion(orders, rebased, fallback_dim, keep=("booked",))
+
+    def total(amount: str) -> Column:
+        of_valued = F.sum(F.when(F.col("amount_eur").isNotNull(), F.col(amount)))
+        return F.coalesce(of_valued, F.lit(0)).cast(SUM_MONEY)
+
+    sums = (valued.groupBy(F.trunc("order_date", "month").alias("month"), "original_currency")
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.count("amount_eur").alias("n_valued"),
+                 total("booked").alias("booked_eur"), total("amount_eur").alias("order_time_eur")))
+    return sums.withColumn("difference_eur", (F.col("booked_eur") - F.col("order_time_eur")).cast("decimal(21,2)"))

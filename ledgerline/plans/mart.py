@@ -79,6 +79,12 @@ def merchant_purchases_eur(spark: SparkSession, tables_dir: str, base: str = DEF
         rates.fallback_rate_dimension(t.fallback, base))
 
 
+def payment_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that their approved payments leave unpaid, pay short or pay twice."""
+    t = Tables(spark, tables_dir)
+    return mart.payment_differences(t.shop_orders, t.transactions)
+
+
 def mart_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load of the purchases mart: how many orders it uploaded first and how many again."""
     t = Tables(spark, tables_dir)

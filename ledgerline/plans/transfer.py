@@ -35,7 +35,10 @@ from ledgerline.operators.rates import _ts
 from ledgerline.plans.context import DEFAULT_BASE, DEFAULT_RUN_TS, RunFolder, Tables
 from ledgerline.session import join_path, path_exists
 from ledgerline.sources.literal import literal_rows
+from ledgerline.streaming.common import batch_dir, last_committed, read_batches, write_batch
 
+# Runs whose marks are read beside the ledger before it is written anew.
+FOLD_AFTER_RUNS = 24
 # A log of ledger marks; runs are numbered from 1, and the highest number holds for an order.
 LEDGER_LOG = StructType([*schemas.LEDGER.fields, StructField("run", LongType())])
 
@@ -124,6 +127,7 @@ class TransferState:
         self.spark = spark
         self.target_added = join_path(path, "target_added")
         self.ledger_log = join_path(path, "ledger_log")
+        self.ledger_bases = join_path(path, "ledger_bases")
 
     def target(self, start: DataFrame) -> DataFrame:
         """The target ``start`` with the rows added since."""
@@ -132,10 +136,28 @@ class TransferState:
         return start.unionByName(self.spark.read.schema(schemas.CONVERTED).parquet(self.target_added))
 
     def ledger(self, start: DataFrame) -> DataFrame:
-        """The ledger ``start`` with all later marks applied."""
+        """The ledger ``start``, or the newest folded one, with all later marks applied."""
         if not path_exists(self.spark, self.ledger_log):
             return start
-        return ledger_ops.apply_ledger_log(start, _read_log(self.spark, self.ledger_log), "run")
+        log = _read_log(self.spark, self.ledger_log)
+        if (folded := last_committed(self.spark, self.ledger_bases)) is not None:
+            start = read_batches(self.spark, batch_dir(self.ledger_bases, folded), schemas.LEDGER)
+            start, log = start.select(*schemas.LEDGER.fieldNames()), log.filter(F.col("run") > folded)
+        return ledger_ops.apply_ledger_log(start, log, "run")
+
+    def fold_ledger(self, start: DataFrame, after_runs: int = FOLD_AFTER_RUNS) -> bool:
+        """Write the ledger as a new base once ``after_runs`` runs have marked orders since the last one.
+
+        Later runs read the base and only the marks after it.  The base counts
+        from the moment it is fully written, so a stopped fold changes nothing.
+        """
+        if not path_exists(self.spark, self.ledger_log):
+            return False
+        last = _read_log(self.spark, self.ledger_log).agg(F.max("run")).first()[0] or 0
+        if last - (last_committed(self.spark, self.ledger_bases) or 0) < after_runs:
+            return False
+        write_batch(self.ledger(start), self.ledger_bases, last)
+        return True
 
     def reset(self, ids: DataFrame) -> None:
         """Make orders (order_id) pending again, for the next run to mark; their target rows stay."""
@@ -251,6 +273,8 @@ def transfer_orders(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
     res = run_transfer(spark, store=t.store, ledger=state.ledger(t.ledger), target=state.target(t.target),
                        payloads=t.payloads, fallback=t.fallback, run_ts=run_ts, target_path=state.target_added,
                        ledger_sink=append_ledger_log(state.ledger_log), work=work, base=base)
+    if state_path:
+        state.fold_ledger(t.ledger)
     return res.result
 
 

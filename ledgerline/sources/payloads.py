@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import MapType, StringType, StructField, StructType, VariantType
 
 RATES_ENDPOINT = "latest.json"
 CATALOGUE_ENDPOINT = "currencies.json"
@@ -21,7 +21,7 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 # Fields of a rate body the jobs use; others (disclaimer, license) are ignored.
 RATE_BODY = StructType([
-    StructField("timestamp", LongType(), True),
+    StructField("timestamp", VariantType(), True),
     StructField("base", StringType(), True),
     StructField("rates", MapType(StringType(), VariantType(), True), True),
 ])
@@ -42,6 +42,19 @@ def number_or_null(v: Column) -> Column:
 EPOCH = "1970-01-01 00:00:00"
 
 
+# Epoch seconds from here on lie beyond the year 9999.
+MAX_EPOCH = 253_402_300_800
+
+
+def is_one_value(body: Column) -> Column:
+    """TRUE when a body is one JSON value.
+
+    Parsers stop at the end of the first object; in brackets, text after it
+    makes the body invalid or gives a second element.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def epoch_to_utc(seconds: Column) -> Column:
     """Epoch seconds as a zoneless UTC wall-clock time, whatever the session zone.
 
@@ -63,14 +76,15 @@ def rate_payloads(payloads: DataFrame) -> DataFrame:
     """
     parsed = (payloads.filter(F.col("endpoint") == RATES_ENDPOINT)
               .withColumn("_body", F.from_json("payload", RATE_BODY)))
-    rates, ts = F.col("_body.rates"), F.col("_body.timestamp")
+    rates, ts = F.col("_body.rates"), number_or_null(F.col("_body.timestamp"))
+    ts = F.when(F.abs(ts) < MAX_EPOCH, ts)
     return parsed.select(
         "payload_id", "fetched_at", "http_status", "payload",
         epoch_to_utc(ts).alias("snapshot_ts"),
         F.col("_body.base").alias("base"),
         rates.alias("rates"),
         F.when(F.col("http_status") != HTTP_OK, F.lit("http_error"))
-        .when(rates.isNull() & F.try_parse_json("payload").isNull(), F.lit("unparseable"))
+        .when(~is_one_value(F.col("payload")), F.lit("unparseable"))
         .when(rates.isNull(), F.lit("no_rates_object"))
         .when(F.size(F.map_keys(rates)) > F.size(F.array_distinct(F.map_keys(rates))), F.lit("repeated_currency"))
         .when(ts.isNull(), F.lit("no_timestamp"))
@@ -90,6 +104,5 @@ def catalogue_payloads(payloads: DataFrame) -> DataFrame:
     """
     ok = payloads.filter((F.col("endpoint") == CATALOGUE_ENDPOINT) & (F.col("http_status") == HTTP_OK))
     return (ok.select("payload_id", "fetched_at", "payload", F.from_json("payload", CATALOGUE_BODY).alias("codes"))
-            # Parsers stop at the end of the object; in brackets, text after it makes the body invalid.
-            .filter(F.col("codes").isNotNull() & (F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1))
+            .filter(F.col("codes").isNotNull() & is_one_value(F.col("payload")))
             .select("payload_id", "fetched_at", "codes"))

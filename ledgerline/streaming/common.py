@@ -39,6 +39,12 @@ def committed(spark: SparkSession, root: str, batch_id: int) -> bool:
     return bool(_committed_folders(spark, join_path(batch_dir(root, batch_id), "attempt=*")))
 
 
+def last_committed(spark: SparkSession, root: str) -> int | None:
+    """The highest number of a batch that was fully written under ``root``."""
+    folders = _committed_folders(spark, join_path(root, "batch_id=*", "attempt=*"))
+    return max((int(folder.split("/batch_id=")[-1].split("/")[0]) for folder in folders), default=None)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder (an empty batch still commits).
 

@@ -131,3 +131,17 @@ def test_unusable_rate_and_catalogue_responses(spark, tmp_path):
     assert [r.payload_id for r in catalogue_payloads(payloads).collect()] == [3]
     payloads.write.parquet(f"{tmp_path}/api_payloads.parquet")
     assert rate_snapshots(spark, str(tmp_path)).count() == 0
+
+
+def test_text_after_the_object_and_timestamps_with_a_fraction(spark):
+    good = body(T0, {"EUR": 0.8})
+    at = int((T0 - EPOCH).total_seconds())
+    cases = {1: good + " trailing", 2: good + good, 3: good.replace(str(at), f"{at}.0"), 4: good.replace(str(at), f"{at + 1}.5"),
+             5: good.replace(str(at), f'"{at}"'), 6: good.replace(str(at), "1e300"), 7: "", 8: None, 9: good + "\n"}
+    p = payloads(spark, [(i, "latest.json", T0 + timedelta(hours=i), 200, text) for i, text in cases.items()])
+    res = ops.rate_snapshots_with_quarantine(p)
+    assert {r.payload_id: r.snapshot_ts for r in res.rates.collect()} == {
+        3: T0, 4: T0 + timedelta(seconds=1.5)}
+    assert {r.payload_id: r.problem for r in res.quarantine.collect()} == {
+        1: "unparseable", 2: "unparseable", 5: "no_timestamp", 6: "no_timestamp", 7: "unparseable", 8: "unparseable",
+        9: "duplicate_snapshot"}

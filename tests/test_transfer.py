@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
+import pyspark.sql.functions as F
 import pytest
 
 from ledgerline import schemas
@@ -11,7 +12,7 @@ from ledgerline.operators import orders as order_ops
 from ledgerline.operators.rates import MissingRates
 from ledgerline.plans.context import RunFolder
 from ledgerline.plans.transfer import run_transfer
-from tests.helpers import feed, uid
+from tests.helpers import feed, sorted_rows, uid
 
 RUN = "2025-07-01 00:00:00"
 T = datetime(2025, 6, 1)
@@ -186,6 +187,33 @@ def test_next_run_continues_from_the_last_one(spark, world):
     assert run("2025-07-01 03:00:00") == {}
 
 
+def test_folding_the_ledger_log_changes_nothing(spark, tmp_path):
+    from ledgerline.plans.transfer import TransferState, _append_marks
+    start = spark.createDataFrame([(uid(1), True, T), (uid(2), None, None), (uid(3), False, None)], schemas.LEDGER)
+    state = TransferState(spark, str(tmp_path / "state"))
+    assert not state.fold_ledger(start, after_runs=1)
+
+    def mark(n, hour):
+        _append_marks(spark.createDataFrame([(uid(n),)], "order_id string"), state.ledger_log, True,
+                      F.lit(f"2025-07-01 0{hour}:00:00"))
+
+    mark(2, 1)
+    mark(4, 2)
+    state.reset(spark.createDataFrame([(uid(4),)], "order_id string"))
+    before = sorted_rows(state.ledger(start))
+    assert not state.fold_ledger(start, after_runs=4)
+    # A fold that was stopped has no marker of a finished write, so it is not read.
+    start.limit(1).write.parquet(f"{state.ledger_bases}/batch_id=3/attempt=stopped")
+    (tmp_path / "state/ledger_bases/batch_id=3/attempt=stopped/_SUCCESS").unlink()
+    assert sorted_rows(state.ledger(start)) == before
+    assert state.fold_ledger(start, after_runs=3) and not state.fold_ledger(start, after_runs=1)
+    folded = state.ledger(start.limit(0))  # the base holds the starting ledger too
+    assert sorted_rows(folded) == before
+    mark(4, 5)
+    after = {r.order_id: r.processed for r in state.ledger(start).collect()}
+    assert after == {uid(1): True, uid(2): True, uid(3): False, uid(4): True}
+
+
 def test_generated_batches_join_the_store_once(spark, world):
     from ledgerline.plans.orders import BatchRejected, generate_orders
     body = json.dumps({"EUR": "Euro", "USD": "US Dollar"})  # a made-up catalogue response
