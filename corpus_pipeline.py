@@ -6,6 +6,8 @@ return rows with the columns of the documents table.
 
 from __future__ import annotations
 
+import secrets
+
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +40,11 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data with surrogates."""
-    return replace_personal_data(docs, key="change-me")
+    """Replace personal data with surrogates, keyed by the setting ``spark.ledgerline.surrogateKey``.
+
+    Without it each run draws a key of its own, so nobody can link its surrogates back.
+    """
+    return replace_personal_data(docs, key=spark.conf.get("spark.ledgerline.surrogateKey", None) or secrets.token_hex(32))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
