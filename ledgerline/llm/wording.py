@@ -6,14 +6,24 @@ import numpy as np
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SHIFT = np.uint64(31)
+_PRIME = np.uint64((1 << 31) - 1)
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    """Powers of ``base`` modulo the prime, from 0 on; ``size`` is a power of two."""
+    out = np.ones(1, np.uint64)
+    while len(out) < size:
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), int(_PRIME))) % _PRIME])
+    return out.astype(np.uint32)
 
 
 class Fingerprints:
     """64-bit fingerprints of any runs of words of a text, from one pass over its bytes.
 
-    A run's bytes are the coefficients of a polynomial modulo 2**64.  With the
-    running sums of its terms, the value of any run is one subtraction, and a
-    multiplication moves the run to the start.
+    A run's bytes are the coefficients of two polynomials, one modulo 2**64 and
+    one modulo a prime.  With the running sums of its terms, the value of any
+    run is one subtraction, and a multiplication moves the run to the start.
+    Modulo 2**64 alone, some patterns of 1,024 letters agree whatever the base is.
     """
 
     def __init__(self, seed: int):
@@ -21,7 +31,10 @@ class Fingerprints:
         self._codes = rng.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
         self._base = int(rng.integers(0, 1 << 60)) * 8 + 5
         self._inverse = pow(self._base, -1, 1 << 64)
+        self._prime_codes = rng.integers(1, int(_PRIME), 256, np.uint64)
+        self._prime_base = int(rng.integers(1 << 20, int(_PRIME)))
         self._powers = self._back = np.ones(1, np.uint64)
+        self._prime_powers = self._prime_back = np.ones(1, np.uint32)
 
     def _reach(self, n: int) -> None:
         if len(self._powers) < n:
@@ -30,18 +43,25 @@ class Fingerprints:
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
                 setattr(self, name, np.multiply.accumulate(steps))
+            self._prime_powers = _powers(self._prime_base, size)
+            self._prime_back = _powers(pow(self._prime_base, -1, int(_PRIME)), size)
 
-    def sums(self, text: bytes) -> np.ndarray:
-        """Running sums of a text's terms, with a leading 0."""
+    def sums(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Running sums of a text's terms in both polynomials, each with a leading 0."""
         raw = np.frombuffer(text, np.uint8)
         self._reach(len(raw) + 1)
-        out = np.zeros(len(raw) + 1, np.uint64)
+        out, prime = np.zeros(len(raw) + 1, np.uint64), np.zeros(len(raw) + 1, np.uint64)
         np.cumsum(self._codes[raw] * self._powers[:len(raw)], out=out[1:])
-        return out
+        terms = self._prime_codes[raw] * self._prime_powers[:len(raw)]
+        # As 2**31 is 1 modulo the prime, this leaves 32 bits, of which four billion add up without overflow.
+        np.cumsum((terms & _PRIME) + (terms >> _SHIFT), out=prime[1:])
+        return out, prime
 
-    def runs(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def runs(self, sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Fingerprints of the bytes from each start to each end."""
-        value = (sums[ends] - sums[starts]) * self._back[starts]
+        whole, prime = sums
+        rest = (prime[ends] - prime[starts]) % _PRIME * self._prime_back[starts] % _PRIME
+        value = (whole[ends] - whole[starts]) * self._back[starts] ^ rest * _MIX
         value = (value ^ (value >> _SHIFT)) * _MIX
         return value ^ (value >> _SHIFT)
 
