@@ -49,3 +49,16 @@ def test_odd_rows(spark, tmp_path):
     assert found == [(2, 1, 0), (3, 1, 0), (5, 1, 100_000)]
     none = folder(tmp_path / "no", documents=documents(spark, []), benchmark=items.limit(0))
     assert document_leaks(spark, none).count() == 0
+
+
+def test_swapped_halves_unspaced_scripts_and_rows_without_id(spark, tmp_path):
+    first, second = (" ".join(f"{c}{i}" for i in range(30)) for c in "pq")
+    # Made-up Chinese and Thai sentences, each a single run of letters.
+    chinese, thai = "水在标准大气压下的沸点是一百度", "น้ำเดือดที่อุณหภูมิหนึ่งร้อยองศา"
+    rows = [(0, f"x y {second} {first} z"), (1, f"他说{chinese}吗"), (2, f"ก {thai}"), (3, "他说今天的天气很好所以我们去公园"),
+            (None, f"{first} {second}"), (None, "nothing of the kind in this row"), (4, first), (4, f"{first} {second}")]
+    items = [(1, f"{first} {second}", None), (2, chinese, None), (3, thai, None)]
+    path = folder(tmp_path, documents=spark.createDataFrame(rows, "doc_id long, text string"),
+                  benchmark=spark.createDataFrame(items, ITEMS))
+    found = document_leaks(spark, path).collect()
+    assert sorted(((r["doc_id"], r["item_id"]) for r in found), key=str) == [(0, 1), (1, 2), (2, 3), (4, 1), (None, 1)]
