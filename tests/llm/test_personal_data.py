@@ -65,3 +65,28 @@ def test_forms_of_phone_numbers_addresses_and_keys(spark):
             assert re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "0", new[1]))) == re.sub(
                 "[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "0", value)))
     assert [r["text"] for r in rows[len(private):]] == texts[len(private):]
+
+
+def test_a_number_has_one_surrogate_in_all_its_forms(spark):
+    # Made-up numbers.
+    texts = ["call 487-555-7209", "call (487) 555-7209", "call 487.555.7209", "call +1 487 555 7209", "call 1-487-555-7209",
+             "card 4785 3805 9239 1139", "card 4785380592391139", "card 4785-3805-9239-1139"]
+    found = [re.sub(r"\D", "", r["text"]) for r in replace_personal_data(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    assert len({n[-10:] for n in found[:5]}) == 1 and len(set(found[5:])) == 1
+    assert found[0] != "4875557209" and found[5] != "4785380592391139"
+
+
+def test_later_surnames_follow_the_name(spark):
+    text = "Miller? Mrs. Anna Miller met Dr. Weiss. Miller left, Weiss stayed; Millers and McMiller are others."
+    other = "Miller is no one's name here."
+    rows = replace_personal_data(documents(spark, [text, other]), "k").orderBy("doc_id").collect()
+    match = re.fullmatch(r"(\w+)\? Mrs\. (\w+) (\w+) met Dr\. (\w+)\. (\w+) left, (\w+) stayed; Millers and McMiller are others\.",
+                         rows[0]["text"])
+    assert match[1] == match[3] == match[5] != "Miller" and match[4] == match[6] != "Weiss" and match[2] != "Anna"
+    assert rows[1]["text"] == other
+
+
+def test_more_entities_than_surrogates_of_the_first_draw(spark):
+    # One-letter addresses: the first draw has 2,600 surrogates.
+    docs = spark.range(5_000).selectExpr("id doc_id", "concat('a@h', id, '.example.com') text")
+    assert replace_personal_data(docs, "k").select("text").distinct().count() == 5_000
