@@ -35,8 +35,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return _without(docs, find_leaks(docs, tables.read(spark, tables_dir, "benchmark")))
+    """Drop documents that hold a benchmark item, also those without a doc_id."""
+    leaks = find_leaks(docs, tables.read(spark, tables_dir, "benchmark")).select(
+        F.col("doc_id").alias("leak_id"), "text_hash").distinct()
+    leaking = (F.xxhash64(docs["text"]) == leaks["text_hash"]) & docs["doc_id"].eqNullSafe(leaks["leak_id"])
+    return docs.join(leaks, leaking, "left_anti")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
