@@ -2,19 +2,57 @@
 
 from __future__ import annotations
 
+from itertools import accumulate, repeat
+
 import numpy as np
 
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SHIFT = np.uint64(31)
-_PRIME = np.uint64((1 << 31) - 1)
+_PRIME = (1 << 31) - 1
+# Bytes of a text handled at a time, so that a long text needs no more than its running sums.
+_BLOCK = 1 << 16
+
+
+def _powers(base: int, n: int, modulus: int) -> np.ndarray:
+    """The first ``n`` powers of ``base``, from 1 on."""
+    return np.fromiter(accumulate(repeat(base, n - 1), lambda x, y: x * y % modulus, initial=1), np.uint64, n)
+
+
+class _Polynomial:
+    """Values of runs of bytes, taken as coefficients of a polynomial modulo ``modulus``."""
+
+    def __init__(self, rng: np.random.Generator, modulus: int, base: int):
+        self.modulus, self.base, self.inverse = modulus, base, pow(base, -1, modulus)
+        self.codes = rng.integers(0, 1 << 30, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+        self.powers, self.back = (_powers(x, _BLOCK, modulus) for x in (base, self.inverse))
+
+    def _reduced(self, values: np.ndarray) -> np.ndarray:
+        return values if self.modulus == 1 << 64 else values % np.uint64(self.modulus)
+
+    def _folded(self, values: np.ndarray) -> np.ndarray:
+        """As ``_reduced`` but faster, as 2**31 is 1 modulo the prime; the result may exceed the prime a little."""
+        return values if self.modulus == 1 << 64 else (values & np.uint64(_PRIME)) + (values >> _SHIFT)
 
+    def sums(self, raw: np.ndarray) -> np.ndarray:
+        """Running sums of the terms, with a leading 0."""
+        out = np.zeros(len(raw) + 1, np.uint64 if self.modulus == 1 << 64 else np.uint32)
+        for at in range(0, len(raw), _BLOCK):
+            part = raw[at:at + _BLOCK]
+            terms = self._folded(self.codes[part] * self.powers[:len(part)])
+            if at:
+                terms = self._folded(terms * np.uint64(pow(self.base, at, self.modulus)))
+            terms[:1] += out[at]
+            out[at + 1:at + 1 + len(part)] = self._folded(np.cumsum(terms))
+        return out
 
-def _powers(base: int, size: int) -> np.ndarray:
-    """Powers of ``base`` modulo the prime, from 0 on; ``size`` is a power of two."""
-    out = np.ones(1, np.uint64)
-    while len(out) < size:
-        out = np.concatenate([out, out * np.uint64(pow(base, len(out), int(_PRIME))) % _PRIME])
-    return out.astype(np.uint32)
+    def runs(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The value of each run, moved to the start of the text."""
+        value = self._reduced(sums[ends].astype(np.uint64) + np.uint64(2 * self.modulus % (1 << 64)) - sums[starts])
+        value = self._reduced(value * self.back[starts % _BLOCK])
+        if len(sums) <= _BLOCK:
+            return value
+        steps = _powers(pow(self.inverse, _BLOCK, self.modulus), len(sums) // _BLOCK + 1, self.modulus)
+        return self._reduced(value * steps[starts // _BLOCK])
 
 
 class Fingerprints:
@@ -28,40 +66,17 @@ class Fingerprints:
 
     def __init__(self, seed: int):
         rng = np.random.default_rng(seed)
-        self._codes = rng.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-        self._base = int(rng.integers(0, 1 << 60)) * 8 + 5
-        self._inverse = pow(self._base, -1, 1 << 64)
-        self._prime_codes = rng.integers(1, int(_PRIME), 256, np.uint64)
-        self._prime_base = int(rng.integers(1 << 20, int(_PRIME)))
-        self._powers = self._back = np.ones(1, np.uint64)
-        self._prime_powers = self._prime_back = np.ones(1, np.uint32)
-
-    def _reach(self, n: int) -> None:
-        if len(self._powers) < n:
-            size = 1 << (n - 1).bit_length()
-            for name, base in (("_powers", self._base), ("_back", self._inverse)):
-                steps = np.full(size, base, np.uint64)
-                steps[0] = 1
-                setattr(self, name, np.multiply.accumulate(steps))
-            self._prime_powers = _powers(self._prime_base, size)
-            self._prime_back = _powers(pow(self._prime_base, -1, int(_PRIME)), size)
+        self._wide = _Polynomial(rng, 1 << 64, int(rng.integers(0, 1 << 60)) * 8 + 5)
+        self._prime = _Polynomial(rng, _PRIME, int(rng.integers(1 << 20, _PRIME)))
 
     def sums(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Running sums of a text's terms in both polynomials, each with a leading 0."""
+        """Running sums of a text's terms in both polynomials."""
         raw = np.frombuffer(text, np.uint8)
-        self._reach(len(raw) + 1)
-        out, prime = np.zeros(len(raw) + 1, np.uint64), np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(self._codes[raw] * self._powers[:len(raw)], out=out[1:])
-        terms = self._prime_codes[raw] * self._prime_powers[:len(raw)]
-        # As 2**31 is 1 modulo the prime, this leaves 32 bits, of which four billion add up without overflow.
-        np.cumsum((terms & _PRIME) + (terms >> _SHIFT), out=prime[1:])
-        return out, prime
+        return self._wide.sums(raw), self._prime.sums(raw)
 
     def runs(self, sums: tuple[np.ndarray, np.ndarray], starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Fingerprints of the bytes from each start to each end."""
-        whole, prime = sums
-        rest = (prime[ends] - prime[starts]) % _PRIME * self._prime_back[starts] % _PRIME
-        value = (whole[ends] - whole[starts]) * self._back[starts] ^ rest * _MIX
+        value = self._wide.runs(sums[0], starts, ends) ^ self._prime.runs(sums[1], starts, ends) * _MIX
         value = (value ^ (value >> _SHIFT)) * _MIX
         return value ^ (value >> _SHIFT)
 

@@ -20,7 +20,7 @@ def test_fingerprints_tell_parity_patterns_apart():
 
 def test_equal_runs_have_equal_fingerprints():
     rng = random.Random(8)
-    words = [rng.choice(["a", "b", "cc", "ddd"]) for _ in range(5_000)]
+    words = [rng.choice(["a", "b", "cc", "ddd"]) for _ in range(90_000)]  # more than two blocks of bytes
     text = " ".join(words).encode()
     starts, ends = word_bounds(text)
     prints = Fingerprints(3)
