@@ -16,7 +16,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, Window
 
 from ledgerline.operators.convert import asof_rate_conversion
-from ledgerline.operators.joins import BROADCAST_MAX_ROWS
+from ledgerline.operators.joins import BROADCAST_MAX_ROWS, broadcast_checked
 from ledgerline.schemas import SUM_MONEY
 from ledgerline.session import checkpoint_root
 
@@ -94,9 +94,19 @@ def _delta_where(orders: DataFrame, transactions: DataFrame, verifications: Data
     if keys.count() > BROADCAST_MAX_ROWS:
         return (classified_rows(orders, transactions, verifications, purchases).filter(cond)
                 .select(*_columns(orders, transactions, verifications)))
+    return rows_with_keys(orders, transactions, verifications, keys)
+
+
+def rows_with_keys(orders: DataFrame, transactions: DataFrame, verifications: DataFrame, keys: DataFrame) -> DataFrame:
+    """The purchase rows of ``keys`` (orders_id, transactions_id, verification_id).
+
+    Few keys are broadcast, so that only the wide rows they name are shuffled.
+    """
+    n_keys = keys.count()
 
     def named(df: DataFrame, key: str) -> DataFrame:
-        return df.join(F.broadcast(keys.select(F.col(key).alias("id"))), "id", "left_semi").select(*df.columns)
+        wanted = broadcast_checked(keys.select(F.col(key).alias("id")), BROADCAST_MAX_ROWS, n_keys)
+        return df.join(wanted, "id", "left_semi").select(*df.columns)
 
     return purchase_rows(named(orders, "orders_id"), named(transactions, "transactions_id"),
                          named(verifications, "verification_id"))
