@@ -20,6 +20,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgerline.llm import tables
+from ledgerline.llm.memory import releasing
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -141,8 +142,8 @@ def fit(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Langua
         rows = pd.concat(found).sort_values("doc_id")
         yield pd.DataFrame({"model": [pickle.dumps(train(list(zip(rows["found"], rows["counts"])), list(rows["lang"])))]})
 
-    counted = sample.mapInPandas(features, "doc_id long, lang string, found array<int>, counts array<int>")
-    learned = counted.repartition(1).mapInPandas(learn, "model binary").first()
+    counted = sample.mapInPandas(releasing(features), "doc_id long, lang string, found array<int>, counts array<int>")
+    learned = counted.repartition(1).mapInPandas(releasing(learn), "model binary").first()
     return pickle.loads(learned["model"]) if learned else train([], [])
 
 
@@ -152,13 +153,14 @@ def language(text: str, model: LanguageModel) -> Column:
     Text that is NULL or has no letter is ``und`` with score 0.  ``sure`` is
     false for it and for texts below the model's least confidence.
     """
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        found = [model.predict(t) if t is not None else (UNDETERMINED, 0.0) for t in texts]
-        return pd.DataFrame({"lang": [lang for lang, _ in found], "score": [p for _, p in found],
-                             "sure": [lang != UNDETERMINED and p >= model.least for lang, p in found]})
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            found = [model.predict(t) if t is not None else (UNDETERMINED, 0.0) for t in texts]
+            yield pd.DataFrame({"lang": [lang for lang, _ in found], "score": [p for _, p in found],
+                                "sure": [lang != UNDETERMINED and p >= model.least for lang, p in found]})
 
     lettered = F.when(F.col(text).rlike(r"\p{L}"), F.col(text).cast("binary"))
-    return F.pandas_udf(predict, "lang string, score double, sure boolean")(lettered)
+    return F.pandas_udf(releasing(predict), "lang string, score double, sure boolean")(lettered)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

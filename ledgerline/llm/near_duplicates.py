@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm import tables
 from ledgerline.llm.components import connected_components
+from ledgerline.llm.memory import releasing
 from ledgerline.llm.wording import Fingerprints, shingles
 
 REGISTERS = 128  # a power of two
@@ -202,7 +203,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     sketches = tables.staged(texts.mapInArrow(
-        _sketch, "doc_id long, n_shingles long, same binary, registers binary, bands array<long>"), "near-sketches")
+        releasing(_sketch), "doc_id long, n_shingles long, same binary, registers binary, bands array<long>"), "near-sketches")
     known = sketches.where("doc_id is not null")
     first = known.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first"))
     own = known.join(first, known["doc_id"] == first["first"], "left_semi").dropDuplicates(["doc_id"])
