@@ -26,11 +26,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm import tables
+from ledgerline.llm.memory import release, releasing
 from ledgerline.llm.token_counts import WORDS, independent_parts
 
 # Bytes of text, or of token ids, that are worked on at a time.
 CHUNK_BYTES = 4 << 20
-# Bytes of new words that one statement encodes, unless a single word is longer.
+# Bytes of new words that one statement encodes, or of token ids that it decodes, unless a single value is longer.
 STATEMENT_BYTES = 1 << 20
 # Words, and parts of texts that words make up, whose ids a worker remembers (about 180 bytes each).
 REMEMBERED_WORDS = REMEMBERED_PARTS = 800_000
@@ -162,12 +163,13 @@ def encode(docs: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
                 ids = codec.encode(texts)
                 found = [batch["doc_id"].slice(start, len(texts)), pa.array(ids, pa.binary())]
                 if decoded:
-                    found.append(pa.array([b for some in _chunks(ids, CHUNK_BYTES) for b in codec.decode(some)], pa.binary()))
+                    found.append(pa.array([b for some in _chunks(ids, STATEMENT_BYTES) for b in codec.decode(some)], pa.binary()))
                 yield pa.RecordBatch.from_arrays(found, columns)
                 start += len(texts)
+                release()
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        run, "doc_id long, ids binary" + ", decoded binary" * decoded)
+        releasing(run), "doc_id long, ids binary" + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -175,12 +177,12 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
-            for ids in _chunks((found.as_py() for found in batch["ids"]), CHUNK_BYTES):
+            for ids in _chunks((found.as_py() for found in batch["ids"]), STATEMENT_BYTES):
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, len(ids)), pa.array(_codec(ranks).decode(ids), pa.binary())],
                                                  ["doc_id", "decoded"])
                 start += len(ids)
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, decoded binary")
+    return encoded.select("doc_id", "ids").mapInArrow(releasing(run), "doc_id long, decoded binary")
 
 
 def read_ranks(path: str | None = None) -> bytes:

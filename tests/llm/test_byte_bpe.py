@@ -4,11 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerline.llm.byte_bpe import ByteBpe, document_tokens, read_ranks
+from ledgerline.llm.byte_bpe import ByteBpe, document_tokens, encode, read_ranks
 from ledgerline.llm.token_counts import WORDS
 from tests.llm.helpers import documents, folder
 
@@ -53,3 +54,20 @@ def test_document_query(spark, tmp_path):
         assert row["ids_sha256"] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row["decoded_sha256"] == hashlib.sha256((text or "").encode()).hexdigest()
     assert document_tokens(spark, folder(tmp_path / "no", documents=documents(spark, []))).count() == 0
+
+
+def test_long_batches_are_decoded_in_small_statements(spark, monkeypatch):
+    class Rows:
+        """Runs the work of a task here, on one batch."""
+
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, work, _):
+            return list(work(iter([pa.RecordBatch.from_pydict({"doc_id": list(range(40)), "text": ["a b " * 12_500] * 40})])))
+
+    sizes, decode = [], ByteBpe.decode
+    monkeypatch.setattr(ByteBpe, "decode", lambda self, ids: sizes.append(sum(map(len, ids))) or decode(self, ids))
+    found = [text for batch in encode(Rows(), RANKS, decoded=True) for text in batch["decoded"].to_pylist()]
+    assert found == [b"a b " * 12_500] * 40
+    assert max(sizes) <= (1 << 20) + 200_000 < sum(sizes)
