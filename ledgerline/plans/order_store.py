@@ -122,12 +122,16 @@ class OrderStore:
         landed = landed.select(*ORDER_COLUMNS, F.struct("_metadata.file_path", "_metadata.row_index").alias("_row_id"))
         n_read = landed.count()
         ids = landed.select(order_key(F.col("order_id")).alias("order_id"))
-        held = self.orders(broadcast_checked(ids, known_rows=n_read))
+        # The merge reads the stored rows twice; kept, they are looked up in the store once.
+        held = self.orders(broadcast_checked(ids, known_rows=n_read)).persist()
         fate, seen = F.col("fate"), Observation(f"ingest_{number}")
         folder = self._folder("ingests", number)
-        (order_ops.merge_landed(landed, held)
-         .observe(seen, *[F.count(F.when(fate == name, 1)).alias(name) for name in ("rule_violation", *order_ops.STORED_FATES)])
-         .write.partitionBy("fate").parquet(folder))
+        try:
+            (order_ops.merge_landed(landed, held)
+             .observe(seen, *[F.count(F.when(fate == name, 1)).alias(name) for name in ("rule_violation", *order_ops.STORED_FATES)])
+             .write.partitionBy("fate").parquet(folder))
+        finally:
+            held.unpersist()
         n = seen.get
         self._finish(number, False, folder, sources, n_read, n["rule_violation"], n["added"],
                      n_read - n["rule_violation"] - n["added"], n["replacing"])

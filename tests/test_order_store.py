@@ -100,3 +100,23 @@ def test_daily_batches(spark, tmp_path):
     assert sorted_rows(store.orders()) == sorted_rows(order_ops.ingest_orders(feed(spark, rows).select(*ORDER_COLUMNS)))
     assert sorted_rows(ingest_daily_batches(spark, str(tmp_path), path)) == sorted(map(tuple, found.values()), key=lambda t: (t[0] is None, str(t[0])))
     assert len(OrderStore(spark, path).entries) == len(store.entries)
+
+
+def test_an_ingest_looks_up_stored_orders_once(spark, tmp_path, monkeypatch):
+    rows = [(uid(i), "a@x.example", T.format(1), 1, "EUR", T.format(2)) for i in range(20)]
+    folders = write_batches(spark, tmp_path / "landed", [rows, rows])
+    store, looked_up = OrderStore(spark, str(tmp_path / "store")), spark.sparkContext.accumulator(0)
+    store.ingest_files(folders[0])
+
+    def count(_):
+        looked_up.add(1)
+        return True
+
+    # Spark would also apply a deterministic filter to the ids that are looked up.
+    counted = F.udf(count, "boolean").asNondeterministic()
+
+    orders = store.orders
+    monkeypatch.setattr(store, "orders", lambda ids: orders(ids).where(counted("order_id")))
+    store.ingest_files(folders[1])
+    assert looked_up.value == len(rows)
+    assert (store.entries[-1]["n_added"], store.entries[-1]["n_repeated"]) == (0, len(rows))
