@@ -30,11 +30,13 @@ from ledgerline.llm.memory import release, releasing
 from ledgerline.llm.token_counts import WORDS, independent_parts
 
 # Bytes of text, or of token ids, that are worked on at a time.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 # Bytes of new words that one statement encodes, or of token ids that it decodes, unless a single value is longer.
-STATEMENT_BYTES = 1 << 20
-# Words, and parts of texts that words make up, whose ids a worker remembers (about 180 bytes each).
-REMEMBERED_WORDS = REMEMBERED_PARTS = 800_000
+STATEMENT_BYTES = 1 << 19
+# Words whose ids a worker remembers (about 180 bytes each) before it begins anew, keeping as many older ones at hand.
+REMEMBERED_WORDS = 200_000
+# Parts of texts, each of several words, whose ids it remembers.
+REMEMBERED_PARTS = 100_000
 
 # A symbol keeps the place of its first byte, and every window is ordered by places.  The state holds one row
 # for each place, so a step replaces rows; -1 marks a symbol that has been joined to the one before.  A word
@@ -78,7 +80,7 @@ class ByteBpe:
         merges = [(pieces[p[:i]], pieces[p[i:]], rank) for p, rank in pieces.items() for i in range(1, len(p))
                   if p[:i] in pieces and p[i:] in pieces]
         self.first = np.array([pieces[bytes([b])] for b in range(256)], np.int32)
-        self.words, self.known_words, self.known_parts = regex.compile(WORDS), {}, {}
+        self.words, self.known_words, self.older_words, self.known_parts = regex.compile(WORDS), {}, {}, {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB", "temp_directory": ""})
         # A byte is held as the character of the same number, as text can be strung together in order.
         vocabulary = pa.table({"token": pa.array(pieces.values(), pa.int32()),
@@ -101,21 +103,30 @@ class ByteBpe:
             self.known_words[text] = ids[start:end]
             start = end
 
+    def _unknown(self, strings: set[str]) -> set[str]:
+        """Those of ``strings`` that are no remembered words; words met again are kept with the newer ones."""
+        unknown, older = strings.difference(self.known_words), self.older_words
+        self.known_words.update({word: older[word] for word in unknown if word in older})
+        return unknown.difference(older)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""
+        if len(self.known_words) > REMEMBERED_WORDS:
+            self.older_words, self.known_words = self.known_words, {}
+        if len(self.known_parts) > REMEMBERED_PARTS:
+            self.known_parts.clear()
+        known_words, known_parts = self.known_words, self.known_parts
         split = [independent_parts(text, self.words) for text in texts]
-        distinct, known, known_words = set().union(*split), self.known_parts, self.known_words
-        if len(known) + len(distinct) > REMEMBERED_PARTS:
-            known.clear()
-        new = {part: self.words.findall(part) for part in distinct.difference(known)}
-        words = {word for found in new.values() for word in found}
-        if len(known_words) + len(words) > REMEMBERED_WORDS:
-            known_words.clear()
-        for some in _chunks(words.difference(known_words), STATEMENT_BYTES):
+        distinct = set().union(*split)
+        # Most parts are a single word, and a word by itself is split no further.
+        new = {part: self.words.findall(part) for part in self._unknown(distinct).difference(known_parts)}
+        for some in _chunks(self._unknown({word for found in new.values() for word in found}), STATEMENT_BYTES):
             self._learn(some)
         for part, found in new.items():
-            known[part] = b"".join(map(known_words.__getitem__, found))
-        return [b"".join(map(known.__getitem__, parts)) for parts in split]
+            if len(found) != 1:
+                known_parts[part] = b"".join(map(known_words.__getitem__, found))
+        ids = {part: known_words.get(part) or known_parts[part] for part in distinct}
+        return [b"".join(map(ids.__getitem__, parts)) for parts in split]
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
         """The bytes that each sequence of token ids stands for."""

@@ -71,3 +71,17 @@ def test_long_batches_are_decoded_in_small_statements(spark, monkeypatch):
     found = [text for batch in encode(Rows(), RANKS, decoded=True) for text in batch["decoded"].to_pylist()]
     assert found == [b"a b " * 12_500] * 40
     assert max(sizes) <= (1 << 20) + 200_000 < sum(sizes)
+
+
+def test_rare_words_are_forgotten_and_common_ones_are_not(monkeypatch):
+    monkeypatch.setattr("ledgerline.llm.byte_bpe.REMEMBERED_WORDS", 1_000)
+    monkeypatch.setattr("ledgerline.llm.byte_bpe.REMEMBERED_PARTS", 1_000)
+    codec, learned, learn = ByteBpe(RANKS), [], ByteBpe._learn
+    monkeypatch.setattr(ByteBpe, "_learn", lambda self, words: learned.extend(words) or learn(self, words))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    for start in range(0, 6_000, 300):
+        # Made-up words: each text has 300 of its own, half of them with a comma, and two that all texts share.
+        text = "common words " + " ".join(f"{n}{',' * (n % 2)}" for n in range(start, start + 300)).translate(letters)
+        assert np.frombuffer(codec.encode([text])[0], "<u4").tolist() == LIBRARY.encode_ordinary(text)
+        assert len(codec.known_words) + len(codec.known_parts) <= 2 * 1_000 + 2 * 303
+    assert learned.count("common") == learned.count(" words") == 1 and len(learned) >= 6_000
