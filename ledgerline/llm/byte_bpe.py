@@ -3,8 +3,8 @@
 The symbols of the distinct words of a batch are rows (word, place, token).  A
 recursive query joins neighbours with the merge table and contracts, in each
 word, the pair of minimum rank from its leftmost place on, until no pair has a
-rank.  Decoding joins token ids with the vocabulary and strings their bytes
-together in order.
+rank.  Decoding selects the bytes of each text's token ids from the vocabulary
+and strings them together in order.
 
 A contraction takes all places of the pair that do not overlap.  That equals one
 place at a time, as every pair that a merge makes possible ranks behind it; and a
@@ -21,14 +21,17 @@ from functools import lru_cache
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyspark.sql.functions as F
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm import tables
 from ledgerline.llm.memory import release, releasing
-from ledgerline.llm.token_counts import WORDS, independent_parts
+from ledgerline.llm.token_counts import TOUCHING_SPACE, WORDS
 
+# A byte that no text in UTF-8 holds.
+MARK = b"\xff"
 # Bytes of text, or of token ids, that are worked on at a time.
 CHUNK_BYTES = 1 << 20
 # Bytes of new words that one statement encodes, or of token ids that it decodes, unless a single value is longer.
@@ -66,10 +69,8 @@ WITH RECURSIVE state(place, word, token) USING KEY (place) AS (
    LEFT JOIN joined AS here ON pairs.place = here.place LEFT JOIN joined AS before ON pairs.place = before.beyond))
 SELECT word, token FROM state WHERE token >= 0 ORDER BY place
 """
-DECODE = """
-SELECT text, string_agg(bytes, '' ORDER BY place) AS decoded
-FROM ids JOIN vocabulary USING (token) GROUP BY text
-"""
+# The vocabulary is one list, which holds the bytes of token n at place n + 1.
+DECODE = "SELECT text, coalesce(array_to_string(list_select(bytes, places), ''), '') AS decoded FROM ids, vocabulary"
 
 
 class ByteBpe:
@@ -83,8 +84,8 @@ class ByteBpe:
         self.words, self.known_words, self.older_words, self.known_parts = regex.compile(WORDS), {}, {}, {}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "1GB", "temp_directory": ""})
         # A byte is held as the character of the same number, as text can be strung together in order.
-        vocabulary = pa.table({"token": pa.array(pieces.values(), pa.int32()),
-                               "bytes": [piece.decode("latin-1") for piece in pieces]})
+        letters = {rank: piece.decode("latin-1") for piece, rank in pieces.items()}
+        vocabulary = pa.table({"bytes": [[letters.get(rank) for rank in range(max(letters) + 1)]]})
         merge_table = pa.table([pa.array(x, pa.int32()) for x in zip(*merges)], ["first", "second", "merged"])
         self.db.register("given_vocabulary", vocabulary)
         self.db.register("given_merges", merge_table)
@@ -116,26 +117,32 @@ class ByteBpe:
         if len(self.known_parts) > REMEMBERED_PARTS:
             self.known_parts.clear()
         known_words, known_parts = self.known_words, self.known_parts
-        split = [independent_parts(text, self.words) for text in texts]
-        distinct = set().union(*split)
+        parts = pc.split_pattern(pa.array(map(self._marked, texts), pa.binary()), MARK)
+        numbered = parts.values.dictionary_encode()
+        distinct = numbered.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         # Most parts are a single word, and a word by itself is split no further.
-        new = {part: self.words.findall(part) for part in self._unknown(distinct).difference(known_parts)}
+        new = {part: self.words.findall(part) for part in self._unknown(set(distinct)).difference(known_parts)}
         for some in _chunks(self._unknown({word for found in new.values() for word in found}), STATEMENT_BYTES):
             self._learn(some)
         for part, found in new.items():
             if len(found) != 1:
                 known_parts[part] = b"".join(map(known_words.__getitem__, found))
-        ids = {part: known_words.get(part) or known_parts[part] for part in distinct}
-        return [b"".join(map(ids.__getitem__, parts)) for parts in split]
+        ids = pa.array([known_words.get(part) or known_parts[part] for part in distinct], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, ids.take(numbered.indices)), b"").to_pylist()
+
+    def _marked(self, text: str) -> bytes:
+        """A text with ``MARK`` between parts that are split into words the same way wherever they stand."""
+        if TOUCHING_SPACE.search(text):
+            return MARK.join(map(str.encode, self.words.findall(text)))
+        return text.encode().replace(b" ", MARK + b" ")
 
     def decode(self, texts: list[bytes]) -> list[bytes]:
         """The bytes that each sequence of token ids stands for."""
-        sizes = np.array([len(ids) // 4 for ids in texts], np.int64)
-        number = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
-        self.db.register("ids", pa.table({"text": number, "place": np.arange(len(number)),
-                                          "token": np.frombuffer(b"".join(texts), "<u4").astype(np.int32)}))
+        ends = np.cumsum([0, *(len(ids) // 4 for ids in texts)], dtype=np.int32)
+        places = np.frombuffer(b"".join(texts), "<u4").astype(np.int32) + 1
+        self.db.register("ids", pa.table({"text": np.arange(len(texts)), "places": pa.ListArray.from_arrays(ends, places)}))
         found = dict(self.db.execute(DECODE).fetchall())
-        return [found.get(i, "").encode("latin-1") for i in range(len(texts))]
+        return [found[i].encode("latin-1") for i in range(len(texts))]
 
 
 @lru_cache(maxsize=1)

@@ -36,7 +36,7 @@ def byte_letters() -> list[str]:
 
 
 # Beside other white space, a space may belong to a longer word.
-_TOUCHING_SPACE = re.compile(r"\s | \s")
+TOUCHING_SPACE = re.compile(r"\s | \s")
 
 
 def independent_parts(text: str, words: regex.Pattern) -> list[str]:
@@ -45,7 +45,7 @@ def independent_parts(text: str, words: regex.Pattern) -> list[str]:
     No word spans a single space between two other characters, so these spaces
     begin the parts.  A text with other white space beside a space is split into its words.
     """
-    if _TOUCHING_SPACE.search(text):
+    if TOUCHING_SPACE.search(text):
         return words.findall(text)
     first, *rest = text.split(" ")
     return [first, *(f" {part}" for part in rest)]

@@ -2,6 +2,7 @@ import base64
 import hashlib
 import os
 import random
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -85,3 +86,15 @@ def test_rare_words_are_forgotten_and_common_ones_are_not(monkeypatch):
         assert np.frombuffer(codec.encode([text])[0], "<u4").tolist() == LIBRARY.encode_ordinary(text)
         assert len(codec.known_words) + len(codec.known_parts) <= 2 * 1_000 + 2 * 303
     assert learned.count("common") == learned.count(" words") == 1 and len(learned) >= 6_000
+
+
+def test_known_words_take_no_python_call_each():
+    texts, calls = [" ".join(["known words, again and again"] * 20_000)], []
+    expected = CODEC.encode(texts)
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        found = CODEC.encode(texts)
+    finally:
+        sys.setprofile(None)
+    assert found == expected and np.frombuffer(found[0], "<u4").tolist() == LIBRARY.encode_ordinary(texts[0])
+    assert len(calls) < 1_000
